@@ -1,0 +1,7 @@
+"""Reference SQL for the jobs, in DuckDB's dialect, over views named like the tables."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
