@@ -483,7 +483,7 @@ def history_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{job_dir(spark, 'history_export_csv')}/history_csv"
     (rows.orderBy("pos").select(*schemas.HISTORY_CSV_COLUMNS)
      .write.mode("overwrite").options(**snapshot_io.CSV_OPTIONS).csv(path))
-    back = (spark.read.option("header", True).option("inferSchema", False).csv(path))
+    back = spark.read.options(**snapshot_io.CSV_OPTIONS).option("inferSchema", False).csv(path)
     missing = [c for c in schemas.HISTORY_CSV_COLUMNS if c not in back.columns]
     if missing:
         raise ValueError(f"exported history lacks {missing}")

@@ -1,7 +1,7 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over views named like the tables."""
+"""Lookup of the reference SQL by job name."""
 
 from __future__ import annotations
 
+from changewatch.plans.reference_sql import reference_sql
 
-def reference_sql() -> dict[str, str]:
-    return {}
+__all__ = ["reference_sql"]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from changewatch import schemas
 
+# Values are written and read exactly: Spark's CSV writer otherwise trims
+# leading and trailing white space, which would change codes and statuses.
 CSV_OPTIONS = {"header": "true", "sep": ",", "dateFormat": "yyyy-MM-dd", "nullValue": "",
-               "emptyValue": ""}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def snapshot_sink(snapshot: DataFrame, path: str, ordered: bool = False) -> None:
@@ -31,8 +33,7 @@ def snapshot_scan(spark: SparkSession, path: str) -> DataFrame:
     column is cast by name, so a reordered file still reads correctly and
     codes keep their leading zeros.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", "").csv(path))
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
     missing = [c for c in schemas.SNAPSHOT_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"snapshot at {path} lacks columns {missing}")
