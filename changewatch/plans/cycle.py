@@ -24,6 +24,7 @@ from changewatch.operators.state import (
     flag_changes,
     last_known,
     legacy_history_import,
+    seed_state,
 )
 from changewatch.operators.watch import watchlist_ingest
 from changewatch.sources import history as history_io
@@ -117,15 +118,17 @@ def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFram
     """Run one complete cycle for run ``run_id`` and write its outputs.
 
     ``legacy`` (text history lines), when given, is imported as run 0 of the
-    native log first (replacing that partition).  The last known state is read
-    from the log's runs before ``run_id`` only, the snapshot folder is
+    native log first (replacing that partition).  The state is read from the
+    log's runs before ``run_id`` only: a code's latest change, else the last
+    known date of its imported lines.  The snapshot folder is
     replaced, and the run's changes replace partition ``run_id``.  Rerunning
     the same run therefore gives the same snapshot and one copy of its rows.
     """
     spark = fetches.sparkSession
     if legacy is not None:
         history_io.write_imported(legacy_history_import(legacy), log_path)
-    known = last_known(history_io.read_log(spark, log_path, before_run=run_id))
+    known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
+        "drug_code", F.col("state_date").alias("pm_update_date_old"))
     snap = fetch_log_cycle(watchlist, fetches, runs, known, run=run_id)
     snapshot_io.snapshot_sink(snap, snapshot_path)
     # The changes are derived from the written snapshot, never from a plan that

@@ -42,6 +42,7 @@ from changewatch.operators.state import (
     last_known as _last_known,
     legacy_history_import as _legacy_history_import,
     merge_state,
+    seed_state,
     state_as_of_date as _state_as_of_date,
 )
 from changewatch.plans import backfill, cycle
@@ -314,7 +315,8 @@ def history_sink(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "history_sink")
     log_path = f"{base}/history"
     history_io.write_imported(_legacy_typed(spark, folder), log_path)
-    known = _last_known(history_io.read_log(spark, log_path, before_run=run_id))
+    known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
+        "drug_code", F.col("state_date").alias("pm_update_date_old"))
     snap = cycle.fetch_log_cycle(_t(spark, folder, "watchlist"), fetches,
                                  _t(spark, folder, "monitor_runs"), known, run=run_id)
     snapshot_io.snapshot_sink(snap, f"{base}/snapshot")
