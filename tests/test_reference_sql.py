@@ -12,7 +12,7 @@ SQL = reference_sql()
 
 def _job(name):
     for module in (jobs, stream_jobs):
-        for candidate in (name, name + "_job"):
+        for candidate in (name + "_job", name):
             fn = getattr(module, candidate, None)
             if callable(fn):
                 return fn
