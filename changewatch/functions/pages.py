@@ -72,6 +72,28 @@ def extract_pm_date_rule(html: Column | str) -> Column:
     return out
 
 
+def with_pm_date(df, body: str = "body", when: Column | None = None,
+                 text: str = "pm_date_text", rule: str = "rule"):
+    """Add the PM date text and the name of the rule that gave it, running each
+    rule once and only while no earlier rule matched.
+
+    The rules sit in separate projections, so each regular expression is
+    evaluated once per page; ``when`` restricts the pages examined.
+    """
+    page = F.col(body).isNotNull() if when is None else (when & F.col(body).isNotNull())
+    (n1, rx1), (n2, rx2), (n3, rx3) = PM_DATE_RULES
+    out = df.withColumn("_p", F.when(page, _extract(F.col(body), rx1)))
+    out = out.withColumn("_v", F.when(page & F.col("_p").isNull(), _extract(F.col(body), rx2)))
+    out = out.withColumn("_g", F.when(page & F.col("_p").isNull() & F.col("_v").isNull(),
+                                      _extract(F.col(body), rx3)))
+    out = out.withColumns({
+        text: F.coalesce("_p", "_v", "_g"),
+        rule: (F.when(F.col("_p").isNotNull(), F.lit(n1)).when(F.col("_v").isNotNull(), F.lit(n2))
+               .when(F.col("_g").isNotNull(), F.lit(n3))),
+    })
+    return out.drop("_p", "_v", "_g")
+
+
 def detect_no_monograph(html: Column | str) -> Column:
     """True when the page carries the no-electronic-monograph notice anywhere."""
     return _col(html).rlike(NO_MONOGRAPH_NOTICE)

@@ -42,20 +42,27 @@ def repeated_history_lines(history: DataFrame) -> DataFrame:
             .where(F.col("n_lines") >= 2))
 
 
-def next_run_starts(runs: DataFrame) -> DataFrame:
-    """Each run with the start time of the next run by ``run_id``.
+def next_run_starts(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """For each of ``run_ids``, the start of the run with the smallest greater id.
 
-    The run table has one row per run of the monitor, a few per day, so the
-    un-partitioned window sorts a small table.
+    The given ids and the run table are put in one ordered list, each given id
+    after the run row with the same id, and the next start is the first start
+    time that follows.  The list has a row per run of the monitor, a few per
+    day, so the un-partitioned window sorts a small table.
     """
-    w = Window.orderBy("run_id")
-    return runs.select("run_id", F.lead("started_at").over(w).alias("next_started_at"))
+    marks = run_ids.select("run_id", F.lit(None).cast("timestamp").alias("started_at"),
+                           F.lit(1).alias("_mark"))
+    rows = runs.select("run_id", "started_at", F.lit(0).alias("_mark")).unionByName(marks)
+    after = Window.orderBy("run_id", "_mark").rowsBetween(1, Window.unboundedFollowing)
+    nxt = rows.withColumn("next_started_at", F.first("started_at", ignorenulls=True).over(after))
+    return nxt.where(F.col("_mark") == 1).select("run_id", "next_started_at")
 
 
 def late_feed_events(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Feed events received after the next run had started, with the lateness."""
-    nxt = broadcast_if_small(next_run_starts(runs).where(F.col("next_started_at").isNotNull()))
     events = feed.select("event_id", "run_id", "drug_code", "received_at")
+    nxt = next_run_starts(runs, events.select("run_id").distinct())
+    nxt = broadcast_if_small(nxt.where(F.col("next_started_at").isNotNull()))
     late = (events.join(nxt, "run_id")
             .where(F.col("received_at") > F.col("next_started_at")))
     lateness = F.floor((F.unix_micros("received_at") - F.unix_micros("next_started_at")) / F.lit(1_000_000))
@@ -117,3 +124,40 @@ def extraction_rule_mix(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy("run_id", rule.alias("rule")).agg(
         F.count(F.lit(1)).alias("n_checks"),
         F.count_if(strict_date("date_text").isNull()).alias("n_null_dates"))
+
+
+def run_duration_health(runs: DataFrame, feed: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per run of the monitor: its duration and how many checks it logged.
+
+    ``n_checks`` counts distinct feed events and distinct checks of the
+    request log; ``checks_per_minute`` divides them by the duration.  Aborted
+    runs have no finish time and so no duration.  Slow or stuck runs show up
+    as long durations or low rates.
+    """
+    checks = (feed.select("run_id", F.col("event_id").alias("_id"), F.lit(0).alias("_src"))
+              .unionByName(fetches.select("run_id", F.col("check_id").alias("_id"),
+                                          F.lit(1).alias("_src")))
+              .distinct()
+              .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_checks")))
+    secs = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000)
+    return (runs.select("run_id", "run_date", "status", secs.alias("duration_seconds"))
+            .join(checks, "run_id", "left")
+            .select("run_id", "run_date", "status", "duration_seconds",
+                    F.coalesce("n_checks", F.lit(0)).alias("n_checks"),
+                    F.when(F.col("duration_seconds") > 0,
+                           F.coalesce("n_checks", F.lit(0)) * 60 / F.col("duration_seconds"))
+                    .alias("checks_per_minute")))
+
+
+def request_latency_per_run(fetches: DataFrame) -> DataFrame:
+    """Per run and outcome class (``2xx`` ... ``5xx``, ``error``): requests,
+    average and maximum response time, copies of a request counted once."""
+    s = F.col("http_status")
+    outcome = F.when(s.isNull(), F.lit("error")).otherwise(
+        F.concat((s / 100).cast("int").cast("string"), F.lit("xx")))
+    one = fetches.select("fetch_id", "run_id", "http_status", "elapsed_ms").dropDuplicates(["fetch_id"])
+    return one.groupBy("run_id", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        F.max("elapsed_ms").alias("max_elapsed_ms"),
+    )

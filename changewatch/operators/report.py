@@ -115,3 +115,21 @@ def error_rows_all_runs(observations: DataFrame) -> DataFrame:
     """Every run's codes whose status contains ``ERR`` or ``FAILED``."""
     return observations.where(is_error_status("fetch_status")).select(
         "run_id", "drug_code", "fetch_status", "checked_on")
+
+
+def change_frequency(changes: DataFrame) -> DataFrame:
+    """Per code over a change log: how often its PM date changed.
+
+    Columns: ``n_changes``, ``n_backward`` (moves to an earlier date),
+    ``first_change_run_id``, ``last_change_run_id`` and ``last_pm_update_date``
+    (the date set by the latest change).  Pages that churn stand out from
+    stable ones; frequent backward moves point at unreliable pages.
+    """
+    new, old = F.col("pm_update_date"), F.col("pm_update_date_old")
+    return changes.groupBy("drug_code").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_if(old.isNotNull() & (new < old)).alias("n_backward"),
+        F.min("run_id").alias("first_change_run_id"),
+        F.max("run_id").alias("last_change_run_id"),
+        F.max_by("pm_update_date", "run_id").alias("last_pm_update_date"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
-from changewatch.functions.pages import PM_DATE_RULES, _extract, detect_no_monograph, extract_fallback_date
+from changewatch.functions.pages import detect_no_monograph, extract_fallback_date, with_pm_date
 from changewatch.functions.status import (
     DEFAULT_MAX_RETRIES,
     backoff_seconds,
@@ -42,25 +42,10 @@ def request_features(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES)
     regular = (attempt >= 1) & (attempt <= max_retries)
     fallback = attempt == max_retries + 1
     page = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    on_page = regular & page
 
-    (product_name, product_rx), (vet_name, vet_rx), (generic_name, generic_rx) = PM_DATE_RULES
-    step = fetches.withColumns({
-        "_regular": regular,
-        "_fallback": fallback,
-        "_p": F.when(on_page, _extract(F.col("body"), product_rx)),
-    })
-    step = step.withColumn(
-        "_v", F.when(F.col("_regular") & page & F.col("_p").isNull(), _extract(F.col("body"), vet_rx)))
-    step = step.withColumn(
-        "_g", F.when(F.col("_regular") & page & F.col("_p").isNull() & F.col("_v").isNull(),
-                     _extract(F.col("body"), generic_rx)))
-    step = step.withColumns({
-        "_pm": F.coalesce("_p", "_v", "_g"),
-        "_rule": (F.when(F.col("_p").isNotNull(), F.lit(product_name))
-                  .when(F.col("_v").isNotNull(), F.lit(vet_name))
-                  .when(F.col("_g").isNotNull(), F.lit(generic_name))),
-    })
+    step = fetches.withColumns({"_regular": regular, "_fallback": fallback})
+    step = with_pm_date(step, "body", when=F.col("_regular") & (F.col("http_status") == 200),
+                        text="_pm", rule="_rule")
     step = step.withColumns({
         "_notice": F.when(F.col("_regular") & page & F.col("_pm").isNull(),
                           detect_no_monograph(F.col("body"))),

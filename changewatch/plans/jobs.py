@@ -21,10 +21,9 @@ from changewatch.functions import (
     coerce_date,
     detect_no_monograph,
     extract_fallback_date,
-    extract_pm_date,
-    extract_pm_date_rule,
     normalize_code,
 )
+from changewatch.functions.pages import with_pm_date
 from changewatch.operators import audit, report, validate, watch
 from changewatch.operators.observe import dedup_observations as _dedup_observations
 from changewatch.operators.observe import feed_dedup as _feed_dedup
@@ -112,10 +111,8 @@ def _pages(spark, folder):
 
 def extract_pm_date_job(spark: SparkSession, folder: str) -> DataFrame:
     """PM date text and deciding rule of every stored page."""
-    out = _pages(spark, folder).select(
-        "fetch_id", extract_pm_date("body").alias("pm_date_text"),
-        extract_pm_date_rule("body").alias("rule"))
-    return out.dropDuplicates(["fetch_id"])
+    out = with_pm_date(_pages(spark, folder).select("fetch_id", "body"), "body")
+    return out.select("fetch_id", "pm_date_text", "rule").dropDuplicates(["fetch_id"])
 
 
 def detect_no_monograph_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,3 +525,21 @@ def aborted_run_leftovers(spark: SparkSession, folder: str) -> DataFrame:
                                        _t(spark, folder, "watchlist"),
                                        _t(spark, folder, "check_feed"),
                                        _t(spark, folder, "page_fetches"))
+
+
+# ---------------------------------------------------------------- further reports
+
+def code_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how often its PM date changed over the backfill."""
+    return report.change_frequency(_backfill_changes(spark, folder))
+
+
+def run_duration_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, duration and checks logged, to notice slow or stuck runs."""
+    return audit.run_duration_health(_t(spark, folder, "monitor_runs"), _t(spark, folder, "check_feed"),
+                                     _t(spark, folder, "page_fetches"))
+
+
+def request_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and outcome class, request counts and response times."""
+    return audit.request_latency_per_run(_t(spark, folder, "page_fetches"))

@@ -295,9 +295,11 @@ STATUS_COUNTS_PER_RUN_SQL = f"""WITH e AS (SELECT DISTINCT event_id, run_id, fet
 SELECT run_id, fetch_status, count(*) AS n_checks, count(DISTINCT drug_code) AS n_codes
 FROM e GROUP BY run_id, fetch_status"""
 LATE_FEED_EVENTS_SQL = """WITH e AS (SELECT DISTINCT event_id, run_id, drug_code, received_at FROM check_feed),
-nxt AS (SELECT run_id, lead(started_at) OVER (ORDER BY run_id) AS next_started FROM monitor_runs)
+nxt AS (SELECT r.run_id, (SELECT m.started_at FROM monitor_runs m WHERE m.run_id > r.run_id
+                          ORDER BY m.run_id LIMIT 1) AS next_started
+        FROM (SELECT DISTINCT run_id FROM check_feed) r)
 SELECT e.event_id, e.run_id, e.drug_code, e.received_at,
-       CAST(floor(epoch_us(e.received_at) / 1e6 - epoch_us(n.next_started) / 1e6) AS BIGINT) AS lateness_seconds
+       CAST(floor((epoch_us(e.received_at) - epoch_us(n.next_started)) / 1e6) AS BIGINT) AS lateness_seconds
 FROM e JOIN nxt n USING (run_id) WHERE e.received_at > n.next_started"""
 
 # ---------------------------------------------------------------- history
@@ -444,6 +446,32 @@ WHERE r.status = 'aborted'
   AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.run_id = r.run_id AND s.drug_code = w.drug_code)"""
 
 
+# ---------------------------------------------------------------- further reports
+
+CODE_CHANGE_FREQUENCY_SQL = f"""{BACKFILL}
+SELECT drug_code, count(*) AS n_changes,
+       count(*) FILTER (WHERE pm_update_date_old IS NOT NULL AND pm_update_date < pm_update_date_old) AS n_backward,
+       min(run_id) AS first_change_run_id, max(run_id) AS last_change_run_id,
+       arg_max(pm_update_date, run_id) AS last_pm_update_date
+FROM changes GROUP BY drug_code"""
+RUN_DURATION_HEALTH_SQL = """WITH c AS (
+  SELECT run_id, count(*) AS n FROM (SELECT DISTINCT run_id, event_id AS id, 0 AS src FROM check_feed
+                                     UNION SELECT DISTINCT run_id, check_id, 1 FROM page_fetches)
+  GROUP BY run_id)
+SELECT r.run_id, r.run_date, r.status,
+       (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6 AS duration_seconds,
+       coalesce(c.n, 0) AS n_checks,
+       CASE WHEN (epoch_us(r.finished_at) - epoch_us(r.started_at)) > 0
+            THEN coalesce(c.n, 0) * 60 / ((epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6) END
+         AS checks_per_minute
+FROM monitor_runs r LEFT JOIN c USING (run_id)"""
+REQUEST_LATENCY_PER_RUN_SQL = """WITH r AS (SELECT DISTINCT fetch_id, run_id, http_status, elapsed_ms FROM page_fetches)
+SELECT run_id, CASE WHEN http_status IS NULL THEN 'error'
+                    ELSE CAST(http_status // 100 AS VARCHAR) || 'xx' END AS outcome,
+       count(*) AS n_requests, avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
+FROM r GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
