@@ -112,28 +112,40 @@ class CycleResult:
     errors: DataFrame
 
 
-def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
-                        log_path: str, snapshot_path: str, run_id: int,
-                        legacy: DataFrame | None = None) -> CycleResult:
-    """Run one complete cycle for run ``run_id`` and write its outputs.
-
-    ``legacy`` (text history lines), when given, is imported as run 0 of the
-    native log first (replacing that partition).  The state is read from the
-    log's runs before ``run_id`` only: a code's latest change, else the last
-    known date of its imported lines.  The snapshot folder is
-    replaced, and the run's changes replace partition ``run_id``.  Rerunning
-    the same run therefore gives the same snapshot and one copy of its rows.
-    """
-    spark = fetches.sparkSession
+def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: int,
+               legacy: DataFrame | None) -> CycleResult:
     if legacy is not None:
         history_io.write_imported(legacy_history_import(legacy), log_path)
     known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
         "drug_code", F.col("state_date").alias("pm_update_date_old"))
-    snap = fetch_log_cycle(watchlist, fetches, runs, known, run=run_id)
-    snapshot_io.snapshot_sink(snap, snapshot_path)
+    snapshot_io.snapshot_sink(snapshot_of(known), snapshot_path)
     # The changes are derived from the written snapshot, never from a plan that
     # reads the partition being replaced.
     written = snapshot_io.snapshot_scan(spark, snapshot_path)
     history_io.write_run(changed_rows(written), log_path, run_id)
     changes = history_io.read_log(spark, log_path, from_run=run_id).where(F.col("run_id") == run_id)
     return CycleResult(run_id, written, changes, run_summary(written), error_rows(written))
+
+
+def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
+                        log_path: str, snapshot_path: str, run_id: int,
+                        legacy: DataFrame | None = None) -> CycleResult:
+    """Run one complete cycle for run ``run_id`` of the request log and write its outputs.
+
+    ``legacy`` (text history lines), when given, is imported as run 0 of the
+    native log first (replacing that partition).  The state is read from the
+    log's runs before ``run_id`` only: a code's latest change, else the last
+    known date of its imported lines.  The snapshot folder is replaced, and
+    the run's changes replace partition ``run_id``.  Rerunning the same run
+    therefore gives the same snapshot and one copy of its rows.
+    """
+    return _run_cycle(fetches.sparkSession,
+                      lambda known: fetch_log_cycle(watchlist, fetches, runs, known, run=run_id),
+                      log_path, snapshot_path, run_id, legacy)
+
+
+def run_feed_cycle(feed: DataFrame, log_path: str, snapshot_path: str, run_id: int,
+                   legacy: DataFrame | None = None) -> CycleResult:
+    """Run one complete cycle for run ``run_id`` of the check feed, as above."""
+    return _run_cycle(feed.sparkSession, lambda known: feed_cycle(feed, known, run=run_id),
+                      log_path, snapshot_path, run_id, legacy)

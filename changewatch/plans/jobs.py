@@ -49,6 +49,7 @@ from changewatch.session import job_dir
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
 from changewatch.sources.tables import read_table, table_path
+from changewatch.sources.tables_io import upsert_state_table, write_quarantine
 
 # The audit day of ``state_as_of_date``.
 AUDIT_DAY = dt.date(2025, 1, 1)
@@ -84,8 +85,11 @@ def distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct watched codes with row, file and first-row counts."""
-    return watch.watchlist_ingest(_t(spark, folder, "watchlist"))
+    """Distinct watched codes with row, file and first-row counts; rows without
+    a usable code go to a quarantine table."""
+    wl = _t(spark, folder, "watchlist")
+    write_quarantine(watch.watchlist_rejects(wl), f"{job_dir(spark, 'watchlist_ingest')}/rejects")
+    return watch.watchlist_ingest(wl)
 
 
 def watchlist_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +159,10 @@ def check_retry_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attempt_log_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks whose requests break the request log's rules."""
-    return validate.attempt_log_violations(_t(spark, folder, "page_fetches"))
+    """Checks whose requests break the request log's rules, written to a
+    quarantine table and read back."""
+    bad = validate.attempt_log_violations(_t(spark, folder, "page_fetches"))
+    return write_quarantine(bad, f"{job_dir(spark, 'attempt_log_violations')}/quarantine")
 
 
 def status_counts_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +188,10 @@ def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_bad_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed events with an unknown status or a date that does not fit it."""
-    return validate.feed_bad_events(_t(spark, folder, "check_feed"))
+    """Feed events with an unknown status or a date that does not fit it, written
+    to a quarantine table and read back; they still count as observations."""
+    bad = validate.feed_bad_events(_t(spark, folder, "check_feed"))
+    return write_quarantine(bad, f"{job_dir(spark, 'feed_bad_events')}/quarantine")
 
 
 def status_counts_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,8 +385,17 @@ def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- latest run of the feed
 
 def monitor_run(spark: SparkSession, folder: str) -> DataFrame:
-    """One detection cycle over the feed's latest run against the legacy history."""
-    return cycle.feed_cycle(_t(spark, folder, "check_feed"), _known(spark, folder))
+    """One detection cycle over the feed's latest run against the legacy history.
+
+    Writes the snapshot and the run's history partition below a new job folder
+    and returns the snapshot as written.
+    """
+    feed = _t(spark, folder, "check_feed")
+    run_id = feed.agg(F.max("run_id")).first()[0]
+    base = job_dir(spark, "monitor_run")
+    result = cycle.run_feed_cycle(feed, f"{base}/history", f"{base}/snapshot", run_id,
+                                  legacy=_t(spark, folder, "monograph_history"))
+    return result.snapshot
 
 
 # ---------------------------------------------------------------- replay and backfill
@@ -443,13 +460,19 @@ def run_summary_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current-state row per product after merging every run's changes."""
+    """One current-state row per product after merging every run's changes.
+
+    The state table starts from the legacy history's last known dates and the
+    backfill's changes are merged into it (the greatest run wins per code);
+    the stored table is returned.
+    """
     known = _known(spark, folder).select(
         "drug_code", F.col("pm_update_date_old").alias("pm_update_date"),
         F.lit(None).cast("bigint").alias("last_run_id"), "detected_on")
     changes = _backfill_changes(spark, folder).select(
         "drug_code", "pm_update_date", F.col("run_id").alias("last_run_id"), "detected_on")
-    return merge_state(known, changes)
+    path = f"{job_dir(spark, 'current_state_upsert')}/state"
+    return upsert_state_table(spark, path, changes, initial=known)
 
 
 def _timeline_log(spark, folder):

@@ -33,7 +33,8 @@ def snapshot_scan(spark: SparkSession, path: str) -> DataFrame:
     column is cast by name, so a reordered file still reads correctly and
     codes keep their leading zeros.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", False)
+           .option("multiLine", True).csv(path))
     missing = [c for c in schemas.SNAPSHOT_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"snapshot at {path} lacks columns {missing}")

@@ -116,3 +116,22 @@ def test_backfill_resumes_without_repeats(spark, scratch, data_dir):
     assert got == expected
     again = backfill.backfill_to_log(spark, feed, fetches, legacy, log)
     assert again.count() == len(expected)
+
+
+def test_state_table_merge_is_idempotent(spark, scratch):
+    from changewatch.sources.tables_io import upsert_state_table
+
+    init = spark.createDataFrame([("a", D(2020, 1, 1), None, D(2021, 1, 1)),
+                                 ("b", None, None, None)], "drug_code string, pm_update_date date, "
+                                "last_run_id bigint, detected_on date")
+    run1 = spark.createDataFrame([("a", D(2024, 1, 1), 1, D(2025, 1, 1)),
+                                  ("c", D(2024, 2, 2), 1, D(2025, 1, 1))], init.schema)
+    run2 = spark.createDataFrame([("a", D(2023, 1, 1), 2, D(2025, 1, 2))], init.schema)
+    path = f"{scratch}/state"
+    upsert_state_table(spark, path, run1, initial=init)
+    once = sorted(map(repr, upsert_state_table(spark, path, run2).collect()))
+    twice = sorted(map(repr, upsert_state_table(spark, path, run2).collect()))
+    assert once == twice
+    got = {r.drug_code: (r.pm_update_date, r.last_run_id) for r in
+           upsert_state_table(spark, path, run2).collect()}
+    assert got == {"a": (D(2023, 1, 1), 2), "b": (None, None), "c": (D(2024, 2, 2), 1)}
