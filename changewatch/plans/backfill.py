@@ -74,6 +74,16 @@ def completed_runs(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema("run_id bigint, n_changes bigint").parquet(path).select("run_id")
 
 
+def _in_range(df: DataFrame | None, lo: int | None, hi: int | None) -> DataFrame | None:
+    if df is None:
+        return None
+    if lo is not None:
+        df = df.where(F.col("run_id") >= lo)
+    if hi is not None:
+        df = df.where(F.col("run_id") <= hi)
+    return df
+
+
 def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFrame | None,
                     legacy: DataFrame | None, log_path: str,
                     first_run: int | None = None, last_run: int | None = None,
@@ -83,8 +93,9 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
     The legacy lines are imported as run 0 when the log has none.  Runs already
     recorded as completed are skipped, so a stopped backfill resumes after its
     last completed run; a half-written run is written again and, with dynamic
-    partition overwrite, keeps one copy.  Each job seeds its state from the
-    log's earlier runs (the latest change per code, else the imported last
+    partition overwrite, keeps one copy.  Each job reads only its range of
+    runs (the range filter reaches the Parquet scans) and seeds its state from
+    the log's earlier runs (the latest change per code, else the imported last
     known date), so a run range gives the same rows as one pass over all runs.
     ``runs_per_job`` bounds the runs replayed by one Spark job.
     Returns the log's changes (runs >= 1) as stored.
@@ -92,31 +103,29 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
     shared_dir(spark)
     if legacy is not None and not history_io._exists(spark, log_path):
         history_io.write_imported(legacy_history_import(legacy), log_path)
-    obs = backfill_observations(feed, fetches)
-    if first_run is not None:
-        obs = obs.where(F.col("run_id") >= first_run)
-    if last_run is not None:
-        obs = obs.where(F.col("run_id") <= last_run)
-    done = completed_runs(spark, log_path)
-    obs = obs.join(done, "run_id", "left_anti")
-    # Observations of the range are small (one row per code per run): write them
-    # once so the run list and every job below read the same rows.
-    obs = obs.checkpoint(eager=True)
-    # The number of runs does not grow with the data; it is safe to bring the
-    # list of run ids to the driver to cut the range into jobs.
-    pending = [r.run_id for r in obs.select("run_id").distinct().orderBy("run_id").collect()]
+    # Every check and event gives an observation, so the runs to replay are the
+    # runs present in the logs.  The number of runs does not grow with the
+    # data: the run ids come to the driver to cut the range into jobs.
+    present: set[int] = set()
+    for df in (feed, fetches):
+        if df is not None:
+            present |= {r.run_id for r in _in_range(df, first_run, last_run)
+                        .select("run_id").distinct().collect() if r.run_id is not None}
+    done_runs = {r.run_id for r in completed_runs(spark, log_path).collect()}
+    pending = sorted(present - done_runs)
     step = runs_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
         lo, hi = chunk[0], chunk[-1]
-        part = obs.where((F.col("run_id") >= lo) & (F.col("run_id") <= hi))
+        part = backfill_observations(_in_range(feed, lo, hi), _in_range(fetches, lo, hi))
         seed = seed_state(history_io.read_log(spark, log_path, before_run=lo)).select(
             "drug_code", F.col("state_date").alias("pm_update_date_old"))
-        changes = changes_of(replay(part, seed))
-        history_io.write_runs(changes, log_path)
-        counts = (part.select("run_id").distinct()
-                  .join(changes.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_changes")),
-                        "run_id", "left")
-                  .select("run_id", F.coalesce("n_changes", F.lit(0)).cast("bigint").alias("n_changes")))
-        counts.write.mode("append").parquet(_runs_done_path(log_path))
+        history_io.write_runs(changes_of(replay(part, seed)), log_path)
+        written = (history_io.read_log(spark, log_path, from_run=lo)
+                   .where(F.col("run_id") <= hi)
+                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_changes")))
+        done = (spark.createDataFrame([(r,) for r in chunk], "run_id bigint")
+                .join(written, "run_id", "left")
+                .select("run_id", F.coalesce("n_changes", F.lit(0)).cast("bigint").alias("n_changes")))
+        done.write.mode("append").parquet(_runs_done_path(log_path))
     return history_io.read_log(spark, log_path, from_run=1)
