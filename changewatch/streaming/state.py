@@ -84,23 +84,33 @@ def _obs_key(o: dict) -> tuple:
 
 
 def _resolve(rows: pd.DataFrame) -> tuple[list[dict], pd.DataFrame]:
-    """Split request rows into decided check observations and open-check rows."""
+    """Reduce request rows to one best decided observation per run, and the
+    rows of checks that have no deciding request yet.
+
+    Vectorised: a sort and two de-duplications per chunk, then one row per run.
+    """
     if rows.empty:
         return [], rows
     rows = rows.sort_values(["check_id", "attempt", "fetch_id"], kind="stable")
-    first = rows.drop_duplicates("check_id", keep="first").set_index("check_id")
+    first = rows.drop_duplicates("check_id", keep="first")[["check_id", "run_id", "dpd_url", "checked_on"]]
     deciders = rows[rows["decides"].astype(bool)].drop_duplicates("check_id", keep="first")
-    decided = []
-    for r in deciders.itertuples(index=False):
-        f = first.loc[r.check_id]
-        dated = r.status in ("OK", "OK_FALLBACK")
-        decided.append({
-            "run_id": int(f["run_id"]), "check_id": int(r.check_id), "status": r.status,
-            "pm_date": _iso(r.pm_date) if dated else None,
-            "dpd_url": f["dpd_url"], "checked_on": _iso(f["checked_on"]),
-        })
     open_rows = rows[~rows["check_id"].isin(deciders["check_id"])]
-    return decided, open_rows
+    if deciders.empty:
+        return [], open_rows
+    dec = deciders[["check_id", "status", "pm_date"]].merge(first, on="check_id")
+    dated = dec["status"].isin(["OK", "OK_FALLBACK"])
+    dec["pm_date"] = [_iso(d) if ok else None for d, ok in zip(dec["pm_date"], dated)]
+    dec["_has"] = dec["pm_date"].notna()
+    dec["_day"] = dec["pm_date"].fillna("")
+    # Per run: a null date first, then the latest date, the smallest status,
+    # the smallest check id.  ISO texts sort like dates.
+    dec = dec.sort_values(["run_id", "_has", "_day", "status", "check_id"],
+                          ascending=[True, True, False, True, True], kind="stable")
+    best = dec.drop_duplicates("run_id", keep="first")
+    out = [{"run_id": int(r.run_id), "check_id": int(r.check_id), "status": r.status,
+            "pm_date": r.pm_date, "dpd_url": r.dpd_url, "checked_on": _iso(r.checked_on)}
+           for r in best.itertuples(index=False)]
+    return out, open_rows
 
 
 def _open_observations(open_rows: pd.DataFrame) -> list[dict]:
