@@ -22,7 +22,6 @@ from changewatch.operators.state import (
     attach_last_known,
     changed_rows,
     flag_changes,
-    last_known,
     legacy_history_import,
     seed_state,
 )

@@ -21,7 +21,6 @@ from changewatch.functions import (
     coerce_date,
     detect_no_monograph,
     extract_fallback_date,
-    normalize_code,
 )
 from changewatch.functions.pages import with_pm_date
 from changewatch.operators import audit, report, validate, watch
@@ -36,11 +35,9 @@ from changewatch.operators.requests import (
 )
 from changewatch.operators.state import (
     changed_rows as _changed_rows,
-    changes_of,
     history_bad_rows as _history_bad_rows,
     last_known as _last_known,
     legacy_history_import as _legacy_history_import,
-    merge_state,
     seed_state,
     state_as_of_date as _state_as_of_date,
 )
