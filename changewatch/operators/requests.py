@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
+from changewatch.operators.reduce import drop_copies
 from changewatch.functions.pages import detect_no_monograph, extract_fallback_date, with_pm_date
 from changewatch.functions.status import (
     DEFAULT_MAX_RETRIES,
@@ -25,8 +26,12 @@ from changewatch.functions.status import (
 
 
 def fetch_log_dedup(fetches: DataFrame) -> DataFrame:
-    """Each logged request once; copies share ``fetch_id`` and are identical."""
-    return fetches.dropDuplicates(["fetch_id"])
+    """Each logged request once; copies share ``fetch_id`` and are identical.
+
+    Only request ids are shuffled to find the copies; page bodies move only
+    for requests that were logged more than once.
+    """
+    return drop_copies(fetches, "fetch_id")
 
 
 def request_features(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
@@ -113,8 +118,9 @@ def observation_project(resolved: DataFrame) -> DataFrame:
 def check_retry_cost(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     """Requests, retries and back-off seconds per check, copies counted once."""
     attempt = F.col("attempt")
-    one = fetch_log_dedup(fetches.select(
-        "fetch_id", "check_id", "drug_code", "run_id", "attempt", "http_status", "error_class"))
+    one = (fetches.select("fetch_id", "check_id", "drug_code", "run_id", "attempt", "http_status",
+                          "error_class")
+           .repartition("check_id").dropDuplicates(["check_id", "fetch_id"]))
     retry = (attempt >= 1) & (attempt <= max_retries) & is_retryable("http_status", "error_class")
     return one.groupBy("check_id").agg(
         F.min(F.struct("attempt", "fetch_id", "drug_code", "run_id")).alias("_first"),

@@ -4,6 +4,8 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from changewatch.operators.observe import dedup_observations
@@ -107,3 +109,25 @@ def test_repeat_run_finds_no_changes(spark, data_dir):
     again = replay(obs, last_known(hist))
     assert again.where("has_changed = 1").count() == 0
     assert first.where("has_changed = 1").count() > 0
+
+
+_DAYS = [None, "2024-01-01", "2024-02-01", "2024-03-01"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(1, 6), st.sampled_from(_DAYS)),
+                min_size=1, max_size=25),
+       st.dictionaries(st.sampled_from(["a", "b", "c"]), st.sampled_from(_DAYS), max_size=3))
+def test_replay_equals_fold_on_random_runs(spark, events, seed_dates):
+    rows = [(i + 1, run, code, "u", day, "OK" if day else "NOT_FOUND", dt.date(2025, 1, run), None)
+            for i, (code, run, day) in enumerate(events)]
+    feed = spark.createDataFrame(rows, CHECK_FEED)
+    legacy = spark.createDataFrame(
+        [(i + 1, code, day, "2023-01-01", "u") for i, (code, day) in enumerate(sorted(seed_dates.items()))],
+        LEGACY_HISTORY)
+    obs = [r.asDict() for r in dedup_observations(feed).collect()]
+    seed = {r.drug_code: r.pm_update_date_old
+            for r in last_known(legacy_history_import(legacy)).collect()}
+    got = {(r.drug_code, r.run_id): (r.pm_update_date_old, r.has_changed)
+           for r in backfill.monitor_replay(feed, legacy).collect()}
+    assert got == _fold(obs, seed)
