@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changewatch import schemas
 
@@ -20,12 +21,36 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files.
 
-    Parquet carries its own schema; scans stay lazy so that Catalyst pushes
-    filters and column pruning into the reader.
+    The logs may be stored partitioned by ``run_id`` (see ``write_by_run``);
+    known columns are then bound by name and type, in their usual order, since
+    partition discovery would type ``run_id`` as int and put it last.  Extra
+    columns follow.  The scan stays lazy, so filters on ``run_id`` prune
+    partitions and Catalyst prunes unused columns.
     """
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is None:
+        return df
+    known = [f for f in schema.fields if f.name in df.columns]
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in known], *extra)
+
+
+def write_by_run(df: DataFrame, path: str) -> None:
+    """Store a log partitioned by ``run_id``, replacing only the runs present.
+
+    With this layout a job over the latest run reads that run's files only:
+    the ``run_id = max(run_id)`` filter becomes a partition filter.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
