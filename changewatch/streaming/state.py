@@ -113,14 +113,37 @@ def _resolve(rows: pd.DataFrame) -> tuple[list[dict], pd.DataFrame]:
     return out, open_rows
 
 
-def _open_observations(open_rows: pd.DataFrame) -> list[dict]:
+def _resolve_records(recs: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The same reduction as ``_resolve`` over a few rows, in plain Python."""
+    by_check: dict[int, list[dict]] = {}
+    for r in recs:
+        by_check.setdefault(int(r["check_id"]), []).append(r)
+    best: dict[int, dict] = {}
+    open_recs: list[dict] = []
+    for cid, rs in by_check.items():
+        rs.sort(key=lambda r: (r["attempt"], r["fetch_id"]))
+        dec = next((r for r in rs if r["decides"]), None)
+        if dec is None:
+            open_recs.extend(rs)
+            continue
+        first = rs[0]
+        o = {"run_id": int(first["run_id"]), "check_id": cid, "status": dec["status"],
+             "pm_date": _iso(dec["pm_date"]) if dec["status"] in ("OK", "OK_FALLBACK") else None,
+             "dpd_url": first["dpd_url"], "checked_on": _iso(first["checked_on"])}
+        cur = best.get(o["run_id"])
+        if cur is None or _obs_key(o) < _obs_key(cur):
+            best[o["run_id"]] = o
+    return list(best.values()), open_recs
+
+
+def _open_observations(open_recs: list[dict]) -> list[dict]:
     """Checks without a deciding request count as FAILED with no date."""
-    if open_rows.empty:
-        return []
-    first = open_rows.sort_values(["check_id", "attempt", "fetch_id"]).drop_duplicates("check_id")
-    return [{"run_id": int(f.run_id), "check_id": int(f.check_id), "status": "FAILED",
-             "pm_date": None, "dpd_url": f.dpd_url, "checked_on": _iso(f.checked_on)}
-            for f in first.itertuples(index=False)]
+    first: dict[int, dict] = {}
+    for r in sorted(open_recs, key=lambda r: (r["check_id"], r["attempt"], r["fetch_id"])):
+        first.setdefault(int(r["check_id"]), r)
+    return [{"run_id": int(f["run_id"]), "check_id": cid, "status": "FAILED", "pm_date": None,
+             "dpd_url": f["dpd_url"], "checked_on": _iso(f["checked_on"])}
+            for cid, f in first.items()]
 
 
 def _changes(best: dict[int, dict], seed: str | None) -> dict[int, dict]:
@@ -137,6 +160,18 @@ def _changes(best: dict[int, dict], seed: str | None) -> dict[int, dict]:
     return out
 
 
+# Chunks up to this many rows are reduced in plain Python; larger ones (a hot
+# code's share of a micro-batch) with pandas sorts.
+SMALL_CHUNK = 512
+
+
+def _record(r: dict) -> dict:
+    return {"run_id": int(r["run_id"]), "check_id": int(r["check_id"]), "attempt": int(r["attempt"]),
+            "fetch_id": int(r["fetch_id"]), "decides": bool(r["decides"]), "status": r["status"],
+            "pm_date": _iso(r["pm_date"]), "dpd_url": r["dpd_url"],
+            "checked_on": _iso(r["checked_on"])}
+
+
 def update_code_state(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """``applyInPandasWithState`` function: fold a code's new rows into its state."""
     code = key[0]
@@ -145,22 +180,28 @@ def update_code_state(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
     else:
         st = {"seed": None, "seeded": False, "best": {}, "open": [], "emitted": {}, "seq": 0}
     best = {int(k): v for k, v in st["best"].items()}
-    open_rows = pd.DataFrame(st["open"], columns=_ROW_COLS)
+    open_recs: list[dict] = st["open"]
     for chunk in chunks:
-        if not st["seeded"] and len(chunk):
+        if chunk.empty:
+            continue
+        if not st["seeded"]:
             st["seed"] = _iso(chunk["seed_date"].iloc[0])
             st["seeded"] = True
-        rows = chunk[_ROW_COLS]
-        if not open_rows.empty:
-            rows = pd.concat([open_rows.astype(rows.dtypes.to_dict(), errors="ignore"), rows],
-                             ignore_index=True)
-        decided, open_rows = _resolve(rows)
+        if len(chunk) + len(open_recs) <= SMALL_CHUNK:
+            recs = open_recs + [_record(r) for r in chunk[_ROW_COLS].to_dict("records")]
+            decided, open_recs = _resolve_records(recs)
+        else:
+            rows = chunk[_ROW_COLS]
+            if open_recs:
+                rows = pd.concat([pd.DataFrame(open_recs, columns=_ROW_COLS), rows], ignore_index=True)
+            decided, open_rows = _resolve(rows)
+            open_recs = [_record(r) for r in open_rows.to_dict("records")]
         for o in decided:
             cur = best.get(o["run_id"])
             if cur is None or _obs_key(o) < _obs_key(cur):
                 best[o["run_id"]] = o
     effective = dict(best)
-    for o in _open_observations(open_rows):
+    for o in _open_observations(open_recs):
         cur = effective.get(o["run_id"])
         if cur is None or _obs_key(o) < _obs_key(cur):
             effective[o["run_id"]] = o
@@ -179,16 +220,7 @@ def update_code_state(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
                     "detected_on": _day(row["detected_on"]), "dpd_url": row["dpd_url"],
                     "fetch_status": row["fetch_status"],
                     "op": "add" if run in now else "remove", "seq": seq})
-    open_records = []
-    for r in open_rows.itertuples(index=False):
-        rec = r._asdict()
-        rec["pm_date"] = _iso(rec["pm_date"])
-        rec["checked_on"] = _iso(rec["checked_on"])
-        for k in ("run_id", "check_id", "attempt", "fetch_id"):
-            rec[k] = int(rec[k])
-        rec["decides"] = bool(rec["decides"])
-        open_records.append(rec)
-    st.update({"best": {str(k): v for k, v in best.items()}, "open": open_records,
+    st.update({"best": {str(k): v for k, v in best.items()}, "open": open_recs,
                "emitted": {str(k): v for k, v in now.items()}, "seq": seq})
     state.update((json.dumps(st),))
     if out:
