@@ -18,7 +18,9 @@ def checked_codes(feed: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def unchecked_watch_codes(watchlist: DataFrame, feed: DataFrame, fetches: DataFrame) -> DataFrame:
     """Watched codes no run ever checked, with their number of watchlist rows."""
-    seen = checked_codes(feed, fetches).select("drug_code")
+    # Distinct first: the partial aggregate folds the canary code's many rows
+    # before the shuffle, so the anti join meets one row per code.
+    seen = checked_codes(feed, fetches).select("drug_code").distinct()
     return (watchlist_ingest(watchlist).join(seen, "drug_code", "left_anti")
             .select("drug_code", "n_rows"))
 
@@ -86,8 +88,9 @@ def aborted_run_leftovers(runs: DataFrame, watchlist: DataFrame, feed: DataFrame
     watched = watchlist_ingest(watchlist).select("drug_code")
     pairs = watched.select("drug_code", F.explode(aborted_list).alias("_r")).select(
         F.col("_r.run_id").alias("run_id"), F.col("_r.run_date").alias("run_date"), "drug_code")
-    done = checked_codes(feed, fetches).join(broadcast_if_small(aborted.select("run_id")), "run_id",
-                                             "left_semi")
+    done = (checked_codes(feed, fetches)
+            .join(broadcast_if_small(aborted.select("run_id")), "run_id", "left_semi")
+            .distinct())
     return pairs.join(done, ["run_id", "drug_code"], "left_anti").select("run_id", "run_date",
                                                                           "drug_code")
 
