@@ -30,14 +30,17 @@ def _cycle(spark, args) -> dict:
         return read_table(spark, args.tables, name)
 
     legacy = t("monograph_history") if args.import_legacy else None
+    report = args.report or f"{args.snapshot.rstrip('/')}_report"
     if args.source == "feed":
-        result = cycle.run_feed_cycle(t("check_feed"), args.log, args.snapshot, args.run_id, legacy=legacy)
+        result = cycle.run_feed_cycle(t("check_feed"), args.log, args.snapshot, args.run_id,
+                                      legacy=legacy, report_path=report)
     else:
         result = cycle.run_fetch_log_cycle(t("watchlist"), t("page_fetches"), t("monitor_runs"),
-                                           args.log, args.snapshot, args.run_id, legacy=legacy)
+                                           args.log, args.snapshot, args.run_id, legacy=legacy,
+                                           report_path=report)
     summary = result.summary.first().asDict()
-    errors = [r.asDict() for r in result.errors.limit(args.show_errors).collect()]
-    return {"run_id": args.run_id, "summary": summary, "errors_shown": errors}
+    return {"run_id": args.run_id, "summary": summary, "errors": result.errors.count(),
+            "report": report}
 
 
 def _backfill(spark, args) -> dict:
@@ -73,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--snapshot", required=True, help="snapshot CSV folder, replaced")
     c.add_argument("--source", choices=("fetches", "feed"), default="fetches")
     c.add_argument("--import-legacy", action="store_true", help="import the legacy history as run 0")
-    c.add_argument("--show-errors", type=int, default=50)
+    c.add_argument("--report", help="folder of run summaries and error lists; "
+                                     "default: <snapshot>_report")
     b = sub.add_parser("backfill", help="replay a range of runs into the history log")
     b.add_argument("--tables", required=True)
     b.add_argument("--log", required=True)

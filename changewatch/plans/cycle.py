@@ -111,8 +111,21 @@ class CycleResult:
     errors: DataFrame
 
 
+def _write_report(df: DataFrame, path: str, run_id: int) -> DataFrame:
+    """Replace this run's partition of a report table and read it back."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (df.withColumn("run_id", F.lit(run_id).cast("bigint"))
+         .write.mode("overwrite").partitionBy("run_id").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+
+
 def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: int,
-               legacy: DataFrame | None) -> CycleResult:
+               legacy: DataFrame | None, report_path: str | None = None) -> CycleResult:
     if legacy is not None:
         history_io.write_imported(legacy_history_import(legacy), log_path)
     known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
@@ -123,12 +136,17 @@ def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: in
     written = snapshot_io.snapshot_scan(spark, snapshot_path)
     history_io.write_run(changed_rows(written), log_path, run_id)
     changes = history_io.read_log(spark, log_path, from_run=run_id).where(F.col("run_id") == run_id)
-    return CycleResult(run_id, written, changes, run_summary(written), error_rows(written))
+    summary, errors = run_summary(written), error_rows(written)
+    if report_path is not None:
+        summary = _write_report(summary, f"{report_path}/summary", run_id)
+        errors = _write_report(errors, f"{report_path}/errors", run_id)
+    return CycleResult(run_id, written, changes, summary, errors)
 
 
 def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
                         log_path: str, snapshot_path: str, run_id: int,
-                        legacy: DataFrame | None = None) -> CycleResult:
+                        legacy: DataFrame | None = None,
+                        report_path: str | None = None) -> CycleResult:
     """Run one complete cycle for run ``run_id`` of the request log and write its outputs.
 
     ``legacy`` (text history lines), when given, is imported as run 0 of the
@@ -136,15 +154,17 @@ def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFram
     log's runs before ``run_id`` only: a code's latest change, else the last
     known date of its imported lines.  The snapshot folder is replaced, and
     the run's changes replace partition ``run_id``.  Rerunning the same run
-    therefore gives the same snapshot and one copy of its rows.
+    therefore gives the same snapshot and one copy of its rows.  With
+    ``report_path``, the run's summary and error list replace the run's
+    partitions of ``<report_path>/summary`` and ``<report_path>/errors``.
     """
     return _run_cycle(fetches.sparkSession,
                       lambda known: fetch_log_cycle(watchlist, fetches, runs, known, run=run_id),
-                      log_path, snapshot_path, run_id, legacy)
+                      log_path, snapshot_path, run_id, legacy, report_path)
 
 
 def run_feed_cycle(feed: DataFrame, log_path: str, snapshot_path: str, run_id: int,
-                   legacy: DataFrame | None = None) -> CycleResult:
+                   legacy: DataFrame | None = None, report_path: str | None = None) -> CycleResult:
     """Run one complete cycle for run ``run_id`` of the check feed, as above."""
     return _run_cycle(feed.sparkSession, lambda known: feed_cycle(feed, known, run=run_id),
-                      log_path, snapshot_path, run_id, legacy)
+                      log_path, snapshot_path, run_id, legacy, report_path)

@@ -18,3 +18,14 @@ def test_cycle_and_backfill(spark, data_dir, scratch, capsys):
     main(["backfill", "--tables", folder, "--log", f"{scratch}/log2", "--runs-per-job", "30"])
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["changes_in_log"] > 0
+
+
+def test_cycle_report_tables(spark, data_dir, scratch, capsys):
+    folder = f"{data_dir}/sf0.01"
+    main(["cycle", "--tables", folder, "--run-id", "48186", "--log", f"{scratch}/log",
+          "--snapshot", f"{scratch}/snap", "--import-legacy", "--report", f"{scratch}/report"])
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    errors = spark.read.parquet(f"{scratch}/report/errors")
+    assert errors.count() == out["errors"] > 0
+    assert spark.read.parquet(f"{scratch}/report/summary").first().codes_tested == \
+        out["summary"]["codes_tested"]
