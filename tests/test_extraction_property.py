@@ -49,7 +49,7 @@ def _value_after(text, start):
     return None
 
 
-def reference_extract(text):
+def stepwise_extract(text):
     end = _product_anchor_end(text)
     if end is not None:
         v = _value_after(text, end)
@@ -78,4 +78,4 @@ def test_rules_match_step_by_step_reading(spark, pages):
     rows = df.select("i", CF.extract_pm_date("html").alias("d"),
                      CF.extract_pm_date_rule("html").alias("r")).orderBy("i").collect()
     for row, text in zip(rows, texts):
-        assert (row.d, row.r) == reference_extract(text), text
+        assert (row.d, row.r) == stepwise_extract(text), text

@@ -56,7 +56,7 @@ def test_state_hand_cases(spark, history, runs, flags):
 
 
 def _fold(observations, seed):
-    """Run-by-run reference: apply one cycle per run in order, keeping state."""
+    """Run-by-run fold: apply one cycle per run in order, keeping state."""
     by_run = defaultdict(list)
     for o in observations:
         by_run[o["run_id"]].append(o)
