@@ -13,6 +13,7 @@ from changewatch.operators.requests import resolve_attempts
 
 D = dt.date
 
+# Page snippets made up for the test, with the date each should give.
 PAGES = [
     ("Product Monograph Date: 2024-03-01", "2024-03-01", "OK"),
     ("Monograph Date 2020-01-01 Product Monograph Date 2024-03-01", "2024-03-01", "OK"),
@@ -131,7 +132,8 @@ def test_change_flag(spark, new, old, flag):
     assert df.select(CF.change_flag("n", "o")).first()[0] == flag
 
 
-# Attempt sequences: (http_status, error_class, body) per attempt, then the status.
+# Attempt sequences made up for the test: (http_status, error_class, body) per
+# attempt, then the status, deciding attempt and date text they should give.
 OKPAGE = "<p>Product Monograph</p><p>Date: 2024-03-01</p>"
 SEQUENCES = [
     ([(503, None, None), (None, "ReadTimeout", None), (200, None, OKPAGE)], "OK", 3, "2024-03-01"),

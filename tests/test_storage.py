@@ -16,6 +16,8 @@ D = dt.date
 
 
 def _snapshot(spark):
+    # Snapshot rows made up for the test: leading zeros, padding, commas,
+    # quotes and a status with a trailing space.
     rows = [("007", "https://x.example.org/?code=007", D(2024, 1, 2), "OK", D(2025, 1, 1), None, 1),
             ("100", None, None, "REQUEST_ERR: ", D(2025, 1, 1), D(2020, 5, 5), 0),
             ("20", "u,with,commas", None, "HTTP_404", D(2025, 1, 1), None, 0),
