@@ -38,12 +38,14 @@ def attempt_log_violations(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RE
     keys = F.struct("run_id", "drug_code", "checked_on", "url")
     per_check = narrow.groupBy("check_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("attempt").alias("n_attempts"),
+        # A check holds a handful of requests: sets count distinct values
+        # without the extra shuffles of Spark's distinct-aggregate rewrite.
+        F.size(F.collect_set("attempt")).alias("n_attempts"),
         F.min("attempt").alias("lo"),
         F.max("attempt").alias("hi"),
         F.max(F.col("http_status").isNull() == F.col("error_class").isNull()).alias("bad_fields"),
         F.max(a == max_retries + 1).alias("has_fallback"),
-        F.count_distinct(F.when(regular & retry, a)).alias("n_retried"),
+        F.size(F.collect_set(F.when(regular & retry, a))).alias("n_retried"),
         F.max(regular & ~retry).alias("any_final"),
         F.min(F.when(decides, a)).alias("decided_at"),
         F.min(keys).alias("kmin"),

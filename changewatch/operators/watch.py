@@ -59,7 +59,9 @@ def watchlist_ingest(watchlist: DataFrame, column: str = CODE_COLUMN) -> DataFra
             .where(_usable()))
     return rows.groupBy("drug_code").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("source_file").alias("n_files"),
+        # A code appears in few files: a set per partial group counts them
+        # in one shuffle, without the distinct-aggregate rewrite.
+        F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
         F.min("row_id").alias("first_row_id"),
     )
 
