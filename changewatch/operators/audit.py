@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
 from changewatch.operators.reduce import broadcast_if_small
+from changewatch.operators.requests import check_retry_cost
 from changewatch.operators.watch import watchlist_ingest
 
 
@@ -164,3 +165,31 @@ def request_latency_per_run(fetches: DataFrame) -> DataFrame:
         F.avg("elapsed_ms").alias("avg_elapsed_ms"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
+
+
+# The monitor's pacing between checks: a delay before every code, and an extra
+# pause before the 4th, 7th, 10th... code.
+DELAY_PER_CODE_SECONDS = 2.5
+EXTRA_PAUSE_SECONDS = 8
+EXTRA_PAUSE_EVERY = 3
+
+
+def run_request_budget(fetches: DataFrame) -> DataFrame:
+    """Per run of the request log: checks, requests, back-off and the serial
+    time the run needs under the monitor's pacing.
+
+    ``paced_seconds`` = delay per check + the extra pauses + back-off seconds,
+    a lower bound that ignores response times; compare it with the schedule
+    to see whether a run fits its window.  Copies of a request count once.
+    """
+    per_check = check_retry_cost(fetches)
+    runs = per_check.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_checks"),
+        F.sum("n_requests").cast("bigint").alias("n_requests"),
+        F.sum("backoff_seconds").cast("bigint").alias("backoff_seconds"),
+        F.count_if("fell_back").alias("n_fallbacks"),
+    )
+    pauses = F.floor((F.col("n_checks") - 1) / EXTRA_PAUSE_EVERY) * EXTRA_PAUSE_SECONDS
+    return runs.withColumn(
+        "paced_seconds",
+        F.col("n_checks") * DELAY_PER_CODE_SECONDS + pauses + F.col("backoff_seconds"))

@@ -563,3 +563,8 @@ def run_duration_health(spark: SparkSession, folder: str) -> DataFrame:
 def request_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and outcome class, request counts and response times."""
     return audit.request_latency_per_run(_t(spark, folder, "page_fetches"))
+
+
+def run_request_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, requests, back-off and the paced serial run time."""
+    return audit.run_request_budget(_t(spark, folder, "page_fetches"))

@@ -471,6 +471,13 @@ SELECT run_id, CASE WHEN http_status IS NULL THEN 'error'
        count(*) AS n_requests, avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
 FROM r GROUP BY ALL"""
 
+RUN_REQUEST_BUDGET_SQL = f"""WITH per_check AS ({CHECK_RETRY_COST_SQL})
+SELECT run_id, count(*) AS n_checks, CAST(sum(n_requests) AS BIGINT) AS n_requests,
+       CAST(sum(backoff_seconds) AS BIGINT) AS backoff_seconds,
+       count(*) FILTER (WHERE fell_back) AS n_fallbacks,
+       count(*) * 2.5 + floor((count(*) - 1) / 3) * 8 + sum(backoff_seconds) AS paced_seconds
+FROM per_check GROUP BY run_id"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
