@@ -59,9 +59,9 @@ def _stream(spark, args) -> dict:
 
     seed = f"{args.checkpoint.rstrip('/')}_seed"
     monitor.write_seed(read_table(spark, args.history, "monograph_history"), seed)
-    q = monitor.start_feed_stream(spark, args.feed, seed, args.out, args.checkpoint,
-                                  args.max_files_per_trigger, available_now=not args.continuous)
-    q.awaitTermination()
+    for q in monitor.start_feed_stream(spark, args.feed, seed, args.out, args.checkpoint,
+                                       args.max_files_per_trigger, available_now=not args.continuous):
+        q.awaitTermination()
     return {"changes": monitor.resolve_change_log(spark, args.out).count()}
 
 

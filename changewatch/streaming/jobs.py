@@ -18,9 +18,9 @@ def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every PM date change of the check feed, read as a stream."""
     base = job_dir(spark, "monitor_stream")
     monitor.write_seed(read_table(spark, folder, "monograph_history"), f"{base}/seed")
-    q = monitor.start_feed_stream(spark, table_path(folder, "check_feed"), f"{base}/seed",
-                                  f"{base}/changes", f"{base}/checkpoint")
-    q.awaitTermination()
+    for q in monitor.start_feed_stream(spark, table_path(folder, "check_feed"), f"{base}/seed",
+                                       f"{base}/changes", f"{base}/checkpoint"):
+        q.awaitTermination()
     return monitor.resolve_change_log(spark, f"{base}/changes")
 
 

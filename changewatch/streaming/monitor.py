@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changewatch import schemas
 from changewatch.functions import normalize_code, strict_date
 from changewatch.operators.reduce import first_by
+from changewatch.sources import history as history_io
 from changewatch.operators.requests import request_features
 from changewatch.operators.state import last_known, legacy_history_import
 from changewatch.streaming import state as _state_module
@@ -87,19 +88,86 @@ def request_rows(fetches: DataFrame) -> DataFrame:
         F.col("url").alias("dpd_url"), "checked_on")
 
 
-def start_feed_stream(spark: SparkSession, feed_path: str, seed_path: str, out_path: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None,
+def reduce_feed_batch(rows: DataFrame) -> DataFrame:
+    """One best event per code and run within a batch of feed rows.
+
+    The same order as the batch reduction (a null date first, then the later
+    date, the smaller status, the smaller event id), as a partial aggregate:
+    the hot code's many events are folded on each partition before the
+    shuffle.  The best of a union is the best of the parts' bests, so the
+    state can merge batch results in any order.
+    """
+    d = F.col("pm_date")
+    order = [d.isNotNull(), -F.unix_date(d), F.col("status"), F.col("check_id")]
+    return first_by(rows, ["drug_code", "run_id"], order, list(INPUT_SCHEMA.fieldNames()[:-1]))
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def start_feed_reduce(spark: SparkSession, feed_path: str, reduced_path: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Read feed files as a stream with a declared schema and append changes."""
+    """First stage of the feed stream: store each batch reduced per code and run.
+
+    A retried batch replaces its own ``batch_id`` partition; should the next
+    stage read a batch twice, the state's minimum makes the copy harmless.
+    """
     stream = _file_stream(spark, schemas.CHECK_FEED, feed_path, max_files_per_trigger)
-    seed = spark.read.parquet(seed_path)
-    out = _stateful(feed_rows(stream), seed)
+    writer = (feed_rows(stream).writeStream
+              .foreachBatch(lambda batch, batch_id: _write_batch(
+                  reduce_feed_batch(batch), reduced_path, batch_id))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_feed_changes(spark: SparkSession, reduced_path: str, seed_path: str, out_path: str,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Second stage: fold the reduced feed rows into per-code state."""
+    schema = feed_rows(spark.createDataFrame([], schemas.CHECK_FEED)).schema
+    stream = spark.readStream.schema(schema).parquet(reduced_path)
+    out = _stateful(stream, spark.read.parquet(seed_path))
     writer = (out.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_feed_stream(spark: SparkSession, feed_path: str, seed_path: str, out_path: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None,
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Read feed files as a stream with a declared schema and append changes.
+
+    Two queries: the reduction per batch (stored below ``<checkpoint>/reduced``)
+    and the per-code state.  With ``available_now`` the second starts when the
+    first has read everything; otherwise both run side by side.
+    """
+    reduced = f"{checkpoint.rstrip('/')}/reduced"
+    first = start_feed_reduce(spark, feed_path, reduced, f"{checkpoint.rstrip('/')}/ck_reduce",
+                              max_files_per_trigger, available_now)
+    if available_now:
+        first.awaitTermination()
+    if not _exists_path(spark, reduced):
+        # Nothing arrived yet: an empty table gives the second stage its folder.
+        _write_batch(feed_rows(spark.createDataFrame([], schemas.CHECK_FEED)), reduced, -1)
+    second = start_feed_changes(spark, reduced, seed_path, out_path,
+                                f"{checkpoint.rstrip('/')}/ck_state", available_now)
+    return [first, second]
+
+
+def _exists_path(spark: SparkSession, path: str) -> bool:
+    return history_io._exists(spark, path)
+
+
 def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """First stage of the request-log stream: store each batch's compact requests.

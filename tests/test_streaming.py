@@ -35,9 +35,11 @@ def test_feed_stream_restart_equals_replay(spark, data_dir, scratch, sf):
     monitor.write_seed(legacy, seed)
     # arrival order: late events come after later runs' events
     _split(feed, "received_at", 6, src, 0, 3)
-    monitor.start_feed_stream(spark, src, seed, out, ck, max_files_per_trigger=1).awaitTermination()
+    for q in monitor.start_feed_stream(spark, src, seed, out, ck, max_files_per_trigger=1):
+        q.awaitTermination()
     _split(feed, "received_at", 6, src, 3, 6)
-    monitor.start_feed_stream(spark, src, seed, out, ck, max_files_per_trigger=2).awaitTermination()
+    for q in monitor.start_feed_stream(spark, src, seed, out, ck, max_files_per_trigger=2):
+        q.awaitTermination()
     got = _rows(monitor.resolve_change_log(spark, out))
     replay = backfill.monitor_replay(spark.read.parquet(f"{folder}/check_feed.parquet"), legacy)
     want = _rows(replay.where("has_changed = 1").withColumnRenamed("checked_on", "detected_on"))
