@@ -168,25 +168,77 @@ def _exists_path(spark: SparkSession, path: str) -> bool:
     return history_io._exists(spark, path)
 
 
-def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """First stage of the request-log stream: store each batch's compact requests.
+def reduce_request_batch(rows: DataFrame) -> DataFrame:
+    """Shrink one batch of compact requests before the per-code state sees it.
+
+    Per check (a handful of requests): the first request and the first deciding
+    request.  A check whose attempt 1 and deciding request are both in the
+    batch is complete; complete checks are reduced to one best row per code
+    and run with a partial aggregate, so a hot code's many checks fold before
+    the shuffle.  Other checks (continued from an earlier batch, or still
+    without a decision) pass as their first and deciding requests, which is
+    all the state needs to finish them later.
+    """
+    names = [c for c in INPUT_SCHEMA.fieldNames() if c != "seed_date"]
+    req = F.struct(*[F.col(c) for c in ("attempt", "fetch_id", *[n for n in names
+                                                                 if n not in ("attempt", "fetch_id")])])
+    per_check = rows.groupBy("check_id").agg(
+        F.min(req).alias("first"),
+        F.min(F.when(F.col("decides"), req)).alias("dec"))
+    complete = (F.col("first.attempt") == 1) & F.col("dec").isNotNull()
+    dated = F.col("dec.status").isin("OK", "OK_FALLBACK")
+    done = per_check.where(complete).select(
+        F.col("first.drug_code").alias("drug_code"), F.col("first.run_id").alias("run_id"),
+        "check_id", F.lit(1).alias("attempt"), F.col("first.fetch_id").alias("fetch_id"),
+        F.lit(True).alias("decides"), F.col("dec.status").alias("status"),
+        F.when(dated, F.col("dec.pm_date")).alias("pm_date"),
+        F.col("first.dpd_url").alias("dpd_url"), F.col("first.checked_on").alias("checked_on"))
+    d = F.col("pm_date")
+    best = first_by(done, ["drug_code", "run_id"],
+                    [d.isNotNull(), -F.unix_date(d), F.col("status"), F.col("check_id")], names)
+    open_checks = per_check.where(~complete)
+    firsts = open_checks.select(*[F.col(f"first.{n}").alias(n) for n in names])
+    deciders = open_checks.where(F.col("dec").isNotNull()).select(
+        *[F.col(f"dec.{n}").alias(n) for n in names])
+    return best.select(*names).unionByName(firsts).unionByName(deciders)
 
-    Rules run on the page bodies here; the stored rows carry only their
-    outcome, so the stateful stage never moves page text.
+
+def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """First stage of the request-log stream.
+
+    Each batch's requests are stored first, compact (rules applied, page
+    bodies dropped), below ``<store_path>/requests``; the stored rows are then
+    read back, reduced (``reduce_request_batch``) and written below
+    ``<store_path>/reduced`` for the stateful stage.  A retried batch replaces
+    its own ``batch_id`` partitions.
     """
+    requests_path, reduced_path = f"{store_path}/requests", f"{store_path}/reduced"
     rows = request_rows(_file_stream(spark, schemas.PAGE_FETCHES, fetches_path,
                                      max_files_per_trigger))
-    return (rows.writeStream.format("parquet").option("path", store_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, requests_path, batch_id)
+        stored = (spark.read.parquet(requests_path).where(F.col("batch_id") == batch_id)
+                  .drop("batch_id"))
+        _write_batch(reduce_request_batch(stored), reduced_path, batch_id)
+
+    writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    if not _exists_path(spark, reduced_path):
+        _write_batch(request_rows(spark.createDataFrame([], schemas.PAGE_FETCHES)), reduced_path, -1)
+    return query
 
 
 def start_request_changes(spark: SparkSession, store_path: str, seed_path: str, out_path: str,
                           checkpoint: str) -> StreamingQuery:
-    """Second stage: fold the stored requests into per-code state."""
+    """Second stage: fold the reduced request rows into per-code state."""
     schema = request_rows(spark.createDataFrame([], schemas.PAGE_FETCHES)).schema
-    stream = spark.readStream.schema(schema).parquet(store_path)
+    stream = spark.readStream.schema(schema).parquet(f"{store_path}/reduced")
     out = _stateful(stream, spark.read.parquet(seed_path))
     return (out.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
