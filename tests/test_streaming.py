@@ -4,6 +4,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from changewatch import schemas
 from changewatch.plans import backfill
@@ -63,3 +65,29 @@ def test_request_stream_restart_equals_replay(spark, data_dir, scratch):
     want = _rows(backfill.monitor_backfill(None, pf, legacy))
     assert got == want
     assert len(got) > 0
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(1, 400), min_size=1, max_size=6, unique=True), st.integers(1, 3))
+def test_request_stream_any_batching(spark, data_dir, cuts, per_trigger):
+    import tempfile
+
+    folder = f"{data_dir}/sf0.001"
+    fetches = pq.read_table(f"{folder}/page_fetches.parquet").sort_by([("fetch_id", "ascending")])
+    legacy = spark.read.parquet(f"{folder}/monograph_history.parquet")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{base}/src"
+    os.makedirs(src)
+    bounds = [0] + sorted(c for c in cuts if c < fetches.num_rows) + [fetches.num_rows]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        path = f"{src}/part-{i:04d}.parquet"
+        pq.write_table(fetches.slice(lo, hi - lo), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    monitor.write_seed(legacy, f"{base}/seed")
+    monitor.start_request_store(spark, src, f"{base}/store", f"{base}/ck1", per_trigger)
+    monitor.start_request_changes(spark, f"{base}/store", f"{base}/seed", f"{base}/out",
+                                  f"{base}/ck2").awaitTermination()
+    got = _rows(monitor.resolve_change_log(spark, f"{base}/out"))
+    want = _rows(backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"),
+                                           legacy))
+    assert got == want
