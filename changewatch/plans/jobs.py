@@ -266,8 +266,9 @@ def _latest_snapshot(spark, folder):
 def monitor_run_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One complete cycle for the latest run of the request log.
 
-    Writes the snapshot CSV and the run's history partition below a new job
-    folder and returns the snapshot as written.
+    Writes the snapshot CSV, the run's history partition and the run's
+    summary and error list below a new job folder and returns the snapshot as
+    written.
     """
     fetches = _t(spark, folder, "page_fetches")
     run_id = fetches.agg(F.max("run_id")).first()[0]
@@ -275,7 +276,7 @@ def monitor_run_latest(spark: SparkSession, folder: str) -> DataFrame:
     result = cycle.run_fetch_log_cycle(
         _t(spark, folder, "watchlist"), fetches, _t(spark, folder, "monitor_runs"),
         f"{base}/history", f"{base}/snapshot", run_id,
-        legacy=_t(spark, folder, "monograph_history"))
+        legacy=_t(spark, folder, "monograph_history"), report_path=f"{base}/report")
     return result.snapshot
 
 
@@ -391,7 +392,8 @@ def monitor_run(spark: SparkSession, folder: str) -> DataFrame:
     run_id = feed.agg(F.max("run_id")).first()[0]
     base = job_dir(spark, "monitor_run")
     result = cycle.run_feed_cycle(feed, f"{base}/history", f"{base}/snapshot", run_id,
-                                  legacy=_t(spark, folder, "monograph_history"))
+                                  legacy=_t(spark, folder, "monograph_history"),
+                                  report_path=f"{base}/report")
     return result.snapshot
 
 
