@@ -112,7 +112,7 @@ def page_fetch(codes: DataFrame, run_id: int, run_date: dt.date, url_template: s
                   F.lit(run_id).cast("bigint").alias("run_id"), "drug_code",
                   F.lit(run_date).cast("date").alias("checked_on"),
                   build_url(F.col("drug_code"), url_template).alias("url"))
-              .withColumn("check_id", F.abs(F.xxhash64("run_id", "drug_code")) % F.lit(1 << 59)))
+              .withColumn("check_id", F.pmod(F.xxhash64("run_id", "drug_code"), F.lit(1 << 59))))
     host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
     grouped = (checks.repartition(partitions, host) if partitions
                else checks.repartition(host)).sortWithinPartitions("drug_code")
