@@ -570,3 +570,27 @@ def request_latency_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def run_request_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, requests, back-off and the paced serial run time."""
     return audit.run_request_budget(_t(spark, folder, "page_fetches"))
+
+
+# Age from which a product's PM date is listed for review.
+STALE_AFTER_YEARS = 5
+
+
+def stale_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Watched products whose current PM date is missing or older than
+    ``STALE_AFTER_YEARS`` years before the latest run's date, for review.
+
+    The current date is the state after the backfill (the latest change, else
+    the legacy last known date); ``age_days`` counts from it to the latest run
+    date of ``monitor_runs``, never from the clock.
+    """
+    runs = _t(spark, folder, "monitor_runs")
+    latest_day = runs.where(F.col("run_id") == runs.select(F.max("run_id")).scalar()) \
+        .select(F.max("run_date")).scalar()
+    current = current_state_upsert(spark, folder)
+    watched = watch.watchlist_ingest(_t(spark, folder, "watchlist")).select("drug_code")
+    out = watched.join(current, "drug_code", "left").select(
+        "drug_code", "pm_update_date", "last_run_id",
+        F.datediff(latest_day, F.col("pm_update_date")).alias("age_days"))
+    limit = F.add_months(latest_day, -12 * STALE_AFTER_YEARS)
+    return out.where(F.col("pm_update_date").isNull() | (F.col("pm_update_date") < limit))

@@ -478,6 +478,16 @@ SELECT run_id, count(*) AS n_checks, CAST(sum(n_requests) AS BIGINT) AS n_reques
        count(*) * 2.5 + floor((count(*) - 1) / 3) * 8 + sum(backoff_seconds) AS paced_seconds
 FROM per_check GROUP BY run_id"""
 
+STALE_PRODUCTS_SQL = f"""WITH cur AS ({CURRENT_STATE_UPSERT_SQL}),
+day AS (SELECT run_date FROM monitor_runs ORDER BY run_id DESC LIMIT 1),
+w AS (SELECT DISTINCT {_trim('"Drug_code"')} AS drug_code FROM watchlist
+      WHERE {_trim('"Drug_code"')} <> '')
+SELECT w.drug_code, c.pm_update_date, c.last_run_id,
+       CAST(datediff('day', c.pm_update_date, (SELECT run_date FROM day)) AS INTEGER) AS age_days
+FROM w LEFT JOIN cur c USING (drug_code)
+WHERE c.pm_update_date IS NULL
+   OR c.pm_update_date < (SELECT run_date FROM day) - INTERVAL 5 YEAR"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
