@@ -491,8 +491,8 @@ def history_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The native change log in the four-column layout of the legacy file.
 
     Imported lines come first in ``line_no`` order, then changes by run and
-    code.  The CSV is written to its own folder, and the returned rows are
-    the file read back with codes as text, numbered by line.
+    code.  The CSV is written to its own folder, lines in position order;
+    the returned rows are those lines with their 1-based position.
     """
     legacy = _legacy_typed(spark, folder).select(
         *schemas.HISTORY_CSV_COLUMNS, F.lit(0).alias("_o1"), F.col("line_no").alias("_o2"),
@@ -501,13 +501,7 @@ def history_export_csv(spark: SparkSession, folder: str) -> DataFrame:
         *schemas.HISTORY_CSV_COLUMNS, F.lit(1).alias("_o1"), F.col("run_id").alias("_o2"),
         F.col("drug_code").alias("_o3"))
     rows = with_position(legacy.unionByName(changes), ["_o1", "_o2", "_o3"])
-    path = f"{job_dir(spark, 'history_export_csv')}/history_csv"
-    (rows.orderBy("pos").select(*schemas.HISTORY_CSV_COLUMNS)
-     .write.mode("overwrite").options(**snapshot_io.CSV_OPTIONS).csv(path))
-    back = spark.read.options(**snapshot_io.CSV_OPTIONS).option("inferSchema", False).csv(path)
-    missing = [c for c in schemas.HISTORY_CSV_COLUMNS if c not in back.columns]
-    if missing:
-        raise ValueError(f"exported history lacks {missing}")
+    history_io.export_history_csv(rows, f"{job_dir(spark, 'history_export_csv')}/history_csv")
     return rows.select("pos", *schemas.HISTORY_CSV_COLUMNS)
 
 

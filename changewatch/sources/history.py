@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import
+from changewatch.sources.snapshot import CSV_OPTIONS
 
 # Columns of the native log besides the ``run_id`` partition.  Imported lines
 # carry ``line_no``; replayed changes also keep the state they replaced and the
@@ -131,3 +132,25 @@ def read_log(spark: SparkSession, log_path: str, before_run: int | None = None,
 def written_runs(spark: SparkSession, log_path: str) -> DataFrame:
     """Distinct ``run_id`` values present in the log."""
     return read_log(spark, log_path).select("run_id").distinct()
+
+
+def export_history_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write history rows in the legacy four-column CSV layout, in ``pos`` order.
+
+    ``rows`` carry ``pos`` and the four columns.  The folder is replaced;
+    its part files, read in name order, list the lines in ``pos`` order with
+    the header ``drug_code,pm_update_date,detected_on,dpd_url``; null dates are
+    empty fields.  Returns the folder read back with codes as text.
+    """
+    (rows.orderBy("pos").select(*schemas.HISTORY_CSV_COLUMNS)
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    back = (rows.sparkSession.read.options(**CSV_OPTIONS).option("inferSchema", False)
+            .option("multiLine", True).csv(path))
+    missing = [c for c in schemas.HISTORY_CSV_COLUMNS if c not in back.columns]
+    if missing:
+        raise ValueError(f"exported history at {path} lacks {missing}")
+    return back.select(
+        F.col("drug_code").cast("string").alias("drug_code"),
+        F.to_date("pm_update_date", "yyyy-MM-dd").alias("pm_update_date"),
+        F.to_date("detected_on", "yyyy-MM-dd").alias("detected_on"),
+        F.col("dpd_url").cast("string").alias("dpd_url"))

@@ -137,3 +137,26 @@ def test_state_table_merge_is_idempotent(spark, scratch):
     got = {r.drug_code: (r.pm_update_date, r.last_run_id) for r in
            upsert_state_table(spark, path, run2).collect()}
     assert got == {"a": (D(2023, 1, 1), 2), "b": (None, None), "c": (D(2024, 2, 2), 1)}
+
+
+def test_history_export_reads_back_in_order(spark, scratch, data_dir):
+    import glob
+
+    from changewatch.operators.reduce import with_position
+    from changewatch.operators.state import legacy_history_import
+
+    legacy = spark.read.parquet(f"{data_dir}/odd/monograph_history.parquet")
+    typed = legacy_history_import(legacy).select(*schemas.HISTORY_CSV_COLUMNS, "line_no")
+    rows = with_position(typed.repartition(3), ["line_no"]).drop("line_no")
+    back = history_io.export_history_csv(rows, f"{scratch}/csv")
+    assert sorted(map(repr, back.collect())) == sorted(
+        map(repr, rows.select(*schemas.HISTORY_CSV_COLUMNS).collect()))
+    lines = []
+    for part in sorted(glob.glob(f"{scratch}/csv/part-*.csv")):
+        with open(part) as f:
+            head, *body = f.read().splitlines()
+            assert head == ",".join(schemas.HISTORY_CSV_COLUMNS)
+            lines += body
+    codes = [r.drug_code for r in rows.orderBy("pos").collect()]
+    assert len(lines) == len(codes)
+    assert [ln.split(",")[0].strip('"') for ln in lines] == codes
