@@ -4,6 +4,7 @@ Examples (with ``spark-submit`` or ``python -m changewatch``)::
 
     python -m changewatch cycle --tables /data/monitor --run-id 48186 \\
         --log /shared/history --snapshot /shared/snapshot
+    python -m changewatch daily --tables /data/monitor --run-id 48186 --out /shared/monitor
     python -m changewatch backfill --tables /data/monitor --log /shared/history \\
         --first-run 48002 --last-run 48186 --runs-per-job 10
     python -m changewatch stream --feed /data/monitor/check_feed --history /data/monitor \\
@@ -43,6 +44,18 @@ def _cycle(spark, args) -> dict:
             "report": report}
 
 
+def _daily(spark, args) -> dict:
+    from changewatch.plans.daily import run_daily
+
+    def t(name):
+        return read_table(spark, args.tables, name)
+
+    r = run_daily(spark, t("watchlist"), t("page_fetches"), t("monitor_runs"), args.out,
+                  args.run_id, legacy=t("monograph_history"))
+    return {"run_id": args.run_id, "summary": r.summary.first().asDict(),
+            "errors": r.errors.count(), "digests": r.digest.count(), "out": args.out}
+
+
 def _backfill(spark, args) -> dict:
     from changewatch.plans import backfill
 
@@ -78,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--import-legacy", action="store_true", help="import the legacy history as run 0")
     c.add_argument("--report", help="folder of run summaries and error lists; "
                                      "default: <snapshot>_report")
+    d = sub.add_parser("daily", help="one cycle plus its digest and CSV exports below --out")
+    d.add_argument("--tables", required=True)
+    d.add_argument("--run-id", type=int, required=True)
+    d.add_argument("--out", required=True)
     b = sub.add_parser("backfill", help="replay a range of runs into the history log")
     b.add_argument("--tables", required=True)
     b.add_argument("--log", required=True)
@@ -94,7 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     spark = build_session(args.master) if args.master else build_session()
     shared_dir(spark)
-    run = {"cycle": _cycle, "backfill": _backfill, "stream": _stream}[args.command]
+    run = {"cycle": _cycle, "daily": _daily, "backfill": _backfill, "stream": _stream}[args.command]
     print(json.dumps(run(spark, args), default=str))
     return 0
 

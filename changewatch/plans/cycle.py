@@ -111,7 +111,7 @@ class CycleResult:
     errors: DataFrame
 
 
-def _write_report(df: DataFrame, path: str, run_id: int) -> DataFrame:
+def write_run_report(df: DataFrame, path: str, run_id: int) -> DataFrame:
     """Replace this run's partition of a report table and read it back."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -138,8 +138,8 @@ def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: in
     changes = history_io.read_log(spark, log_path, from_run=run_id).where(F.col("run_id") == run_id)
     summary, errors = run_summary(written), error_rows(written)
     if report_path is not None:
-        summary = _write_report(summary, f"{report_path}/summary", run_id)
-        errors = _write_report(errors, f"{report_path}/errors", run_id)
+        summary = write_run_report(summary, f"{report_path}/summary", run_id)
+        errors = write_run_report(errors, f"{report_path}/errors", run_id)
     return CycleResult(run_id, written, changes, summary, errors)
 
 

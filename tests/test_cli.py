@@ -29,3 +29,17 @@ def test_cycle_report_tables(spark, data_dir, scratch, capsys):
     assert errors.count() == out["errors"] > 0
     assert spark.read.parquet(f"{scratch}/report/summary").first().codes_tested == \
         out["summary"]["codes_tested"]
+
+
+def test_daily_run_is_repeatable(spark, data_dir, scratch, capsys):
+    folder = f"{data_dir}/sf0.01"
+    args = ["daily", "--tables", folder, "--run-id", "48186", "--out", f"{scratch}/m"]
+    main(args)
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    main(args)
+    again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first == again and first["digests"] == 1
+    log = spark.read.parquet(f"{scratch}/m/history")
+    csv = spark.read.option("header", True).csv(f"{scratch}/m/history_csv")
+    legacy_lines = spark.read.parquet(f"{folder}/monograph_history.parquet").count()
+    assert csv.count() == log.count() == legacy_lines + first["summary"]["changes"]
