@@ -23,14 +23,19 @@ from changewatch.functions.codes import WS_CLASS
 
 _VALUE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _LABEL = r".*?Date[^0-9]*+" + _VALUE
-_FLAGS = "(?isu)"
+# Case-insensitive matching.  Unicode case folding only matters for words with
+# i, s or k (dotless and dotted I, long s and the Kelvin sign fold to them), so
+# the rules made of "Product", "Monograph" and "Date" alone use the cheaper
+# ASCII folding and give the same matches.
+_ASCII_FLAGS = "(?is)"
+_UNICODE_FLAGS = "(?isu)"
 
 # The three labelled-date rules, in priority order: the first rule that gives a
 # value wins, whatever the position of its value on the page.
 PM_DATE_RULES: tuple[tuple[str, str], ...] = (
-    ("product", _FLAGS + r"\A(?>.*?Product" + WS_CLASS + r"+Monograph)" + _LABEL),
-    ("veterinary", _FLAGS + r"\A(?>.*?Veterinary)(?>.*?Monograph)" + _LABEL),
-    ("generic", _FLAGS + r"\A(?>.*?Monograph)" + _LABEL),
+    ("product", _ASCII_FLAGS + r"\A(?>.*?Product" + WS_CLASS + r"+Monograph)" + _LABEL),
+    ("veterinary", _UNICODE_FLAGS + r"\A(?>.*?Veterinary)(?>.*?Monograph)" + _LABEL),
+    ("generic", _ASCII_FLAGS + r"\A(?>.*?Monograph)" + _LABEL),
 )
 
 # The notice a page shows when no electronic monograph exists.
