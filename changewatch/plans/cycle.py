@@ -28,6 +28,7 @@ from changewatch.operators.state import (
 from changewatch.operators.watch import watchlist_ingest
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
+from changewatch.sources.tables import replace_partitions
 
 
 def latest_run(df: DataFrame) -> Column:
@@ -114,13 +115,8 @@ class CycleResult:
 def write_run_report(df: DataFrame, path: str, run_id: int) -> DataFrame:
     """Replace this run's partition of a report table and read it back."""
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("run_id", F.lit(run_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("run_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(df.withColumn("run_id", F.lit(run_id).cast("bigint")), path, "run_id",
+                       cluster=True)
     return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
 
 

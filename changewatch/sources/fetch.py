@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.functions import build_url, normalize_code
+from changewatch.sources.tables import replace_partitions
 
 Transport = Callable[[str], tuple[int, str]]
 
@@ -124,12 +125,7 @@ def fetch_to_log(log: DataFrame, path: str) -> DataFrame:
     """Store a run's request log (one ``run_id`` partition, replaced on retry)
     and return it as stored; use the stored rows, never the live plan."""
     spark = log.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        log.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(log, path, "run_id")
     stored = spark.read.parquet(path)
     return stored.select(*_FETCH_COLUMNS)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import
 from changewatch.sources.snapshot import CSV_OPTIONS
+from changewatch.sources.tables import path_exists, replace_partitions
 
 # Columns of the native log besides the ``run_id`` partition.  Imported lines
 # carry ``line_no``; replayed changes also keep the state they replaced and the
@@ -27,10 +28,7 @@ _LOG_TYPES = {"drug_code": "string", "pm_update_date": "date", "detected_on": "d
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -88,8 +86,12 @@ def _log_frame(df: DataFrame, run_id: int | None) -> DataFrame:
 
 
 def write_imported(typed_legacy: DataFrame, log_path: str) -> None:
-    """Write imported legacy lines as the log's run 0 partition, replacing it."""
-    write_runs(_log_frame(typed_legacy, IMPORTED_RUN_ID), log_path)
+    """Write imported legacy lines as the log's run 0 partition, replacing it.
+
+    The import grows with the number of codes, so every task writes its own
+    part files instead of gathering the partition in one task.
+    """
+    write_runs(_log_frame(typed_legacy, IMPORTED_RUN_ID), log_path, cluster=False)
 
 
 def write_run(changes: DataFrame, log_path: str, run_id: int) -> None:
@@ -97,22 +99,16 @@ def write_run(changes: DataFrame, log_path: str, run_id: int) -> None:
     write_runs(_log_frame(changes, run_id), log_path)
 
 
-def write_runs(rows: DataFrame, log_path: str) -> None:
+def write_runs(rows: DataFrame, log_path: str, cluster: bool = True) -> None:
     """Write rows carrying ``run_id`` into their run partitions.
 
     Only the partitions present in ``rows`` are replaced, so a retried run
-    leaves one copy of its rows and other runs stay untouched.  Rows are
-    clustered by run before writing so each task writes few files.
+    leaves one copy of its rows and other runs stay untouched.  A run's
+    changes (at most one per code) are gathered into one task per run, so each
+    run partition gets few files.
     """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (_log_frame(rows, None).select(*LOG_COLUMNS, "run_id")
-         .repartition("run_id")
-         .write.mode("overwrite").partitionBy("run_id").parquet(log_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(_log_frame(rows, None).select(*LOG_COLUMNS, "run_id"), log_path, "run_id",
+                       cluster=cluster)
 
 
 def read_log(spark: SparkSession, log_path: str, before_run: int | None = None,

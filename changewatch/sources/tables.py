@@ -38,19 +38,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in known], *extra)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = False) -> None:
+    """Write ``df`` as Parquet partitioned by ``column``, replacing only the
+    partitions present in ``df`` (dynamic partition overwrite for this write).
+
+    By default every task writes its own rows, in parallel.  ``cluster`` first
+    gathers each partition value's rows into one task, for outputs whose
+    partitions are small (one run's changes or report rows), to avoid many
+    small files; never for raw logs, where one value holds a whole run.
+    Retrying the same write leaves one copy of its rows.
+    """
+    out = df.repartition(column) if cluster else df
+    (out.write.option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").partitionBy(column).parquet(path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_by_run(df: DataFrame, path: str) -> None:
     """Store a log partitioned by ``run_id``, replacing only the runs present.
 
     With this layout a job over the latest run reads that run's files only:
     the ``run_id = max(run_id)`` filter becomes a partition filter.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(df, path, "run_id")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -20,6 +20,7 @@ from changewatch import schemas
 from changewatch.functions import normalize_code, strict_date
 from changewatch.operators.reduce import first_by
 from changewatch.sources import history as history_io
+from changewatch.sources.tables import replace_partitions
 from changewatch.operators.requests import request_features
 from changewatch.operators.state import last_known, legacy_history_import
 from changewatch.streaming import state as _state_module
@@ -103,14 +104,7 @@ def reduce_feed_batch(rows: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch_id")
 
 
 def start_feed_reduce(spark: SparkSession, feed_path: str, reduced_path: str, checkpoint: str,
