@@ -1,7 +1,6 @@
 """Schemas of the tables the monitor reads and writes."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -87,5 +86,5 @@ SUMMARY = _schema(
 __all__ = [
     "MONITOR_RUNS", "WATCHLIST", "LEGACY_HISTORY", "CHECK_FEED", "PAGE_FETCHES",
     "OBSERVATION", "HISTORY", "SNAPSHOT", "SNAPSHOT_COLUMNS", "HISTORY_CSV_COLUMNS",
-    "CHANGE", "SUMMARY", "BooleanType",
+    "CHANGE", "SUMMARY",
 ]
