@@ -169,3 +169,36 @@ def test_attempt_sequences(spark):
         r = got[check_id]
         assert (r.fetch_status, r.deciding_attempt, r.date_text, r.n_requests) == (
             status, attempt, text, len(_seq)), check_id
+
+
+def _python_day(text, lenient):
+    """Calendar check by Python's datetime, for comparison."""
+    import re as _re
+
+    if text is None:
+        return None
+    t = text.strip(WHITESPACE) if lenient else text
+    time_part = r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?" if lenient else ""
+    m = _re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})" + time_part, t)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+_DATEISH = st.text(alphabet=list("0123456789-:T. \t") + [" ", "\n"], min_size=0, max_size=22)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(_DATEISH, st.builds(lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
+                                               st.integers(0, 2999), st.integers(0, 13), st.integers(0, 32),
+                                               st.sampled_from(["", " 07:12", "T23:59:59.5", " 24:00", " "]))),
+                min_size=30, max_size=30))
+def test_dates_agree_with_python_calendar(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    rows = df.select("i", CF.strict_date("v").alias("s"), CF.coerce_date("v").alias("c")).orderBy("i").collect()
+    for r, t in zip(rows, texts):
+        assert r.s == _python_day(t, False), t
+        assert r.c == _python_day(t, True), t
