@@ -70,11 +70,19 @@ def _backfill(spark, args) -> dict:
 def _stream(spark, args) -> dict:
     from changewatch.streaming import monitor
 
-    seed = f"{args.checkpoint.rstrip('/')}_seed"
+    ck = args.checkpoint.rstrip("/")
+    seed = f"{ck}_seed"
     monitor.write_seed(read_table(spark, args.history, "monograph_history"), seed)
-    for q in monitor.start_feed_stream(spark, args.feed, seed, args.out, args.checkpoint,
-                                       args.max_files_per_trigger, available_now=not args.continuous):
-        q.awaitTermination()
+    if args.source == "fetches":
+        monitor.start_request_store(spark, args.feed, f"{ck}/store", f"{ck}/ck_store",
+                                    args.max_files_per_trigger).awaitTermination()
+        monitor.start_request_changes(spark, f"{ck}/store", seed, args.out,
+                                      f"{ck}/ck_state").awaitTermination()
+    else:
+        for q in monitor.start_feed_stream(spark, args.feed, seed, args.out, args.checkpoint,
+                                           args.max_files_per_trigger,
+                                           available_now=not args.continuous):
+            q.awaitTermination()
     return {"changes": monitor.resolve_change_log(spark, args.out).count()}
 
 
@@ -101,13 +109,15 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--first-run", type=int)
     b.add_argument("--last-run", type=int)
     b.add_argument("--runs-per-job", type=int)
-    s = sub.add_parser("stream", help="stream the check feed into a change log")
-    s.add_argument("--feed", required=True, help="folder of feed Parquet files")
+    s = sub.add_parser("stream", help="stream the check feed or the request log into a change log")
+    s.add_argument("--feed", required=True, help="folder of feed (or request log) Parquet files")
+    s.add_argument("--source", choices=("feed", "fetches"), default="feed")
     s.add_argument("--history", required=True, help="folder holding monograph_history")
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--max-files-per-trigger", type=int)
-    s.add_argument("--continuous", action="store_true", help="keep running instead of stopping")
+    s.add_argument("--continuous", action="store_true",
+                   help="keep running instead of stopping (check feed only)")
     args = p.parse_args(argv)
     spark = build_session(args.master) if args.master else build_session()
     shared_dir(spark)

@@ -43,3 +43,14 @@ def test_daily_run_is_repeatable(spark, data_dir, scratch, capsys):
     csv = spark.read.option("header", True).csv(f"{scratch}/m/history_csv")
     legacy_lines = spark.read.parquet(f"{folder}/monograph_history.parquet").count()
     assert csv.count() == log.count() == legacy_lines + first["summary"]["changes"]
+
+
+def test_stream_commands(spark, data_dir, scratch, capsys):
+    folder = f"{data_dir}/sf0.001"
+    main(["stream", "--feed", f"{folder}/check_feed.parquet", "--history", folder,
+          "--out", f"{scratch}/feed_out", "--checkpoint", f"{scratch}/feed_ck"])
+    feed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    main(["stream", "--source", "fetches", "--feed", f"{folder}/page_fetches.parquet",
+          "--history", folder, "--out", f"{scratch}/req_out", "--checkpoint", f"{scratch}/req_ck"])
+    req = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert feed["changes"] > 0 and req["changes"] > 0
