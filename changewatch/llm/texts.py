@@ -130,13 +130,14 @@ def map_texts(frame: DataFrame, text: str, keep: list[str], function: Callable[[
     so their names can't clash with the results.
     """
     added = StructType.fromDDL(results)
-    names = [f"c{i}" for i in range(len(keep))]
-    source = frame.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, names)], F.col(f"`{text}`").cast("string").alias("t"))
-    schema = StructType([*source.schema.fields[:-1], *added.fields])
+    columns = [*keep] if text in keep else [*keep, text]
+    at = columns.index(text)
+    source = frame.select(*[F.col(f"`{c}`").cast("string" if i == at else frame.schema[c].dataType).alias(f"c{i}") for i, c in enumerate(columns)])
+    schema = StructType([*source.schema.fields[: len(keep)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *function(batch.columns[-1])], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *function(batch.columns[at])], names=schema.names)
 
     return source.mapInArrow(run, schema).toDF(*keep, *added.names)
 
