@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.llm import decontaminate, language, nearcopies, pieces, quality, secrets, toxicity
+from changewatch.llm import decontaminate, language, licenses, nearcopies, pieces, quality, search, secrets, toxicity
 
 
 def _held_out(parts: int, remainder: int) -> Column:
@@ -68,3 +68,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and its number of links."""
     return nearcopies.near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, by whole-number inner product."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", search.whole_numbers(F.col("embedding")).alias("vector"))
+    return search.top_scores(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document states, and the sentences that say so."""
+    return licenses.find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
