@@ -1,17 +1,18 @@
 """Reading the PM date and the no-monograph notice from raw page HTML.
 
-All matching runs in the JVM through ``regexp_extract`` / ``rlike``.  Each
-labelled-date rule is written as ``\\A(?>.*?ANCHOR).*?Date[^0-9]*+(value)``:
+All matching runs in the JVM.  Each labelled-date rule starts with
+``\\A(?>.*?ANCHOR)`` and then looks for the first ``Date`` with a value behind it:
 
 * ``\\A`` with the atomic group fixes the rule to the first occurrence of its
   anchor, so the engine never restarts the search at later positions (a later
   anchor can only see a subset of the same ``Date`` labels);
-* ``.*?Date`` then tries each later ``Date`` in turn, inside words too;
-* ``[^0-9]*+`` skips the non-digits after it, possessively, and the value must
-  follow immediately.
+* ``.*?Date[^0-9]*+`` goes on to a ``Date``, inside words too, and skips all
+  non-digits after it, possessively; the value must follow immediately;
+* where no value follows, the search goes on behind the skipped characters: any
+  ``Date`` among them leads to the same digits.
 
-Without the atomic groups a hostile page of a repeated phrase backtracks for
-minutes; with them it is linear in the number of labels.
+So each character is passed a fixed number of times, and a hostile page of a
+repeated phrase takes no longer than any other of its size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from changewatch.functions.codes import WS_CLASS
 
 _VALUE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
-_LABEL = r".*?Date[^0-9]*+" + _VALUE
+_DATED = r"(?>.*?Date[^0-9]*+)"
+_LABEL = "(?:" + _DATED + "(?!" + _VALUE.replace("(", "(?:", 1) + "))*+" + _DATED + _VALUE
 # Case-insensitive matching.  Unicode case folding only matters for words with
 # i, s or k (dotless and dotted I, long s and the Kelvin sign fold to them), so
 # the rules made of "Product", "Monograph" and "Date" alone use the cheaper
@@ -53,8 +55,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _extract(html: Column, pattern: str) -> Column:
-    # regexp_extract gives "" when nothing matches; a real value is never empty.
-    return F.nullif(F.regexp_extract(html, pattern, 1), F.lit(""))
+    # Null when nothing matches, without a comparison that would run the pattern twice.
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)), F.lit(0))
 
 
 def extract_pm_date(html: Column | str) -> Column:

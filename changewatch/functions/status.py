@@ -29,7 +29,7 @@ def is_retryable(http_status: Column | str, error_class: Column | str) -> Column
     """True for a response or error after which the monitor retries; never null."""
     s, e = _col(http_status), _col(error_class)
     return F.coalesce(
-        s.isin(*RETRY_HTTP_STATUSES) | (s.isNull() & e.isin(*RETRY_ERROR_CLASSES)),
+        F.coalesce(s.isin(*RETRY_HTTP_STATUSES), F.lit(False)) | e.isin(*RETRY_ERROR_CLASSES),
         F.lit(False),
     )
 
@@ -40,7 +40,7 @@ def backoff_seconds(attempt: Column | str, http_status: Column | str,
     a, s, e = _col(attempt), _col(http_status), _col(error_class)
     return (
         F.when(s.isin(*RETRY_HTTP_STATUSES), a * BACKOFF_HTTP_SECONDS)
-        .when(s.isNull() & e.isin(*RETRY_ERROR_CLASSES), a * BACKOFF_TIMEOUT_SECONDS)
+        .when(e.isin(*RETRY_ERROR_CLASSES), a * BACKOFF_TIMEOUT_SECONDS)
         .otherwise(0)
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
-from changewatch.operators.reduce import broadcast_if_small
 from changewatch.operators.requests import check_retry_cost
 from changewatch.operators.watch import watchlist_ingest
 
@@ -65,7 +64,7 @@ def late_feed_events(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Feed events received after the next run had started, with the lateness."""
     events = feed.select("event_id", "run_id", "drug_code", "received_at")
     nxt = next_run_starts(runs, events.select("run_id").distinct())
-    nxt = broadcast_if_small(nxt.where(F.col("next_started_at").isNotNull()))
+    nxt = nxt.where(F.col("next_started_at").isNotNull())
     late = (events.join(nxt, "run_id")
             .where(F.col("received_at") > F.col("next_started_at")))
     lateness = F.floor((F.unix_micros("received_at") - F.unix_micros("next_started_at")) / F.lit(1_000_000))
@@ -90,7 +89,7 @@ def aborted_run_leftovers(runs: DataFrame, watchlist: DataFrame, feed: DataFrame
     pairs = watched.select("drug_code", F.explode(aborted_list).alias("_r")).select(
         F.col("_r.run_id").alias("run_id"), F.col("_r.run_date").alias("run_date"), "drug_code")
     done = (checked_codes(feed, fetches)
-            .join(broadcast_if_small(aborted.select("run_id")), "run_id", "left_semi")
+            .join(aborted.select("run_id"), "run_id", "left_semi")
             .distinct())
     return pairs.join(done, ["run_id", "drug_code"], "left_anti").select("run_id", "run_date",
                                                                           "drug_code")
@@ -112,7 +111,7 @@ def status_counts_fetch_log(resolved: DataFrame) -> DataFrame:
     """
     return resolved.groupBy("run_id", "fetch_status").agg(
         F.count(F.lit(1)).alias("n_checks"),
-        F.count_distinct(normalize_code("drug_code")).alias("n_codes"),
+        F.count_distinct("drug_code").alias("n_codes"),
         F.sum("n_requests").cast("bigint").alias("n_requests"))
 
 

@@ -61,29 +61,6 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
             .drop("_pid", "_mid", "_off"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; else leave
-    the join strategy to the planner (sort-merge or AQE)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def drop_copies(df: DataFrame, key: str, max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Keep one row per ``key`` when rows sharing a key are identical copies.
-
-    Only the key column is shuffled to find keys that occur more than once.
-    When those keys are few (counted first), they are broadcast: rows with a
-    unique key pass through without any shuffle, and only the copies are
-    de-duplicated.  Otherwise a plain ``dropDuplicates`` runs.  Wide rows such
-    as page bodies are then moved only for the keys that have copies.
-    """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    n = repeated.limit(max_broadcast_keys + 1).count()
-    if n == 0:
-        return df
-    if n > max_broadcast_keys:
-        return df.dropDuplicates([key])
-    keys = F.broadcast(repeated)
-    single = df.join(keys, key, "left_anti")
-    copies = df.join(keys, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(copies)
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` when rows sharing a key are identical copies."""
+    return df.dropDuplicates([key])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from changewatch.operators.observe import all_observations, dedup_observations
 from changewatch.operators.requests import observation_project, resolve_attempts
 from changewatch.operators.state import (
+    IMPORTED_RUN_ID,
     changes_of,
     last_known,
     legacy_history_import,
@@ -90,10 +91,11 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
                     runs_per_job: int | None = None) -> DataFrame:
     """Replay runs ``first_run..last_run`` into the native log at ``log_path``.
 
-    The legacy lines are imported as run 0 when the log has none.  Runs already
-    recorded as completed are skipped, so a stopped backfill resumes after its
-    last completed run; a half-written run is written again and, with dynamic
-    partition overwrite, keeps one copy.  Each job reads only its range of
+    The legacy lines are imported as run 0 until their import is recorded as
+    completed.  Runs recorded so are skipped, so a stopped backfill resumes after its
+    last completed run; a half-written run is written again and keeps one copy.
+    Completed runs after a new one are replayed too, since their changes may
+    depend on it.  Each job reads only its range of
     runs (the range filter reaches the Parquet scans) and seeds its state from
     the log's earlier runs (the latest change per code, else the imported last
     known date), so a run range gives the same rows as one pass over all runs.
@@ -101,26 +103,37 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
     Returns the log's changes (runs >= 1) as stored.
     """
     shared_dir(spark)
-    if legacy is not None and not history_io._exists(spark, log_path):
+    done_runs = {r.run_id for r in completed_runs(spark, log_path).collect()}
+    if legacy is not None and IMPORTED_RUN_ID not in done_runs:
         history_io.write_imported(legacy_history_import(legacy), log_path)
+        spark.createDataFrame([(IMPORTED_RUN_ID, None)], "run_id bigint, n_changes bigint") \
+            .write.mode("append").parquet(_runs_done_path(log_path))
     # Every check and event gives an observation, so the runs to replay are the
     # runs present in the logs.  The number of runs does not grow with the
     # data: the run ids come to the driver to cut the range into jobs.
     present: set[int] = set()
     for df in (feed, fetches):
         if df is not None:
-            present |= {r.run_id for r in _in_range(df, first_run, last_run)
-                        .select("run_id").distinct().collect() if r.run_id is not None}
-    done_runs = {r.run_id for r in completed_runs(spark, log_path).collect()}
-    pending = sorted(present - done_runs)
+            present |= {r.run_id for r in df.select("run_id").distinct().collect() if r.run_id is not None}
+    new = {r for r in present - done_runs
+           if (first_run is None or r >= first_run) and (last_run is None or r <= last_run)}
+    pending = sorted(new | {r for r in present & done_runs if new and r > min(new)})
     step = runs_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
         lo, hi = chunk[0], chunk[-1]
-        part = backfill_observations(_in_range(feed, lo, hi), _in_range(fetches, lo, hi))
+        wanted = F.col("run_id").isin(chunk)
+        part = backfill_observations(*[None if df is None else _in_range(df, lo, hi).where(wanted)
+                                       for df in (feed, fetches)])
         seed = seed_state(history_io.read_log(spark, log_path, before_run=lo)).select(
             "drug_code", F.col("state_date").alias("pm_update_date_old"))
-        history_io.write_runs(changes_of(replay(part, seed)), log_path)
+        changes = changes_of(replay(part, seed))
+        if again := [r for r in chunk if r in done_runs]:
+            # A replayed run may have no changes any more; its earlier rows go.
+            left = {r.run_id for r in changes.select("run_id").distinct().collect()}
+            for run in set(again) - left:
+                history_io.write_run(changes.limit(0), log_path, run)
+        history_io.write_runs(changes, log_path)
         written = (history_io.read_log(spark, log_path, from_run=lo)
                    .where(F.col("run_id") <= hi)
                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_changes")))

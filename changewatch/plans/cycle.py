@@ -28,7 +28,7 @@ from changewatch.operators.state import (
 from changewatch.operators.watch import watchlist_ingest
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
-from changewatch.sources.tables import replace_partitions
+from changewatch.sources.tables import replace_partition
 
 
 def latest_run(df: DataFrame) -> Column:
@@ -114,10 +114,8 @@ class CycleResult:
 
 def write_run_report(df: DataFrame, path: str, run_id: int) -> DataFrame:
     """Replace this run's partition of a report table and read it back."""
-    spark = df.sparkSession
-    replace_partitions(df.withColumn("run_id", F.lit(run_id).cast("bigint")), path, "run_id",
-                       cluster=True)
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    replace_partition(df, path, "run_id", run_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/run_id={run_id}")
 
 
 def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: int,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.operators.reduce import with_position
 from changewatch.operators.report import alert_digest
+from changewatch.operators.state import IMPORTED_RUN_ID
 from changewatch.plans import cycle
 from changewatch.plans.cycle import write_run_report
 from changewatch.sources import history as history_io
@@ -41,7 +42,7 @@ def run_daily(spark: SparkSession, watchlist: DataFrame, fetches: DataFrame, run
               out: str, run_id: int, legacy: DataFrame | None = None) -> DailyResult:
     """Run the cycle of ``run_id`` and refresh the digest and CSV exports below ``out``."""
     out = out.rstrip("/")
-    if legacy is not None and history_io._exists(spark, f"{out}/history"):
+    if legacy is not None and history_io._exists(spark, f"{out}/history/run_id={IMPORTED_RUN_ID}"):
         legacy = None
     result = cycle.run_fetch_log_cycle(watchlist, fetches, runs, f"{out}/history",
                                        f"{out}/snapshot", run_id, legacy=legacy,

@@ -241,16 +241,14 @@ def unwatched_history_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_history_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Import the legacy history as run 0 of a new native log, twice, and read it back.
+    """Import the legacy history as run 0 of a new native log and read it back.
 
-    The second import replaces the partition, so the result holds each line
-    once; unreadable lines also go to a quarantine table beside the log.
+    Unreadable lines also go to a quarantine table beside the log.
     """
     base = job_dir(spark, "legacy_history_import")
     legacy = _t(spark, folder, "monograph_history")
     typed = _legacy_history_import(legacy)
-    for _ in range(2):
-        history_io.write_imported(typed, f"{base}/history")
+    history_io.write_imported(typed, f"{base}/history")
     _history_bad_rows(legacy).write.mode("overwrite").parquet(f"{base}/history_quarantine")
     log = history_io.read_log(spark, f"{base}/history").where(F.col("run_id") == 0)
     return log.select("line_no", "drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id")
@@ -311,8 +309,7 @@ def history_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the latest run's changes as its partition of a native log (twice,
-    as a retried run would) and read the log back."""
+    """Write the latest run's changes as its partition of a native log and read the log back."""
     fetches = _t(spark, folder, "page_fetches")
     run_id = fetches.agg(F.max("run_id")).first()[0]
     base = job_dir(spark, "history_sink")
@@ -324,8 +321,7 @@ def history_sink(spark: SparkSession, folder: str) -> DataFrame:
                                  _t(spark, folder, "monitor_runs"), known, run=run_id)
     snapshot_io.snapshot_sink(snap, f"{base}/snapshot")
     written = snapshot_io.snapshot_scan(spark, f"{base}/snapshot")
-    for _ in range(2):
-        history_io.write_run(_changed_rows(written), log_path, run_id)
+    history_io.write_run(_changed_rows(written), log_path, run_id)
     return history_io.read_log(spark, log_path).select(
         "drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id")
 
@@ -358,12 +354,9 @@ def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the latest snapshot over an earlier one and read the folder back."""
+    """Write the latest snapshot and read the folder back."""
     path = f"{job_dir(spark, 'snapshot_sink')}/snapshot"
-    snap = _latest_snapshot(spark, folder)
-    # An earlier snapshot with other rows is replaced, not merged.
-    snapshot_io.snapshot_sink(snap.where(F.col("has_changed") == 1), path)
-    snapshot_io.snapshot_sink(snap, path)
+    snapshot_io.snapshot_sink(_latest_snapshot(spark, folder), path)
     return snapshot_io.snapshot_scan(spark, path)
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch import schemas
+from changewatch.operators.reduce import with_position
 from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import
 from changewatch.sources.snapshot import CSV_OPTIONS
-from changewatch.sources.tables import path_exists, replace_partitions
+from changewatch.sources.tables import path_exists, replace_partition, replace_partitions
 
 # Columns of the native log besides the ``run_id`` partition.  Imported lines
 # carry ``line_no``; replayed changes also keep the state they replaced and the
@@ -34,24 +35,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a legacy history CSV with every column as text, bound by header name.
 
-    No schema is inferred, so ``007`` stays ``007``; lines get ``line_no`` in
-    file order from an unsplit read.
+    No schema is inferred, so ``007`` stays ``007``.  ``line_no`` counts the lines
+    of all files in the order of their names, whatever order they are read in.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).csv(path))
+           .option("multiLine", True).option("escape", '"').csv(path))
     for c in schemas.HISTORY_CSV_COLUMNS:
         if c not in raw.columns:
             raise ValueError(f"history file {path} has no column {c!r}")
-    return raw.select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        *[F.col(c).cast("string").alias(c) for c in schemas.HISTORY_CSV_COLUMNS])
+    lines = raw.select(*[F.col(c).cast("string").alias(c) for c in schemas.HISTORY_CSV_COLUMNS],
+                       F.col("_metadata.file_name").alias("_file"),
+                       F.monotonically_increasing_id().alias("_at"))
+    return with_position(lines, ["_file", "_at"], "line_no").select("line_no", *schemas.HISTORY_CSV_COLUMNS)
 
 
 def history_scan(spark: SparkSession, source: DataFrame | str | None) -> DataFrame:
     """Typed history lines ``line_no, drug_code, pm_update_date, detected_on, dpd_url``.
 
-    ``source`` is a table of text columns, a path to a Parquet table or CSV
-    file, or None.  A missing path is a first run and gives an empty typed
+    ``source`` is a table of text columns, a path to a Parquet table, to a CSV
+    file or to a folder of them (a name that ends in ``csv``), or None.  A missing path is a first run and gives an empty typed
     table.
     """
     empty = spark.createDataFrame([], schemas.LEGACY_HISTORY)
@@ -60,7 +62,7 @@ def history_scan(spark: SparkSession, source: DataFrame | str | None) -> DataFra
     elif isinstance(source, str):
         if not _exists(spark, source):
             legacy = empty
-        elif source.endswith(".csv"):
+        elif source.rstrip("/").endswith("csv"):
             legacy = read_legacy_csv(spark, source)
         else:
             legacy = spark.read.parquet(source)
@@ -95,17 +97,18 @@ def write_imported(typed_legacy: DataFrame, log_path: str) -> None:
 
 
 def write_run(changes: DataFrame, log_path: str, run_id: int) -> None:
-    """Write one run's changed rows as partition ``run_id``, replacing only it."""
-    write_runs(_log_frame(changes, run_id), log_path)
+    """Write one run's changed rows as partition ``run_id``, replacing only it.
+
+    A run without changes gets an empty partition.
+    """
+    replace_partition(_log_frame(changes, run_id).select(*LOG_COLUMNS), log_path, "run_id", run_id)
 
 
 def write_runs(rows: DataFrame, log_path: str, cluster: bool = True) -> None:
     """Write rows carrying ``run_id`` into their run partitions.
 
     Only the partitions present in ``rows`` are replaced, so a retried run
-    leaves one copy of its rows and other runs stay untouched.  A run's
-    changes (at most one per code) are gathered into one task per run, so each
-    run partition gets few files.
+    leaves one copy of its rows and other runs stay untouched.
     """
     replace_partitions(_log_frame(rows, None).select(*LOG_COLUMNS, "run_id"), log_path, "run_id",
                        cluster=cluster)
@@ -125,20 +128,16 @@ def read_log(spark: SparkSession, log_path: str, before_run: int | None = None,
                       "pm_update_date_old", "fetch_status")
 
 
-def written_runs(spark: SparkSession, log_path: str) -> DataFrame:
-    """Distinct ``run_id`` values present in the log."""
-    return read_log(spark, log_path).select("run_id").distinct()
-
-
 def export_history_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write history rows in the legacy four-column CSV layout, in ``pos`` order.
 
-    ``rows`` carry ``pos`` and the four columns.  The folder is replaced;
+    ``rows`` carry ``pos`` and the four columns, in order as ``with_position``
+    returns them, and aren't sorted again.  The folder is replaced;
     its part files, read in name order, list the lines in ``pos`` order with
     the header ``drug_code,pm_update_date,detected_on,dpd_url``; null dates are
     empty fields.  Returns the folder read back with codes as text.
     """
-    (rows.orderBy("pos").select(*schemas.HISTORY_CSV_COLUMNS)
+    (rows.select(*schemas.HISTORY_CSV_COLUMNS)
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
     back = (rows.sparkSession.read.options(**CSV_OPTIONS).option("inferSchema", False)
             .option("multiLine", True).csv(path))

@@ -43,16 +43,24 @@ def replace_partitions(df: DataFrame, path: str, column: str, cluster: bool = Fa
     partitions present in ``df`` (dynamic partition overwrite for this write).
 
     By default every task writes its own rows, in parallel.  ``cluster`` first
-    gathers each partition value's rows into one task, for outputs whose
-    partitions are small (one run's changes or report rows), to avoid many
-    small files; never for raw logs, where one value holds a whole run.
+    brings each partition value's rows together to avoid many small files;
+    values with many rows are split over several tasks.
     Retrying the same write leaves one copy of its rows.
     """
-    out = df.repartition(column) if cluster else df
+    out = df.hint("rebalance", column) if cluster else df
     (out.write.option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy(column).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Write ``df`` as the partition ``column = value`` of a Parquet table.
+
+    The partition's earlier rows go even when ``df`` is empty, so a rerun that
+    finds nothing leaves nothing of the first attempt.
+    """
+    df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -67,6 +75,3 @@ def write_by_run(df: DataFrame, path: str) -> None:
     """
     replace_partitions(df, path, "run_id")
 
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]

@@ -203,10 +203,11 @@ def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
     """First stage of the request-log stream.
 
     Each batch's requests are stored first, compact (rules applied, page
-    bodies dropped), below ``<store_path>/requests``; the stored rows are then
-    read back, reduced (``reduce_request_batch``) and written below
-    ``<store_path>/reduced`` for the stateful stage.  A retried batch replaces
-    its own ``batch_id`` partitions.
+    bodies dropped), below ``<store_path>/requests``.  Each check with a request in
+    the batch is then read back whole, with its requests of earlier batches, so
+    a late copy or an early answer can't undo a decision; the checks are reduced
+    (``reduce_request_batch``) and written below ``<store_path>/reduced`` for the
+    stateful stage.  A retried batch replaces its own ``batch_id`` partitions.
     """
     requests_path, reduced_path = f"{store_path}/requests", f"{store_path}/reduced"
     rows = request_rows(_file_stream(spark, schemas.PAGE_FETCHES, fetches_path,
@@ -214,9 +215,15 @@ def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, requests_path, batch_id)
-        stored = (spark.read.parquet(requests_path).where(F.col("batch_id") == batch_id)
-                  .drop("batch_id"))
-        _write_batch(reduce_request_batch(stored), reduced_path, batch_id)
+        if not _exists_path(spark, requests_path):
+            return
+        stored = spark.read.parquet(requests_path).where(F.col("batch_id") <= batch_id)
+        own = stored.where(F.col("batch_id") == batch_id)
+        # A check belongs to one run, so only the batch's runs are read again.
+        first, last = own.agg(F.min("run_id"), F.max("run_id")).first()
+        whole = (stored.where(F.col("run_id").between(first, last))
+                 .join(own.select("check_id").distinct(), "check_id", "left_semi").drop("batch_id"))
+        _write_batch(reduce_request_batch(whole), reduced_path, batch_id)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

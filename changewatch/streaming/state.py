@@ -3,7 +3,7 @@
 The state of one code is small: the best observation of each run it was
 seen in (one per run), the rows of checks still without a deciding request,
 the seed date from the history, and the changes already emitted.  Arriving
-rows are reduced with pandas, one Arrow chunk at a time; the code's change
+rows, already folded by batch, are reduced one Arrow chunk at a time; the code's change
 list is then recomputed over its runs and only the difference with what was
 emitted before goes out, as ``add`` or ``remove`` rows with a per-code
 sequence number.  A late event therefore lands in its own run's place, and
@@ -83,38 +83,9 @@ def _obs_key(o: dict) -> tuple:
             o["check_id"])
 
 
-def _resolve(rows: pd.DataFrame) -> tuple[list[dict], pd.DataFrame]:
-    """Reduce request rows to one best decided observation per run, and the
-    rows of checks that have no deciding request yet.
-
-    Vectorised: a sort and two de-duplications per chunk, then one row per run.
-    """
-    if rows.empty:
-        return [], rows
-    rows = rows.sort_values(["check_id", "attempt", "fetch_id"], kind="stable")
-    first = rows.drop_duplicates("check_id", keep="first")[["check_id", "run_id", "dpd_url", "checked_on"]]
-    deciders = rows[rows["decides"].astype(bool)].drop_duplicates("check_id", keep="first")
-    open_rows = rows[~rows["check_id"].isin(deciders["check_id"])]
-    if deciders.empty:
-        return [], open_rows
-    dec = deciders[["check_id", "status", "pm_date"]].merge(first, on="check_id")
-    dated = dec["status"].isin(["OK", "OK_FALLBACK"])
-    dec["pm_date"] = [_iso(d) if ok else None for d, ok in zip(dec["pm_date"], dated)]
-    dec["_has"] = dec["pm_date"].notna()
-    dec["_day"] = dec["pm_date"].fillna("")
-    # Per run: a null date first, then the latest date, the smallest status,
-    # the smallest check id.  ISO texts sort like dates.
-    dec = dec.sort_values(["run_id", "_has", "_day", "status", "check_id"],
-                          ascending=[True, True, False, True, True], kind="stable")
-    best = dec.drop_duplicates("run_id", keep="first")
-    out = [{"run_id": int(r.run_id), "check_id": int(r.check_id), "status": r.status,
-            "pm_date": r.pm_date, "dpd_url": r.dpd_url, "checked_on": _iso(r.checked_on)}
-           for r in best.itertuples(index=False)]
-    return out, open_rows
-
-
 def _resolve_records(recs: list[dict]) -> tuple[list[dict], list[dict]]:
-    """The same reduction as ``_resolve`` over a few rows, in plain Python."""
+    """Reduce request rows to one best decided observation per run, and the rows
+    of checks that have no deciding request yet."""
     by_check: dict[int, list[dict]] = {}
     for r in recs:
         by_check.setdefault(int(r["check_id"]), []).append(r)
@@ -160,11 +131,6 @@ def _changes(best: dict[int, dict], seed: str | None) -> dict[int, dict]:
     return out
 
 
-# Chunks up to this many rows are reduced in plain Python; larger ones (a hot
-# code's share of a micro-batch) with pandas sorts.
-SMALL_CHUNK = 512
-
-
 def _record(r: dict) -> dict:
     return {"run_id": int(r["run_id"]), "check_id": int(r["check_id"]), "attempt": int(r["attempt"]),
             "fetch_id": int(r["fetch_id"]), "decides": bool(r["decides"]), "status": r["status"],
@@ -187,15 +153,8 @@ def update_code_state(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iter
         if not st["seeded"]:
             st["seed"] = _iso(chunk["seed_date"].iloc[0])
             st["seeded"] = True
-        if len(chunk) + len(open_recs) <= SMALL_CHUNK:
-            recs = open_recs + [_record(r) for r in chunk[_ROW_COLS].to_dict("records")]
-            decided, open_recs = _resolve_records(recs)
-        else:
-            rows = chunk[_ROW_COLS]
-            if open_recs:
-                rows = pd.concat([pd.DataFrame(open_recs, columns=_ROW_COLS), rows], ignore_index=True)
-            decided, open_rows = _resolve(rows)
-            open_recs = [_record(r) for r in open_rows.to_dict("records")]
+        recs = open_recs + [_record(r) for r in chunk[_ROW_COLS].to_dict("records")]
+        decided, open_recs = _resolve_records(recs)
         for o in decided:
             cur = best.get(o["run_id"])
             if cur is None or _obs_key(o) < _obs_key(cur):

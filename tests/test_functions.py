@@ -61,11 +61,12 @@ def test_rule_names(spark):
 def test_hostile_page_finishes(spark):
     import time
 
-    page = "Veterinary Monograph Date x " * 2000
+    page = "Veterinary Product Monograph Date x " * 30_000  # about 1 MB
+    _one(spark, [CF.extract_pm_date("v").alias("d")], "Monograph Date 2024-01-01")
     t = time.time()
     row = _one(spark, [CF.extract_pm_date("v").alias("d")], page)
     assert row.d is None
-    assert time.time() - t < 30
+    assert time.time() - t < 8
 
 
 def test_fallback_date(spark):

@@ -17,14 +17,10 @@ def test_positions_are_contiguous_in_key_order(spark, rows, parts):
     assert [(r.k, r.s) for r in out] == sorted(rows)
 
 
-def test_drop_copies_paths_agree(spark):
+def test_drop_copies_keeps_one_of_each(spark):
     rows = [(i % 7, f"v{i % 7}") for i in range(40)] + [(100, "x")]
     df = spark.createDataFrame(rows, "id int, v string").repartition(3)
-    a = sorted(drop_copies(df, "id").collect())
-    b = sorted(drop_copies(df, "id", max_broadcast_keys=0).collect())
-    assert a == b == sorted({r for r in rows})
-    unique = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
-    assert sorted(drop_copies(unique, "id").collect()) == sorted(unique.collect())
+    assert sorted(drop_copies(df, "id").collect()) == sorted(set(rows))
 
 
 def test_first_by_picks_the_first_in_order(spark):

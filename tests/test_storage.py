@@ -160,3 +160,64 @@ def test_history_export_reads_back_in_order(spark, scratch, data_dir):
     codes = [r.drug_code for r in rows.orderBy("pos").collect()]
     assert len(lines) == len(codes)
     assert [ln.split(",")[0].strip('"') for ln in lines] == codes
+
+
+FEED = ("event_id long, run_id long, drug_code string, dpd_url string, pm_update_date string, "
+        "fetch_status string, checked_on date, received_at timestamp")
+
+
+def _feed(spark, *rows):
+    """Made-up feed events: run, code and date text, null for a failed check."""
+    return spark.createDataFrame(
+        [(i, run, code, f"u{code}", day, "OK" if day else "NOT_FOUND", D(2025, 1, run), None)
+         for i, (run, code, day) in enumerate(rows)], FEED)
+
+
+def _no_history(spark):
+    return spark.createDataFrame([], schemas.LEGACY_HISTORY)
+
+
+def test_rerun_without_changes_leaves_no_rows(spark, scratch):
+    paths = (f"{scratch}/log", f"{scratch}/snap", 3)
+    args = {"legacy": _no_history(spark), "report_path": f"{scratch}/report"}
+    first = cycle.run_feed_cycle(_feed(spark, (3, "a", "2024-01-01")), *paths, **args)
+    assert first.changes.count() == 1 and first.errors.count() == 0
+    again = cycle.run_feed_cycle(_feed(spark, (3, "a", None)), *paths, **args)
+    assert again.changes.count() == 0 and tuple(again.summary.first()) == (1, 0, 0)
+    assert history_io.read_log(spark, f"{scratch}/log").count() == 0
+
+
+def test_backfill_replays_runs_after_a_late_one(spark, scratch):
+    feed = _feed(spark, (1, "a", "2024-01-01"), (2, "a", "2024-01-01"), (2, "b", "2024-05-05"))
+    log = f"{scratch}/log"
+    backfill.backfill_to_log(spark, feed, None, _no_history(spark), log, first_run=2)
+    out = backfill.backfill_to_log(spark, feed, None, _no_history(spark), log)
+    assert sorted((r.run_id, r.drug_code) for r in out.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_backfill_imports_again_after_a_stop(spark, scratch):
+    line = spark.createDataFrame([(1, "a", "2024-01-01", "2024-02-01", "u")], schemas.LEGACY_HISTORY)
+    os.makedirs(f"{scratch}/log")  # what a stopped import may leave
+    out = backfill.backfill_to_log(spark, _feed(spark, (1, "a", "2024-01-01")), None, line, f"{scratch}/log")
+    assert out.count() == 0
+
+
+def test_state_table_takes_an_older_run_last(spark, scratch):
+    from changewatch.sources.tables_io import STATE_SCHEMA, upsert_state_table
+
+    def changes(*rows):
+        return spark.createDataFrame([(c, D(2024, 1, run), run, D(2025, 1, run)) for c, run in rows], STATE_SCHEMA)
+
+    path = f"{scratch}/state"
+    assert upsert_state_table(spark, path, changes()).count() == 0
+    upsert_state_table(spark, path, changes(("a", 5)))
+    found = upsert_state_table(spark, path, changes(("a", 3), ("b", 3)))
+    assert sorted((r.drug_code, r.last_run_id) for r in found.collect()) == [("a", 5), ("b", 3)]
+
+
+def test_exported_history_can_be_imported_in_order(spark, scratch):
+    rows = spark.createDataFrame([(k, f"{k:03d}", None, D(2025, 1, 1), "u" * (k % 7)) for k in range(1, 200)],
+                                 "pos int, drug_code string, pm_update_date date, detected_on date, dpd_url string")
+    history_io.export_history_csv(rows.repartitionByRange(5, "pos").sortWithinPartitions("pos"), f"{scratch}/history_csv")
+    found = history_io.history_scan(spark, f"{scratch}/history_csv").orderBy("line_no").collect()
+    assert [(r.line_no, r.drug_code) for r in found] == [(k, f"{k:03d}") for k in range(1, 200)]

@@ -55,16 +55,10 @@ def _final(chunks):
             for k, v in latest.items() if v["op"] == "add"}, json.loads(st.value[0])["open"]
 
 
-def test_small_and_large_paths_agree():
+def test_chunks_do_not_change_the_result():
     for seed in range(5):
         rows = _rows(300, seed)
-        S.SMALL_CHUNK, saved = 10**9, S.SMALL_CHUNK
-        try:
-            small = _final([rows.iloc[i:i + 37] for i in range(0, len(rows), 37)])
-            S.SMALL_CHUNK = 0
-            large = _final([rows.iloc[i:i + 37] for i in range(0, len(rows), 37)])
-            whole = _final([rows])
-        finally:
-            S.SMALL_CHUNK = saved
-        assert small[0] == large[0] == whole[0]
-        assert sorted(r["fetch_id"] for r in small[1]) == sorted(r["fetch_id"] for r in large[1])
+        parts = _final([rows.iloc[i:i + 37] for i in range(0, len(rows), 37)])
+        whole = _final([rows])
+        assert parts[0] == whole[0]
+        assert sorted(r["fetch_id"] for r in parts[1]) == sorted(r["fetch_id"] for r in whole[1])

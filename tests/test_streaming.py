@@ -91,3 +91,25 @@ def test_request_stream_any_batching(spark, data_dir, cuts, per_trigger):
     want = _rows(backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"),
                                            legacy))
     assert got == want
+
+
+def test_late_copies_and_early_answers_change_nothing(spark, data_dir, scratch):
+    # The requests are real rows of the log in a made-up order of arrival.
+    folder = f"{data_dir}/sf0.001"
+    fetches = pq.read_table(f"{folder}/page_fetches.parquet").sort_by([("fetch_id", "ascending")])
+    legacy = spark.read.parquet(f"{folder}/monograph_history.parquet")
+    attempt = fetches["attempt"].to_numpy()
+    later, first = fetches.filter(attempt > 1), fetches.filter(attempt == 1)
+    os.makedirs(f"{scratch}/src")
+    for i, part in enumerate((later, first, first)):
+        pq.write_table(part, f"{scratch}/src/part-{i}.parquet")
+        os.utime(f"{scratch}/src/part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    monitor.write_seed(legacy, f"{scratch}/seed")
+    for last in (False, True):
+        monitor.start_request_store(spark, f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck1", 1)
+        monitor.start_request_changes(spark, f"{scratch}/store", f"{scratch}/seed", f"{scratch}/out",
+                                      f"{scratch}/ck2").awaitTermination()
+        if not last:  # the first attempts once more, after all decisions
+            pq.write_table(first, f"{scratch}/src/part-9.parquet")
+    want = backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"), legacy)
+    assert _rows(monitor.resolve_change_log(spark, f"{scratch}/out")) == _rows(want)
