@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
+from changewatch.functions.status import DEFAULT_MAX_RETRIES, backoff_seconds
 from changewatch.operators.requests import check_retry_cost
 from changewatch.operators.watch import watchlist_ingest
 
@@ -192,3 +193,28 @@ def run_request_budget(fetches: DataFrame) -> DataFrame:
     return runs.withColumn(
         "paced_seconds",
         F.col("n_checks") * DELAY_PER_CODE_SECONDS + pauses + F.col("backoff_seconds"))
+
+
+def host_request_budget(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per run and host: requests, back-off, and whether the site was asked too fast.
+
+    ``pages`` and ``sites`` are request logs whose ids are counted apart; copies
+    within a log count once.  ``pause_seconds`` is what the monitor's rate limit
+    asks for between the first and the last check, ``elapsed_seconds`` what there
+    was.  Checks are summed up first, so a busy host is no single group.
+    """
+    def requests(log: DataFrame, name: str) -> DataFrame:
+        return log.select("fetch_id", F.lit(name).alias("log"), "check_id", "run_id", "attempt", "requested_at",
+                          F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1)).alias("host"),
+                          backoff_seconds("attempt", "http_status", "error_class").alias("backoff")).dropDuplicates(["fetch_id"])
+
+    backoff = F.when(F.col("attempt").between(1, DEFAULT_MAX_RETRIES), F.col("backoff")).otherwise(0)
+    checks = requests(pages, "pages").unionByName(requests(sites, "sites")).groupBy("run_id", "host", "log", "check_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(backoff).alias("backoff"),
+        F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    hosts = checks.groupBy("run_id", "host").agg(
+        F.count(F.lit(1)).alias("n_checks"), F.sum("n").alias("n_requests"), F.sum("backoff").cast("bigint").alias("backoff_seconds"),
+        ((F.unix_micros(F.max("last")) - F.unix_micros(F.min("first"))) / F.lit(1e6)).alias("elapsed_seconds"))
+    gaps = F.col("n_checks") - 1
+    pauses = gaps * DELAY_PER_CODE_SECONDS + F.floor(gaps / EXTRA_PAUSE_EVERY) * EXTRA_PAUSE_SECONDS
+    return hosts.withColumn("pause_seconds", pauses.cast("double")).withColumn("too_fast", F.col("elapsed_seconds") < F.col("pause_seconds"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code
+from changewatch.operators.reduce import first_by
 
 CODE_COLUMN = "Drug_code"
 
@@ -80,3 +81,15 @@ def watchlist_rejects(watchlist: DataFrame, column: str = CODE_COLUMN) -> DataFr
             .select("row_id", "source_file", "sheet_row",
                     F.when(F.col(column).isNull(), F.lit("null"))
                     .otherwise(F.lit("blank")).alias("reason")))
+
+
+def alerts_by_file(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each change once for every watch spreadsheet that lists the code.
+
+    Brand and company are those of the spreadsheet's first row for the code.  A
+    code that no spreadsheet lists gives no row.
+    """
+    listed = watchlist.select("source_file", "row_id", "brand_name", "company", normalize_code(CODE_COLUMN).alias("drug_code"))
+    listed = first_by(listed.where(_usable()), ["source_file", "drug_code"], [F.col("row_id")], ["brand_name", "company"])
+    return changes.join(listed, "drug_code").select("run_id", "source_file", "drug_code", "brand_name", "company",
+                                                    "pm_update_date", "pm_update_date_old", "dpd_url")

@@ -21,6 +21,7 @@ from changewatch.functions import (
     coerce_date,
     detect_no_monograph,
     extract_fallback_date,
+    normalize_code,
 )
 from changewatch.functions.pages import with_pm_date
 from changewatch.operators import audit, report, validate, watch
@@ -41,12 +42,14 @@ from changewatch.operators.state import (
     seed_state,
     state_as_of_date as _state_as_of_date,
 )
+from changewatch.operators.watch import alerts_by_file
 from changewatch.plans import backfill, cycle
 from changewatch.session import job_dir
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
 from changewatch.sources.tables import read_table, table_path
 from changewatch.sources.tables_io import upsert_state_table, write_quarantine
+from changewatch.sources.workbooks import read_stored_workbooks
 
 # The audit day of ``state_as_of_date``.
 AUDIT_DAY = dt.date(2025, 1, 1)
@@ -581,3 +584,36 @@ def stale_products(spark: SparkSession, folder: str) -> DataFrame:
         F.datediff(latest_day, F.col("pm_update_date")).alias("age_days"))
     limit = F.add_months(latest_day, -12 * STALE_AFTER_YEARS)
     return out.where(F.col("pm_update_date").isNull() | (F.col("pm_update_date") < limit))
+
+
+def host_request_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and host, requests and back-off against the monitor's rate limit."""
+    return audit.host_request_budget(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_fetches"))
+
+
+def watch_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill's changes for each watch spreadsheet that lists them.
+
+    Writes the alerts, and one HTML table per run and spreadsheet, below a new
+    job folder, and returns the alerts as written.
+    """
+    base = job_dir(spark, "watch_file_alerts")
+    alerts_by_file(_backfill_changes(spark, folder), _t(spark, folder, "watchlist")).write.parquet(f"{base}/alerts")
+    alerts = spark.read.parquet(f"{base}/alerts")
+    report.alert_digest(alerts, ["run_id", "source_file"]).write.parquet(f"{base}/digests")
+    return alerts
+
+
+def watch_workbook_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The watched codes in the stored workbooks; unusable files go to a quarantine table.
+
+    Fails when no file is usable.
+    """
+    base = job_dir(spark, "watch_workbook_import")
+    read_stored_workbooks(_t(spark, folder, "watch_workbooks")).write.parquet(f"{base}/cells")
+    cells = spark.read.parquet(f"{base}/cells")
+    write_quarantine(cells.where("reason is not null").select("file_id", "reason"), f"{base}/quarantine")
+    if cells.where("reason is null").isEmpty():
+        raise ValueError(f"none of the watch workbooks is usable; see {base}/quarantine")
+    codes = cells.select("file_id", "sheet_row", normalize_code("Drug_code").alias("drug_code"))
+    return codes.where("drug_code != ''")
