@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.characters import letters
-from changewatch.llm.texts import Slice, map_texts, slices
+from changewatch.llm.texts import Slice, map_texts, ship_code, slices
 
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
@@ -76,6 +76,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
                     sums += np.bincount(own[part.first + texts] * BUCKETS + buckets, minlength=sums.size).reshape(sums.shape)
         yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in sums], pa.binary()), pa.array(range(len(languages)), pa.int32())], names=["counts", "language"])
 
+    ship_code(labelled.sparkSession)
     counts = np.zeros((len(languages), BUCKETS))
     for row in chosen.repartition(8).mapInArrow(count, "counts binary, language int").toLocalIterator():
         counts[row["language"]] += np.frombuffer(row["counts"], np.int64)

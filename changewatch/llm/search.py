@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.llm.groups import whole_cells
+from changewatch.llm.texts import ship_code
 
 SHARE, GROUP, RANGE, PIVOTS = 16384, 4096, 128, 64
 
@@ -96,6 +97,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "
                 real = found >= 0 if (ids >= 0).all() else scores > np.iinfo(np.int64).min // 4
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[asks], k)[real.ravel()]), pa.array(found[real]), pa.array(scores[real])], names=["query_id", "id", "score"])
 
+    ship_code(vectors.sparkSession)
     found = met.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

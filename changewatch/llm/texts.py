@@ -8,12 +8,15 @@ batch size is.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +53,18 @@ class Words(NamedTuple):
     text: np.ndarray
 
 
+_shipped: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once for each application."""
+    package = Path(__file__).parents[1]
+    if spark.sparkContext.applicationId not in _shipped and package.is_dir():
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='changewatch-')}/changewatch-code", "zip", package.parent, package.name)
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(spark.sparkContext.applicationId)
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a string column into slices of about ``size`` bytes. A null reads as an empty text."""
     column = column.cast(pa.string()).fill_null("") if column.null_count else column.cast(pa.string())
@@ -129,6 +144,7 @@ def map_texts(frame: DataFrame, text: str, keep: list[str], function: Callable[[
     field of ``results`` (a DDL string). The input's other columns are dropped,
     so their names can't clash with the results.
     """
+    ship_code(frame.sparkSession)
     added = StructType.fromDDL(results)
     columns = [*keep] if text in keep else [*keep, text]
     at = columns.index(text)
