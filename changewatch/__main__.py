@@ -7,11 +7,15 @@ Examples (with ``spark-submit`` or ``python -m changewatch``)::
     python -m changewatch daily --tables /data/monitor --run-id 48186 --out /shared/monitor
     python -m changewatch backfill --tables /data/monitor --log /shared/history \\
         --first-run 48002 --last-run 48186 --runs-per-job 10
+    python -m changewatch csv-cycle --tables /data/monitor --run-id 48186 \\
+        --history-csv /shared/history_csv --start-from old_history.csv --snapshot /shared/snapshot
     python -m changewatch stream --feed /data/monitor/check_feed --history /data/monitor \\
         --out /shared/changes --checkpoint /shared/checkpoints/feed
 
 ``--tables`` is a folder holding ``watchlist``, ``monitor_runs``,
 ``monograph_history``, ``check_feed`` and ``page_fetches`` as Parquet.
+``--history-csv`` names a CSV file, or a folder of them, to import instead of
+``monograph_history``; for ``csv-cycle`` it is the folder that keeps the history.
 """
 
 from __future__ import annotations
@@ -24,13 +28,20 @@ from changewatch.session import build_session, shared_dir
 from changewatch.sources.tables import read_table
 
 
+def _legacy(spark, args):
+    """The history lines to import, from the CSV that was named or from the tables."""
+    from changewatch.sources.history import read_legacy_csv
+
+    return read_legacy_csv(spark, args.history_csv) if args.history_csv else read_table(spark, args.tables, "monograph_history")
+
+
 def _cycle(spark, args) -> dict:
     from changewatch.plans import cycle
 
     def t(name):
         return read_table(spark, args.tables, name)
 
-    legacy = t("monograph_history") if args.import_legacy else None
+    legacy = _legacy(spark, args) if args.import_legacy or args.history_csv else None
     report = args.report or f"{args.snapshot.rstrip('/')}_report"
     if args.source == "feed":
         result = cycle.run_feed_cycle(t("check_feed"), args.log, args.snapshot, args.run_id,
@@ -51,7 +62,7 @@ def _daily(spark, args) -> dict:
         return read_table(spark, args.tables, name)
 
     r = run_daily(spark, t("watchlist"), t("page_fetches"), t("monitor_runs"), args.out,
-                  args.run_id, legacy=t("monograph_history"))
+                  args.run_id, legacy=_legacy(spark, args))
     return {"run_id": args.run_id, "summary": r.summary.first().asDict(),
             "errors": r.errors.count(), "digests": r.digest.count(), "out": args.out}
 
@@ -62,11 +73,28 @@ def _backfill(spark, args) -> dict:
     def t(name):
         return read_table(spark, args.tables, name)
 
-    out = backfill.backfill_to_log(spark, t("check_feed"), t("page_fetches"), t("monograph_history"),
+    out = backfill.backfill_to_log(spark, t("check_feed"), t("page_fetches"), _legacy(spark, args),
                                    args.log, args.first_run, args.last_run, args.runs_per_job)
     return {"changes_in_log": out.count()}
 
 
+def _csv_cycle(spark, args) -> dict:
+    from pyspark.sql import functions as F
+
+    from changewatch.operators.state import legacy_history_import
+    from changewatch.plans import cycle
+    from changewatch.sources import history
+
+    if args.start_from:
+        lines = legacy_history_import(history.read_legacy_csv(spark, args.start_from))
+        history.write_csv_run(lines, args.history_csv, 0, order="line_no")
+    watchlist, fetches, runs = (read_table(spark, args.tables, t) for t in ("watchlist", "page_fetches", "monitor_runs"))
+    snapshot = cycle.run_csv_cycle(watchlist, cycle.run_checks(fetches, F.lit(args.run_id)), runs,
+                                   args.history_csv, args.snapshot, args.run_id)
+    return {"run_id": args.run_id, "summary": cycle.run_summary(snapshot).first().asDict(),
+            "errors": cycle.error_rows(snapshot).count()}
+
+
 def _stream(spark, args) -> dict:
     from changewatch.streaming import monitor
 
@@ -109,6 +137,14 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--first-run", type=int)
     b.add_argument("--last-run", type=int)
     b.add_argument("--runs-per-job", type=int)
+    for command in (c, d, b):
+        command.add_argument("--history-csv", help="import the history from this CSV file or folder")
+    k = sub.add_parser("csv-cycle", help="one cycle whose only state is a history CSV folder")
+    k.add_argument("--tables", required=True)
+    k.add_argument("--run-id", type=int, required=True)
+    k.add_argument("--history-csv", required=True, help="history CSV folder; the run's changes are added")
+    k.add_argument("--start-from", help="CSV file or folder with the lines before the first run")
+    k.add_argument("--snapshot", required=True, help="snapshot CSV folder, replaced")
     s = sub.add_parser("stream", help="stream the check feed or the request log into a change log")
     s.add_argument("--feed", required=True, help="folder of feed (or request log) Parquet files")
     s.add_argument("--source", choices=("feed", "fetches"), default="feed")
@@ -121,7 +157,8 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     spark = build_session(args.master) if args.master else build_session()
     shared_dir(spark)
-    run = {"cycle": _cycle, "daily": _daily, "backfill": _backfill, "stream": _stream}[args.command]
+    run = {"cycle": _cycle, "daily": _daily, "backfill": _backfill, "csv-cycle": _csv_cycle,
+           "stream": _stream}[args.command]
     print(json.dumps(run(spark, args), default=str))
     return 0
 

@@ -67,11 +67,16 @@ def fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
     on the watchlist are not reported.  ``checked_on`` is the run's date.
     """
     r = latest_run(fetches) if run is None else (F.lit(run) if isinstance(run, int) else run)
-    this_run = runs.where(F.col("run_id") == r)
+    return watched_snapshot(watchlist, run_checks(fetches, r), runs, known, r)
+
+
+def watched_snapshot(watchlist: DataFrame, obs: DataFrame, runs: DataFrame, known: DataFrame,
+                     run: Column) -> DataFrame:
+    """The snapshot of ``run`` over the watched codes, from its observations, one per code."""
+    this_run = runs.where(F.col("run_id") == run)
     run_date = this_run.select(F.max("run_date")).scalar()
     template = this_run.select(F.max("url_template")).scalar()
     watched = watchlist_ingest(watchlist).select("drug_code")
-    obs = run_checks(fetches, r)
     snap = watched.join(obs, "drug_code", "left").select(
         "drug_code",
         F.coalesce(F.col("dpd_url"), build_url(F.col("drug_code"), template)).alias("dpd_url"),
@@ -162,3 +167,20 @@ def run_feed_cycle(feed: DataFrame, log_path: str, snapshot_path: str, run_id: i
     """Run one complete cycle for run ``run_id`` of the check feed, as above."""
     return _run_cycle(feed.sparkSession, lambda known: feed_cycle(feed, known, run=run_id),
                       log_path, snapshot_path, run_id, legacy, report_path)
+
+
+def run_csv_cycle(watchlist: DataFrame, obs: DataFrame, runs: DataFrame, history_path: str,
+                  snapshot_path: str, run_id: int) -> DataFrame:
+    """Run ``run_id`` with a history CSV folder as the only state; returns the snapshot as written.
+
+    ``obs`` holds the run's observations, one per code.  The last known dates
+    come from the lines before the run, and its changes are added behind them
+    in the order of their codes.  A code whose latest line has no detection day
+    keeps that line as its state, so it may be reported again in every run.
+    """
+    spark = obs.sparkSession
+    known = history_io.last_known_in_csv(spark, history_path, before_run=run_id)
+    snapshot_io.snapshot_sink(watched_snapshot(watchlist, obs, runs, known, F.lit(run_id)), snapshot_path)
+    written = snapshot_io.snapshot_scan(spark, snapshot_path)
+    history_io.write_csv_run(changed_rows(written), history_path, run_id)
+    return written

@@ -27,6 +27,7 @@ from changewatch.functions.pages import with_pm_date
 from changewatch.operators import audit, report, validate, watch
 from changewatch.operators.observe import dedup_observations as _dedup_observations
 from changewatch.operators.observe import feed_dedup as _feed_dedup
+from changewatch.operators.observe import reduce_observations
 from changewatch.operators.reduce import with_position
 from changewatch.operators.requests import (
     check_retry_cost as _check_retry_cost,
@@ -43,11 +44,11 @@ from changewatch.operators.state import (
     state_as_of_date as _state_as_of_date,
 )
 from changewatch.operators.watch import alerts_by_file
-from changewatch.plans import backfill, cycle
+from changewatch.plans import backfill, cycle, resume
 from changewatch.session import job_dir
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
-from changewatch.sources.tables import read_table, table_path
+from changewatch.sources.tables import read_table, table_path, write_by_run
 from changewatch.sources.tables_io import upsert_state_table, write_quarantine
 from changewatch.sources.workbooks import read_stored_workbooks
 
@@ -617,3 +618,35 @@ def watch_workbook_import(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError(f"none of the watch workbooks is usable; see {base}/quarantine")
     codes = cells.select("file_id", "sheet_row", normalize_code("Drug_code").alias("drug_code"))
     return codes.where("drug_code != ''")
+
+
+def resume_aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of the runs that stopped part-way, after checking the codes they never reached.
+
+    The runs' requests are copied to a log of their own, and the next run's
+    stored responses stand in for the site.
+    """
+    runs, feed, fetches = (_t(spark, folder, name) for name in ("monitor_runs", "check_feed", "page_fetches"))
+    log = f"{job_dir(spark, 'resume_aborted_runs')}/requests"
+    write_by_run(fetches.join(runs.where("status = 'aborted'"), "run_id", "left_semi"), log)
+    resume.resume_aborted_runs(runs, _t(spark, folder, "watchlist"), feed, log,
+                               lambda checks: resume.stored_answers(checks, fetches))
+    return resume.completed_observations(runs, feed, log)
+
+
+def csv_history_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The history CSV after every logged run in turn, when nothing else passes between runs.
+
+    Pages are read once, for all runs; each run then meets the dates that the
+    CSV holds by then.
+    """
+    base = job_dir(spark, "csv_history_runs")
+    checks = _observation_project(_resolve_attempts(_t(spark, folder, "page_fetches")))
+    write_by_run(reduce_observations(checks, "check_id"), f"{base}/checks")
+    history_io.write_csv_run(_legacy_typed(spark, folder), f"{base}/history", 0, order="line_no")
+    checks = spark.read.parquet(f"{base}/checks")
+    for run in sorted(r.run_id for r in checks.select("run_id").distinct().collect()):
+        cycle.run_csv_cycle(_t(spark, folder, "watchlist"), checks.where(F.col("run_id") == run).drop("run_id"),
+                            _t(spark, folder, "monitor_runs"), f"{base}/history", f"{base}/snapshot", run)
+    lines = _legacy_history_import(history_io.read_legacy_csv(spark, f"{base}/history"))
+    return lines.select(F.col("line_no").alias("pos"), *schemas.HISTORY_CSV_COLUMNS)

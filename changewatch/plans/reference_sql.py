@@ -489,6 +489,45 @@ WHERE c.pm_update_date IS NULL
    OR c.pm_update_date < (SELECT run_date FROM day) - INTERVAL 5 YEAR"""
 
 
+RESUME_ABORTED_RUNS_SQL = f"""WITH {FEED}, {REQUESTS}, {ALL_OBS}, {WATCHED},
+resumable AS (SELECT run_id, run_date, url_template,
+                     (SELECT min(f.run_id) FROM page_fetches f WHERE f.run_id > r.run_id) AS next_run
+              FROM monitor_runs r WHERE status = 'aborted' AND run_id IN (SELECT run_id FROM page_fetches)),
+answers AS (SELECT run_id, drug_code, min(source_id) AS source_id
+            FROM check_obs GROUP BY ALL)
+SELECT run_id, drug_code, dpd_url, pm_update_date, fetch_status, checked_on, false AS resumed
+FROM all_obs WHERE run_id IN (SELECT run_id FROM resumable)
+UNION ALL
+SELECT r.run_id, w.drug_code, replace(r.url_template, '{{code}}', w.drug_code), o.pm_update_date,
+       coalesce(o.fetch_status, 'FAILED'), r.run_date, true
+FROM resumable r CROSS JOIN watched w
+LEFT JOIN answers a ON a.run_id = r.next_run AND a.drug_code = w.drug_code
+LEFT JOIN check_obs o ON o.source_id = a.source_id
+WHERE NOT EXISTS (SELECT 1 FROM all_obs s WHERE s.run_id = r.run_id AND s.drug_code = w.drug_code)"""
+CSV_HISTORY_RUNS_SQL = f"""WITH RECURSIVE {REQUESTS}, {LEGACY}, {WATCHED},
+turns AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS n FROM (SELECT DISTINCT run_id FROM page_fetches)),
+seen AS (SELECT t.n, o.drug_code, o.pm_update_date, o.dpd_url, r.run_date
+         FROM check_one o JOIN turns t USING (run_id) JOIN monitor_runs r USING (run_id)
+         WHERE o.pm_update_date IS NOT NULL),
+latest AS (
+  SELECT 0 AS n, w.drug_code, k.pm_update_date_old AS known, l.detected_on,
+         l.line_no IS NOT NULL AND l.detected_on IS NULL AS undated,
+         NULL::DATE AS new_date, NULL::DATE AS run_date, NULL::VARCHAR AS dpd_url
+  FROM watched w LEFT JOIN known k USING (drug_code) LEFT JOIN legacy l USING (line_no)
+  UNION ALL
+  SELECT n, drug_code, CASE WHEN moves THEN new_date ELSE known END, CASE WHEN moves THEN run_date ELSE detected_on END,
+         undated, new_date, run_date, dpd_url
+  FROM (SELECT *, new_date IS NOT NULL AND NOT undated AND coalesce(detected_on <= run_date, true) AS moves
+        FROM (SELECT l.n + 1 AS n, l.drug_code, l.known, l.detected_on, l.undated, s.run_date, s.dpd_url,
+                     CASE WHEN s.pm_update_date IS DISTINCT FROM l.known THEN s.pm_update_date END AS new_date
+              FROM latest l LEFT JOIN seen s ON s.n = l.n + 1 AND s.drug_code = l.drug_code
+              WHERE l.n < (SELECT max(n) FROM turns)))),
+lines AS (SELECT 0 AS n, line_no, drug_code, pm_update_date, detected_on, dpd_url FROM legacy
+          UNION ALL SELECT n, 0, drug_code, new_date, run_date, dpd_url FROM latest WHERE new_date IS NOT NULL)
+SELECT row_number() OVER (ORDER BY n, line_no, drug_code) AS pos, drug_code, pm_update_date, detected_on, dpd_url
+FROM lines"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {

@@ -29,16 +29,20 @@ from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.functions import build_url, normalize_code
+from changewatch.functions.status import (
+    BACKOFF_HTTP_SECONDS,
+    BACKOFF_TIMEOUT_SECONDS,
+    DEFAULT_MAX_RETRIES,
+    RETRY_ERROR_CLASSES,
+    RETRY_HTTP_STATUSES,
+)
 from changewatch.sources.tables import replace_partitions
 
 Transport = Callable[[str], tuple[int, str]]
 
-# HTTP statuses and error classes after which a request is retried, and the
-# back-off in seconds per attempt number (4 s x attempt, 5 s x attempt).
-RETRY_STATUSES = frozenset({403, 429, 500, 502, 503})
-TIMEOUT_ERRORS = frozenset({"ConnectTimeout", "ReadTimeout"})
-HTTP_BACKOFF = 4
-TIMEOUT_BACKOFF = 5
+# Pages are handed on once they hold this many characters, so a task never keeps
+# the pages of a whole batch of codes.
+HELD_CHARACTERS = 1 << 24
 
 _FETCH_COLUMNS = schemas.PAGE_FETCHES.fieldNames()
 
@@ -64,10 +68,10 @@ def fetch_check(url: str, transport: Transport, max_retries: int,
     for attempt in range(1, max_retries + 1):
         r = request(attempt)
         out.append(r)
-        if r["http_status"] in RETRY_STATUSES:
-            sleep(HTTP_BACKOFF * attempt)
-        elif r["http_status"] is None and r["error_class"] in TIMEOUT_ERRORS:
-            sleep(TIMEOUT_BACKOFF * attempt)
+        if r["http_status"] in RETRY_HTTP_STATUSES:
+            sleep(BACKOFF_HTTP_SECONDS * attempt)
+        elif r["http_status"] is None and r["error_class"] in RETRY_ERROR_CLASSES:
+            sleep(BACKOFF_TIMEOUT_SECONDS * attempt)
         else:
             return out
     out.append(request(max_retries + 1))
@@ -80,7 +84,7 @@ def _fetch_partitions(transport_factory: Callable[[], Transport], max_retries: i
         transport = transport_factory()
         pause = sleep or time.sleep
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for r in batch.itertuples(index=False):
                 if min_interval:
                     pause(min_interval)
@@ -91,29 +95,40 @@ def _fetch_partitions(transport_factory: Callable[[], Transport], max_retries: i
                         "drug_code": r.drug_code, "checked_on": r.checked_on,
                         "url": r.url, **req,
                     })
+                    held += len(req["body"] or "")
+                if held >= HELD_CHARACTERS:
+                    yield pd.DataFrame(rows, columns=_FETCH_COLUMNS)
+                    rows, held = [], 0
             yield pd.DataFrame(rows, columns=_FETCH_COLUMNS)
     return run
 
 
-def page_fetch(codes: DataFrame, run_id: int, run_date: dt.date, url_template: str,
-               transport_factory: Callable[[], Transport], max_retries: int = 5,
-               min_interval: float = 2.5, sleep: Callable[[float], None] | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """Request every code's page and return the request log of this run.
-
-    ``codes`` has ``drug_code``; codes are trimmed and de-duplicated first so no
-    page is requested twice.  ``check_id`` is derived from the run and the code
-    and ``fetch_id`` from the check and the attempt, so a re-run task produces
-    the same ids.  Rows are grouped by URL host before fetching.
+def new_checks(codes: DataFrame) -> DataFrame:
+    """Checks to make, from ``run_id, run_date, url_template, drug_code``.
+
+    Codes are trimmed and de-duplicated, so no page is requested twice in a
+    run.  ``check_id`` is derived from the run and the code, so a re-run task
+    produces the same ids.
+    """
+    return (codes.withColumn("drug_code", normalize_code("drug_code"))
+            .where(F.col("drug_code").isNotNull() & (F.col("drug_code") != ""))
+            .dropDuplicates(["run_id", "drug_code"])
+            .select(
+                F.col("run_id").cast("bigint").alias("run_id"), "drug_code",
+                F.col("run_date").cast("date").alias("checked_on"),
+                build_url(F.col("drug_code"), F.col("url_template")).alias("url"))
+            .withColumn("check_id", F.pmod(F.xxhash64("run_id", "drug_code"), F.lit(1 << 59))))
+
+
+def request_checks(checks: DataFrame, transport_factory: Callable[[], Transport],
+                   max_retries: int = DEFAULT_MAX_RETRIES, min_interval: float = 2.5,
+                   sleep: Callable[[float], None] | None = None,
+                   partitions: int | None = None) -> DataFrame:
+    """Request the page of every check (see ``new_checks``) and return the request log.
+
+    Rows are grouped by URL host before fetching; ``fetch_id`` is derived from
+    the check and the attempt.
     """
-    checks = (codes.select(normalize_code("drug_code").alias("drug_code"))
-              .where(F.col("drug_code").isNotNull() & (F.col("drug_code") != ""))
-              .distinct()
-              .select(
-                  F.lit(run_id).cast("bigint").alias("run_id"), "drug_code",
-                  F.lit(run_date).cast("date").alias("checked_on"),
-                  build_url(F.col("drug_code"), url_template).alias("url"))
-              .withColumn("check_id", F.pmod(F.xxhash64("run_id", "drug_code"), F.lit(1 << 59))))
     host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
     grouped = (checks.repartition(partitions, host) if partitions
                else checks.repartition(host)).sortWithinPartitions("drug_code")
@@ -121,6 +136,16 @@ def page_fetch(codes: DataFrame, run_id: int, run_date: dt.date, url_template: s
     return grouped.mapInPandas(fn, schemas.PAGE_FETCHES)
 
 
+def page_fetch(codes: DataFrame, run_id: int, run_date: dt.date, url_template: str,
+               transport_factory: Callable[[], Transport], **pacing) -> DataFrame:
+    """Request every code's page in one run and return its request log.
+
+    ``codes`` has ``drug_code``; ``pacing`` is passed on to ``request_checks``.
+    """
+    run = {"run_id": F.lit(run_id), "run_date": F.lit(run_date), "url_template": F.lit(url_template)}
+    return request_checks(new_checks(codes.select("drug_code").withColumns(run)), transport_factory, **pacing)
+
+
 def fetch_to_log(log: DataFrame, path: str) -> DataFrame:
     """Store a run's request log (one ``run_id`` partition, replaced on retry)
     and return it as stored; use the stored rows, never the live plan."""

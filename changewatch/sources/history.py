@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch import schemas
+from changewatch.functions import coerce_date, normalize_code
 from changewatch.operators.reduce import with_position
 from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import
 from changewatch.sources.snapshot import CSV_OPTIONS
@@ -28,25 +29,65 @@ _LOG_TYPES = {"drug_code": "string", "pm_update_date": "date", "detected_on": "d
               "fetch_status": "string"}
 
 
+#: Begins the names of the sub-folders that runs add to a history CSV folder.
+_CSV_RUN = "run-"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def _csv_lines(spark: SparkSession, path: str, before_run: int | None = None) -> DataFrame:
+    """The lines of a history CSV as text, with ``_place``, by which they sort in order."""
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", False).option("multiLine", True)
+           .option("recursiveFileLookup", True).csv(path))
+    for c in schemas.HISTORY_CSV_COLUMNS:
+        if c not in raw.columns:
+            raise ValueError(f"history file {path} has no column {c!r}")
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+    if before_run is not None:
+        run = F.regexp_extract("_metadata.file_path", f"/{_CSV_RUN}([0-9]+)/[^/]*$", 1)
+        raw = raw.where((run == "") | (F.try_to_number(run, F.lit("9" * 19)) < before_run))
+    return raw.select(
+        *[F.col(c).cast("string").alias(c) for c in schemas.HISTORY_CSV_COLUMNS],
+        F.struct(folder.alias("folder"), F.col("_metadata.file_name").alias("file"),
+                 F.monotonically_increasing_id().alias("at")).alias("_place"))
+
+
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a legacy history CSV with every column as text, bound by header name.
+    """Read a legacy history CSV, one file or a folder of them, with every column
+    as text, bound by header name.
 
     No schema is inferred, so ``007`` stays ``007``.  ``line_no`` counts the lines
     of all files in the order of their names, whatever order they are read in.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).option("escape", '"').csv(path))
-    for c in schemas.HISTORY_CSV_COLUMNS:
-        if c not in raw.columns:
-            raise ValueError(f"history file {path} has no column {c!r}")
-    lines = raw.select(*[F.col(c).cast("string").alias(c) for c in schemas.HISTORY_CSV_COLUMNS],
-                       F.col("_metadata.file_name").alias("_file"),
-                       F.monotonically_increasing_id().alias("_at"))
-    return with_position(lines, ["_file", "_at"], "line_no").select("line_no", *schemas.HISTORY_CSV_COLUMNS)
+    return with_position(_csv_lines(spark, path), ["_place"], "line_no").select("line_no", *schemas.HISTORY_CSV_COLUMNS)
+
+
+def last_known_in_csv(spark: SparkSession, path: str, before_run: int | None = None) -> DataFrame:
+    """``last_known`` of a history CSV: ``drug_code, pm_update_date_old``.
+
+    Lines are compared by their place, so the file is neither sorted nor
+    numbered.  ``before_run`` leaves out lines that that run or a later one added.
+    A missing path is a first run: nothing is known.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "drug_code string, pm_update_date_old date")
+    lines = _csv_lines(spark, path, before_run)
+    typed = lines.select(normalize_code("drug_code").alias("drug_code"), coerce_date("pm_update_date").alias("date"),
+                         coerce_date("detected_on").alias("detected_on"), "_place")
+    latest = F.struct(F.col("detected_on").isNull(), "detected_on", "_place")
+    return typed.groupBy("drug_code").agg(F.max_by("date", latest).alias("pm_update_date_old"))
+
+
+def write_csv_run(rows: DataFrame, path: str, run_id: int, order: str = "drug_code") -> None:
+    """Add a run's lines to the end of the history CSV folder ``path``.
+
+    They go into the run's own sub-folder, whose name sorts by run, so no old
+    line is written again and a retried run leaves its lines once.
+    """
+    (rows.orderBy(order).select(*schemas.HISTORY_CSV_COLUMNS)
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/{_CSV_RUN}{run_id:019d}"))
 
 
 def history_scan(spark: SparkSession, source: DataFrame | str | None) -> DataFrame:

@@ -9,7 +9,9 @@ from changewatch import schemas
 
 # Values are written and read exactly: Spark's CSV writer otherwise trims
 # leading and trailing white space, which would change codes and statuses.
+# Quotes are doubled, as other programs read and write them.
 CSV_OPTIONS = {"header": "true", "sep": ",", "dateFormat": "yyyy-MM-dd", "nullValue": "",
+               "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

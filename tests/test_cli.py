@@ -3,6 +3,7 @@
 import json
 
 from changewatch.__main__ import main
+from changewatch.sources.history import read_legacy_csv
 
 
 def test_cycle_and_backfill(spark, data_dir, scratch, capsys):
@@ -54,3 +55,24 @@ def test_stream_commands(spark, data_dir, scratch, capsys):
           "--history", folder, "--out", f"{scratch}/req_out", "--checkpoint", f"{scratch}/req_ck"])
     req = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert feed["changes"] > 0 and req["changes"] > 0
+
+
+def test_history_csv_carries_on_from_an_exported_one(spark, data_dir, scratch, capsys):
+    folder = f"{data_dir}/sf0.001"
+    last = lambda: json.loads(capsys.readouterr().out.strip().splitlines()[-1])["summary"]
+    main(["daily", "--tables", folder, "--run-id", "48184", "--out", f"{scratch}/m"])
+    first = last()
+    exported = [tuple(r) for r in read_legacy_csv(spark, f"{scratch}/m/history_csv").orderBy("line_no").collect()]
+    args = ["csv-cycle", "--tables", folder, "--run-id", "48186", "--history-csv", f"{scratch}/csv", "--snapshot", f"{scratch}/s"]
+    main([*args, "--start-from", f"{scratch}/m/history_csv"])
+    found = last()
+    main(args)
+    assert last() == found
+    lines = [tuple(r) for r in read_legacy_csv(spark, f"{scratch}/csv").orderBy("line_no").collect()]
+    assert lines[: len(exported)] == exported
+    assert len(lines) == len(exported) + found["changes"]
+    assert first["codes_tested"] == found["codes_tested"] > 0
+    # Without a history every date is a first sighting.
+    main(["csv-cycle", "--tables", folder, "--run-id", "48186", "--history-csv", f"{scratch}/new", "--snapshot", f"{scratch}/s"])
+    new = last()
+    assert new["changes"] == new["dates_found"] == read_legacy_csv(spark, f"{scratch}/new").count()
