@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from changewatch.functions import normalize_code, strict_date
 from changewatch.operators.reduce import date_desc_nulls_first, drop_copies, first_by
 
-OBSERVATION_COLUMNS = ("drug_code", "dpd_url", "pm_update_date", "fetch_status", "checked_on")
-
 
 def feed_dedup(feed: DataFrame) -> DataFrame:
     """Each feed event once; redelivered copies share ``event_id`` and are identical."""

@@ -37,6 +37,7 @@ from changewatch.operators.requests import (
 )
 from changewatch.operators.state import (
     changed_rows as _changed_rows,
+    history_append as _history_append,
     history_bad_rows as _history_bad_rows,
     last_known as _last_known,
     legacy_history_import as _legacy_history_import,
@@ -309,7 +310,7 @@ def history_append(spark: SparkSession, folder: str) -> DataFrame:
     old = _legacy_typed(spark, folder).select(
         "drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id")
     new = _changed_rows(_latest_snapshot(spark, folder)).withColumn("run_id", run)
-    return old.unionByName(new)
+    return _history_append(old, new)
 
 
 def history_sink(spark: SparkSession, folder: str) -> DataFrame:

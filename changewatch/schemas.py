@@ -46,12 +46,6 @@ PAGE_FETCHES = _schema(
     ("error_class", StringType()), ("elapsed_ms", IntegerType()), ("body", StringType()),
 )
 
-# One observation: the result of checking one code in one run.
-OBSERVATION = _schema(
-    ("drug_code", StringType()), ("dpd_url", StringType()), ("pm_update_date", DateType()),
-    ("fetch_status", StringType()), ("checked_on", DateType()),
-)
-
 # The typed history log: one row per detected change; run 0 holds imported lines.
 HISTORY = _schema(
     ("drug_code", StringType()), ("pm_update_date", DateType()), ("detected_on", DateType()),
@@ -79,12 +73,8 @@ CHANGE = _schema(
     ("dpd_url", StringType()), ("fetch_status", StringType()),
 )
 
-SUMMARY = _schema(
-    ("codes_tested", LongType()), ("dates_found", LongType()), ("changes", LongType()),
-)
-
 __all__ = [
     "MONITOR_RUNS", "WATCHLIST", "LEGACY_HISTORY", "CHECK_FEED", "PAGE_FETCHES",
-    "OBSERVATION", "HISTORY", "SNAPSHOT", "SNAPSHOT_COLUMNS", "HISTORY_CSV_COLUMNS",
-    "CHANGE", "SUMMARY",
+    "HISTORY", "SNAPSHOT", "SNAPSHOT_COLUMNS", "HISTORY_CSV_COLUMNS",
+    "CHANGE",
 ]

@@ -45,12 +45,6 @@ def build_session(master: str = "local[*]", app_name: str = "changewatch",
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set this package's runtime SQL settings on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 

@@ -30,10 +30,6 @@ from changewatch.streaming.state import INPUT_SCHEMA, OUTPUT_SCHEMA, STATE_SCHEM
 # only PySpark and pandas, not this package.
 cloudpickle.register_pickle_by_value(_state_module)
 
-# Compact request rows stored by the first stage of the request-log stream.
-REQUEST_STORE_COLUMNS = ("drug_code", "run_id", "check_id", "attempt", "fetch_id", "decides",
-                         "status", "pm_date", "dpd_url", "checked_on")
-
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None):
     """A Parquet file stream over a folder of files, or over one file."""
