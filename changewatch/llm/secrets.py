@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from changewatch.llm.automaton import determinise, minimise, stretches, symbol_classes, trace
 from changewatch.llm.texts import map_texts, slices
 
-HIT = -1
-
 
 class Rule(NamedTuple):
     """``find`` gives the spans; of these, those stay whose group ``group`` has at least ``least`` bytes.
