@@ -61,13 +61,14 @@ RULES = (
     ("CC-BY-SA", ("cc-by-sa",)),
     ("CC-BY-NC", ("cc-by-nc",)),
     ("CC0-1.0", ("cc0",)),
-    ("Proprietary", ("reserved",)),
+    # Rights reserved in front of a license sentence are part of that license's copyright line.
+    ("Proprietary", ("reserved(?= $)",)),
 )
 #: Where a rule and a shorter one of the same family hold, only the first counts.
 INSTEAD = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every license sentence has one of these words; others need no further look.
-_TELLING = "(?i)licen[sc]e|permi|copyright|redistribut|software|warrant|liab|endorse|cc0"
+_TELLING = "(?i)licen[sc]e|permi|copyright|redistribut|software|warrant|liab|endorse|cc0|reserved"
 
 
 def sentences(text: Column, wrapped: bool) -> Column:

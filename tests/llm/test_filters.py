@@ -150,3 +150,22 @@ def test_licenses_by_sentences_in_order(spark):
     texts = [(1, f"{grant}\n\n{notice}"), (2, f"{notice}\n\n{grant}"), (3, "words\nReleased under the MIT License.\nMore"), (4, "Licensed under CC BY-NC 4.0."), (5, "I like the MIT License."), *ODD]
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(texts, SCHEMA)).collect()}
     assert {k: v for k, v in found.items() if v} == {1: ["MIT"], 3: ["MIT"], 4: ["CC-BY-NC"]}
+
+
+def shortest(pattern):
+    """The shortest normalised sentence of a pattern: no optional part, and the first of each choice."""
+    while "(" in pattern:
+        pattern = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], pattern)
+    return pattern.replace(".*", "x")
+
+
+def test_every_known_license_sentence_is_looked_at(spark):
+    frame = spark.createDataFrame([(name, shortest(pattern)) for name, pattern in licenses.SENTENCES.items()], "name string, text string")
+    found = {r.name: r.names for r in frame.select("name", licenses.sentence_names(licenses.sentences(F.col("text"), True)).alias("names")).collect()}
+    assert found == {name: [name] for name in licenses.SENTENCES}
+
+
+def test_reserved_rights_are_proprietary_unless_a_license_follows(spark):
+    texts = [(1, "Words.\nAll rights reserved."), (2, "Copyright 2020 Acme Inc. All rights reserved."), (3, "Copyright 2020 Acme Inc. All rights reserved.\n\nLicensed under the BSD License.")]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert found == {1: ["Proprietary"], 2: ["Proprietary"], 3: ["BSD"]}
