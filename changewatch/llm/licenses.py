@@ -28,8 +28,11 @@ SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the license",
     "gpl-2": "this .* is licensed under the gnu general public license version 2( only)?",
     "gpl-3": "this .* is licensed under the gnu general public license version 3( only)?",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation .*version 2 .*",
-    "gpl-free-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation .*version 3 .*",
+    "gpl-free": "(.* free software )?you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-only-2": "version 2 of the license( only)?",
+    "gpl-only-3": "version 3 of the license( only)?",
+    "gpl-later-2": "(either )?version 2( of the license)? or at your option any later version",
+    "gpl-later-3": "(either )?version 3( of the license)? or at your option any later version",
     "lgpl": "this .* is licensed under the gnu lesser general public license.*",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
@@ -40,7 +43,7 @@ SENTENCES = {
     "reserved": "(copyright .* )?all rights reserved",
 }
 
-#: Licenses and the sentence names that must follow one another, with other known sentences in between; the first rules come first.
+#: Licenses and the sentence names that must follow one another, with other known sentences in between, except within one string; the first rules come first.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -52,8 +55,10 @@ RULES = (
     ("Apache-2.0", ("apache-2",)),
     ("GPL-2.0", ("gpl-2",)),
     ("GPL-3.0", ("gpl-3",)),
-    ("GPL-2.0-or-later", ("gpl-free",)),
-    ("GPL-3.0-or-later", ("gpl-free-3",)),
+    ("GPL-2.0", ("gpl-free gpl-only-2",)),
+    ("GPL-3.0", ("gpl-free gpl-only-3",)),
+    ("GPL-2.0-or-later", ("gpl-free gpl-later-2",)),
+    ("GPL-3.0-or-later", ("gpl-free gpl-later-3",)),
     ("LGPL", ("lgpl",)),
     ("MPL-2.0", ("mpl-2",)),
     ("Unlicense", ("unlicense",)),
@@ -68,12 +73,14 @@ RULES = (
 INSTEAD = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every license sentence has one of these words; others need no further look.
-_TELLING = "(?i)licen[sc]e|permi|copyright|redistribut|software|warrant|liab|endorse|cc0|reserved"
+_TELLING = "(?i)licen[sc]e|permi|copyright|redistribut|software|warrant|liab|endorse|cc0|reserved|later\\W+version"
+#: Ends of sentences within a line: not the point of "v. 2.0", but the comma before the version in notices of the GPL, which others write as a semicolon.
+_ENDS = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)\s+|(?<=Foundation,)[^A-Za-z0-9]+(?=(?:either\s+)?version\s)"
 
 
 def sentences(text: Column, wrapped: bool) -> Column:
     """Sentences of a text that may have to do with a license, normalised. ``wrapped``: single line ends are spaces, else they end sentences."""
-    ends = r"(?<=[.!?;:])\s+|\n\s*\n" if wrapped else r"(?<=[.!?;:])\s+|\n"
+    ends = _ENDS + (r"|\n\s*\n" if wrapped else r"|\n")
     telling = F.filter(F.split(text, ends), lambda s: s.rlike(_TELLING))
     return F.transform(telling, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
 

@@ -169,3 +169,35 @@ def test_reserved_rights_are_proprietary_unless_a_license_follows(spark):
     texts = [(1, "Words.\nAll rights reserved."), (2, "Copyright 2020 Acme Inc. All rights reserved."), (3, "Copyright 2020 Acme Inc. All rights reserved.\n\nLicensed under the BSD License.")]
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(texts, SCHEMA)).collect()}
     assert found == {1: ["Proprietary"], 2: ["Proprietary"], 3: ["BSD"]}
+
+
+GPL = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation{} {}"
+BSD = """Copyright (c) 2020, Acme
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+HEADERS = [
+    ("GPL-2.0-or-later", GPL.format(";", ";", "either version 2 of the License, or\n(at your option) any later version.")),
+    ("GPL-2.0-or-later", GPL.format(";", ";", "either version 2, or (at your option) any later\nversion.")),
+    ("GPL-3.0-or-later", GPL.format(":", ",", "either version 3 of the License, or\n(at your option) any later version.")),
+    ("GPL-3.0-or-later", "# " + GPL.format(":", ",", "either version 3 of the License, or\n(at your option) any later version.").replace("\n", "\n# ")),
+    ("GPL-2.0", GPL.format(";", ";", "version 2 of the License.")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+]
+
+
+def test_original_license_headers(spark):
+    frame = spark.createDataFrame([(k, f"{text}\n\nOther words.") for k, (_, text) in enumerate(HEADERS)], SCHEMA)
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(HEADERS)}
