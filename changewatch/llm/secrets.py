@@ -10,6 +10,7 @@ few stretches alone.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -26,7 +27,8 @@ class Rule(NamedTuple):
     """``find`` gives the spans; of these, those stay whose group ``group`` has at least ``least`` bytes.
 
     ``scan`` is what the automaton looks for: a pattern with a match inside
-    every span that stays.
+    every span that stays. ``rest``, if given, tells from the whole text and a
+    span's start and end where the secret ends.
     """
 
     kind: str
@@ -35,6 +37,22 @@ class Rule(NamedTuple):
     group: int = 0
     least: int = 0
     any_case: bool = False
+    rest: Callable[[bytes, int, int], int] | None = None
+
+
+#: Lines of a key without an end line: headers, long base64 lines and a last short one. Line ends may be written as \\n.
+_KEY_LINES = re.compile(rb"(?:(?:\s|\\[nr])++(?:[A-Za-z-]++:[^\r\n\\]*+(?:\s|\\[nr])++)*+[A-Za-z0-9+/=]{16,}+)++(?:[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+[A-Za-z0-9+/]++=*+(?=\s*?(?:[\n\\\"']|\Z)))?")
+
+
+def _key_end(text: bytes, start: int, end: int) -> int:
+    """Where the private key ends whose first line is given: with its end line, or else with its last base64 line."""
+    following = text.find(b"-----BEGIN ", end)
+    last = text[start:end].replace(b"BEGIN", b"END")
+    found = text.find(last, end, following if following >= 0 else len(text))
+    if found >= 0:
+        return found + len(last)
+    lines = _KEY_LINES.match(text, end)
+    return lines.end() if lines else end
 
 
 _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -46,14 +64,14 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{16}", least=20),
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{24}", least=24),
 )
-#: Tokens that name their issuer, web tokens and the head of private keys.
+#: Tokens that name their issuer, web tokens and private keys.
 ISSUER_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
     Rule("google", "AIza[A-Za-z0-9_-]{35}", "AIza"),
     Rule("stripe", "[rs]k_live_[A-Za-z0-9]{16,}", "[rs]k_live_"),
     Rule("webtoken", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", "eyJ[A-Za-z0-9_-]{8}"),
-    Rule("privatekey", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN "),
+    Rule("privatekey", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN ", rest=_key_end),
 )
 RULES = BASE_RULES + ISSUER_RULES
 
@@ -189,7 +207,7 @@ class Scanner:
         if not len(marked):
             return []
         edges = np.unique(np.concatenate([bounds, breaks]))
-        out = []
+        out, whole = [], (-1, b"")
         for k in np.unique(np.searchsorted(edges, marked, "right")).tolist():
             low, high = int(edges[k - 1]), int(edges[k])
             part = data[low:high].tobytes()
@@ -198,7 +216,12 @@ class Scanner:
             for rule, pattern in zip(self.rules, self.find):
                 for m in pattern.finditer(part):
                     if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                        out.append((text, rule.kind, base + m.start(), base + m.end()))
+                        start, end = base + m.start(), base + m.end()
+                        if rule.rest:
+                            if whole[0] != text:
+                                whole = text, data[bounds[text] : bounds[text + 1]].tobytes()
+                            end = rule.rest(whole[1], start, end)
+                        out.append((text, rule.kind, start, end))
         return out
 
 
@@ -226,8 +249,8 @@ def find_secrets(documents: DataFrame, text: str = "text", keep: tuple[str, ...]
         for part in slices(column):
             for text, kind, start, end in scanner.value.spans(part.data, part.bounds):
                 own = part.data[part.bounds[text] : part.bounds[text + 1]]
-                before = int(np.count_nonzero((own[:start] & 0xC0) != 0x80))
-                out[part.first + text].append({"kind": kind, "start": before, "end": before + end - start})
+                before, size = (int(np.count_nonzero((x & 0xC0) != 0x80)) for x in (own[:start], own[start:end]))
+                out[part.first + text].append({"kind": kind, "start": before, "end": before + size})
         for spans in out:
             spans.sort(key=lambda s: (s["start"], order[s["kind"]]))
         return [pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]

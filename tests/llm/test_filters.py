@@ -201,3 +201,17 @@ def test_original_license_headers(spark):
     frame = spark.createDataFrame([(k, f"{text}\n\nOther words.") for k, (_, text) in enumerate(HEADERS)], SCHEMA)
     found = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
     assert found == {k: [name] for k, (name, _) in enumerate(HEADERS)}
+
+
+def test_private_keys_are_blacked_out_to_their_last_line(spark):
+    # The keys are made up for the test.
+    head, tail, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIE" + "aB3/" * 15, "Qx+9" * 16, "Zz09aQ=="]
+    key = "\n".join([head, *lines])
+    texts = {
+        1: (f"é {key}\n{tail}\nend", "é [secret]\nend"), 2: (f"{key}\n\nSome words", "[secret]\n\nSome words"), 3: (key, "[secret]"),
+        4: ("'" + f"{key}\n{tail}\n'".replace("\n", "\\n"), "'[secret]\\n'"), 5: (f"{key}\nand then\n{key}\n{tail}.", "[secret]\nand then\n[secret]."),
+        6: (f"{head}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\n" + "\r\n".join(lines) + "\r\nwords after it", "[secret]\r\nwords after it"),
+        7: (f"{head}\n> é {lines[0]}\n> {tail} é", "[secret] é"), 8: (f"{head} is a first line", "[secret] is a first line"),
+    }
+    found = secrets.find_secrets(spark.createDataFrame([(k, text) for k, (text, _) in texts.items()], SCHEMA), keep=["doc_id", "text"])
+    assert {r[0]: r[1] for r in found.select("doc_id", secrets.redacted(F.col("text"), F.col("secrets"))).collect()} == {k: clean for k, (_, clean) in texts.items()}
