@@ -2,7 +2,7 @@
 
 Terms are words, or beginnings of words, that stand in many different contexts
 of toxic documents and hardly elsewhere. A trie of the terms, intersected with
-the automaton of all strings within one edit, becomes one transition array that
+the automaton of all strings within one edit or swap of letters, becomes one transition array that
 reads every letter of a text once. Hits weigh by how they occur: as written or
 misspelled, and in quotation marks or not. A document is as toxic as its worst
 stretch of words; labelled documents set all weights.
@@ -30,6 +30,8 @@ NEARBY = 60
 WINDOW = 100
 #: Shortest word that may have a spelling mistake.
 LONG = 5
+#: In place of the number of edits: the last of two swapped letters was read, and the one before it must follow.
+SWAPPED = 2
 #: Shares of a term's plain hits that misspelled and quoted ones are taken to have where labels show too few.
 MISSPELLED, QUOTED = 0.02, 0.05
 
@@ -65,6 +67,9 @@ class Lexicon:
                 if node.endswith(STEM):
                     after.add((node, 0))
                     continue
+                if edits == SWAPPED:
+                    after.update({(node, 1)} if letter == node[-2] else ())
+                    continue
                 own = node + letter if letter else None
                 if own in (loose if edits else trie):
                     after.add((own, edits))
@@ -73,14 +78,15 @@ class Lexicon:
                 if not edits and node in loose:
                     after.add((node, 1))
                     after.update((x, 1) for x in below[node])
+                    after.update((x + letter, SWAPPED) for x in below[node] if letter and x + letter in loose)
             return reduced(after)
 
         place = {t: i for i, t in enumerate(terms)}
 
         def hit(states: frozenset) -> int:
-            """Twice the term's number, and 1 more for a misspelled one; -1 for no term."""
-            found = [(edits, place[node]) for node, edits in states if node in place and (node in whole or node.endswith(STEM))]
-            return 2 * min(found)[1] + min(found)[0] if found else -1
+            """Twice the term's number, and 1 more for a misspelled one; -1 for no term. Whole words go before stems."""
+            found = [(edits, node.endswith(STEM), place[node]) for node, edits in states if edits != SWAPPED and node in place and (node in whole or node.endswith(STEM))]
+            return 2 * min(found)[2] + min(found)[0] if found else -1
 
         self.moves, outputs = minimise(*determinise(start, step, len(alphabet) + 2, hit))
         self.hit = np.array(outputs)
@@ -156,10 +162,15 @@ def learn_terms(sample: DataFrame, most: int = 200) -> list[str]:
 
 
 def _terms(found: list[str]) -> list[str]:
-    """Of the parts, the most telling first, those that neither begin one taken before nor go on from one."""
+    """Of the parts, the most telling first, those that neither begin one taken before nor go on from one.
+
+    Whole words that may have a spelling mistake are taken beside their stem,
+    since stems are only found as written.
+    """
     taken: list[str] = []
     for part in found:
-        if not any(part.startswith(x) or x.startswith(part) for x in taken):
+        word = part.endswith("$") and len(part) > LONG
+        if not any(part.startswith(x) and not word or x.startswith(part) for x in taken):
             taken.append(part)
     return [part[:-1] if part.endswith("$") else part + STEM for part in taken]
 

@@ -215,3 +215,20 @@ def test_private_keys_are_blacked_out_to_their_last_line(spark):
     }
     found = secrets.find_secrets(spark.createDataFrame([(k, text) for k, (text, _) in texts.items()], SCHEMA), keep=["doc_id", "text"])
     assert {r[0]: r[1] for r in found.select("doc_id", secrets.redacted(F.col("text"), F.col("secrets"))).collect()} == {k: clean for k, (_, clean) in texts.items()}
+
+
+def test_misspelled_words_are_found_whose_longer_forms_are_learned_too(spark):
+    # The insult grobbel and its plural are made up for the test.
+    def make(k):
+        words = prose(k, 60).split()
+        if k % 3 == 0:
+            words[10], words[30] = "grobbel", "grobbels"
+        return " ".join(words)
+
+    documents = spark.createDataFrame([(k, make(k)) for k in range(600)], SCHEMA)
+    model = toxicity.fit(documents, spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, toxic int"))
+    body = prose(7000, 20)
+    texts = [(1, f"{body} grobebl {body}"), (2, f"{body} gobbel {body} grabbel"), (3, body)]
+    found = {r.doc_id: (r.score, r.terms) for r in toxicity.score(spark.createDataFrame(texts, SCHEMA), model).collect()}
+    assert found[2][1] == ["grobbel"] and found[2][0] > found[3][0] and not found[3][1]
+    assert found[1][1] == ["grobbel"]
