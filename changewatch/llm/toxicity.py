@@ -135,7 +135,7 @@ class ToxicityModel(NamedTuple):
         return np.clip(best - size * self.usual, -10, 10)
 
 
-def learn_terms(sample: DataFrame, most: int = 200) -> list[str]:
+def learn_terms(sample: DataFrame) -> list[str]:
     """Terms of a sample with ``text`` and ``label``.
 
     A word counts once for each word that stands before it, so that copies of
@@ -156,9 +156,9 @@ def learn_terms(sample: DataFrame, most: int = 200) -> list[str]:
     number = parts.count()
     of = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(of / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - of) / (1 - share))).otherwise(0)
-    found = parts.where((of > max(0.5, share)) & (surprise > float(np.log(number) + 3))).select("part").orderBy(F.desc(F.round(surprise, 6)), F.desc(F.length("part")), "part").limit(50 * most).collect()
+    found = parts.where((of > max(0.5, share)) & (surprise > float(np.log(number) + 3))).select("part").orderBy(F.desc(F.round(surprise, 6)), F.desc(F.length("part")), "part").collect()
     parts.unpersist()
-    return _terms([row["part"] for row in found])[:most]
+    return _terms([row["part"] for row in found])
 
 
 def _terms(found: list[str]) -> list[str]:
@@ -167,11 +167,13 @@ def _terms(found: list[str]) -> list[str]:
     Whole words that may have a spelling mistake are taken beside their stem,
     since stems are only found as written.
     """
-    taken: list[str] = []
+    taken: dict[str, None] = {}
+    begun: set[str] = set()
     for part in found:
         word = part.endswith("$") and len(part) > LONG
-        if not any(part.startswith(x) and not word or x.startswith(part) for x in taken):
-            taken.append(part)
+        if part not in begun and (word or not any(part[:k] in taken for k in range(len(part)))):
+            taken[part] = None
+            begun.update(part[:k] for k in range(len(part) + 1))
     return [part[:-1] if part.endswith("$") else part + STEM for part in taken]
 
 

@@ -232,3 +232,11 @@ def test_misspelled_words_are_found_whose_longer_forms_are_learned_too(spark):
     found = {r.doc_id: (r.score, r.terms) for r in toxicity.score(spark.createDataFrame(texts, SCHEMA), model).collect()}
     assert found[2][1] == ["grobbel"] and found[2][0] > found[3][0] and not found[3][1]
     assert found[1][1] == ["grobbel"]
+
+
+def test_every_proven_term_is_learned(spark):
+    # The 300 insults are made up for the test: each starts with letters of its own.
+    insults = [f"{a}{b}{c}grob" for a in "bcdfghjlqx" for b in "vwyzp" for c in "bcdfgh"]
+    rows = [(f"{prose(k, 1)} {word}", 1) for word in insults for k in range(60)] + [(prose(k, 60), 0) for k in range(600)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert all(any(word == t or t.endswith("*") and word.startswith(t[:-1]) for t in terms) for word in insults) and len(terms) > 200
