@@ -61,19 +61,20 @@ def problems(arguments: Column, schema: Column) -> Column:
     return F.when(schema.isNull(), F.array(F.lit("unknown tool"))).when(arguments.isNull(), F.array(F.lit("arguments are no object"))).otherwise(every)
 
 
-def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row for each call and each result, ready to be written in order.
+def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """One row for each call, each result and each plain message, ready to be written in order.
 
     ``calls`` has ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON
     text) and ``after`` (the call whose result it builds on, or null);
     ``results`` has ``conv_id``, ``call_id``, ``turn`` and ``content``;
     ``parameters`` has ``name``, ``parameter``, ``type`` (a JSON type) and
-    ``required``. Other columns are ignored.
+    ``required``. ``messages``, the turns that are neither, has ``conv_id``,
+    ``turn``, ``role``, ``content`` and ``after``. Other columns are ignored.
 
     Sorted by ``conv_id``, ``level``, ``turn``, ``call_id``, a result follows its
-    call, and a call follows the result that it builds on. ``json`` is canonical:
+    call, and a call or message follows the result that it builds on. ``json`` is canonical:
     sorted keys, no spaces, one form for each number. ``linked`` says whether a
-    call has a result, or a result its call; ``problems`` lists what is wrong
+    call has a result, or a result or message its call; ``problems`` lists what is wrong
     with the arguments.
 
     Equal rows count once. Of different calls with one id in a conversation, the
@@ -103,4 +104,12 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
         "conv_id", (2 * F.col("depth") + 1).alias("level"), "turn", "call_id", F.lit("result").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("result").alias("type"))).alias("json"),
     )
-    return call_rows.unionByName(result_rows)
+    rows = call_rows.unionByName(result_rows).withColumn("role", F.lit(None).cast("string"))
+    if messages is None:
+        return rows
+    messages = messages.select("conv_id", "turn", "role", "content", "after").distinct()
+    message_rows = messages.join(own.withColumnRenamed("call_id", "after").hint("shuffle_hash"), ["conv_id", "after"], "left").select(
+        "conv_id", F.when(F.col("linked"), 2 * F.col("depth") + 2).otherwise(0).alias("level"), "turn", F.lit(None).cast("string").alias("call_id"), F.lit("message").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), F.array().cast("array<string>").alias("problems"),
+        F.to_json(F.struct("content", "role", F.lit("message").alias("type"))).alias("json"), "role",
+    )
+    return rows.unionByName(message_rows)

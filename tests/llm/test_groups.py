@@ -145,3 +145,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     ]
     assert rows[0].json == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","type":"call"}'
     assert frame.count() == 11
+
+
+CALLS, RESULTS = "conv_id long, call_id string, turn long, name string, arguments string, after string", "conv_id long, call_id string, turn long, content string"
+PARAMETERS = "name string, parameter string, type string, required boolean"
+
+
+# The chat turns below are made up for the test.
+def test_plain_messages_stand_beside_calls(spark):
+    messages = [(1, 0, "system", "Be brief.", None), (1, 1, "user", "What?", None), (1, 4, "assistant", "That.", "a"), (1, 5, "user", None, "gone")]
+    frame = toolcalls.linked_calls(
+        spark.createDataFrame([(1, "a", 2, "find", "{}", None)], CALLS), spark.createDataFrame([(1, "a", 3, "found")], RESULTS), spark.createDataFrame([("find", "q", "string", False)], PARAMETERS),
+        spark.createDataFrame(messages, "conv_id long, turn long, role string, content string, after string"),
+    )
+    rows = frame.orderBy("conv_id", "level", "turn", "call_id").collect()
+    assert [(r.level, r.turn, r.kind, r.role) for r in rows] == [(0, 0, "message", "system"), (0, 1, "message", "user"), (0, 2, "call", None), (0, 5, "message", "user"), (1, 3, "result", None), (2, 4, "message", "assistant")]
+    assert rows[0].json == '{"content":"Be brief.","role":"system","type":"message"}'
