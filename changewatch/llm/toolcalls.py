@@ -9,8 +9,9 @@ logarithm of the longest chain. Everything runs inside the JVM.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.session import shared_dir
@@ -61,6 +62,20 @@ def problems(arguments: Column, schema: Column) -> Column:
     return F.when(schema.isNull(), F.array(F.lit("unknown tool"))).when(arguments.isNull(), F.array(F.lit("arguments are no object"))).otherwise(every)
 
 
+def meant_calls(calls: DataFrame, references: DataFrame) -> DataFrame:
+    """The call that an id means at a turn: the latest with that id before the turn, or else the first of all.
+
+    ``calls`` has ``conv_id``, ``call_id``, ``turn`` and ``node``, which names a call
+    and sorts by turn; ``references`` has the first three. Only these short rows of
+    one id in one conversation meet in a task.
+    """
+    both = calls.select("conv_id", "call_id", "turn", "node", F.lit(True).alias("call")).unionByName(references.distinct().withColumn("call", F.lit(False)), allowMissingColumns=True)
+    same = Window.partitionBy("conv_id", "call_id").orderBy("turn", "call", "node")
+    before = F.last("node", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("node", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return both.select("conv_id", "call_id", "turn", "call", F.coalesce(before, first).alias("node")).where("not call and node is not null").drop("call")
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """One row for each call, each result and each plain message, ready to be written in order.
 
@@ -77,38 +92,52 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, me
     call has a result, or a result or message its call; ``problems`` lists what is wrong
     with the arguments.
 
-    Equal rows count once. Of different calls with one id in a conversation, the
-    first by turn is linked; the others are left out. Rows without a
+    Equal rows count once. Where different calls of a conversation have one id, it
+    means the latest of them before the turn that names it. Rows without a
     conversation or call id stay, unlinked, as do results of unknown calls and
     calls in a circle; their level is null where it can't be told.
     """
     fields = ("turn", "name", "arguments", "after")
     whole = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    calls = calls.select("conv_id", "call_id", *fields)
-    first = calls.where(whole).groupBy("conv_id", "call_id").agg(F.min(F.struct(*fields)).alias("c")).select("conv_id", "call_id", "c.*")
+    calls = calls.select("conv_id", "call_id", *fields).distinct()
+    known = calls.where(whole).withColumn("node", F.struct("turn", "call_id", F.xxhash64("name", "arguments", "after").alias("mark")))
     results = results.select("conv_id", "call_id", "turn", "content").distinct()
-    answered = results.where(whole).select("conv_id", "call_id").distinct().withColumn("linked", F.lit(True))
+    named = [known.select("conv_id", F.col("after").alias("call_id"), "turn"), results.select("conv_id", "call_id", "turn")]
+    if messages is not None:
+        messages = messages.select("conv_id", "turn", "role", "content", "after").distinct()
+        named.append(messages.select("conv_id", F.col("after").alias("call_id"), "turn"))
+    shared_dir(calls.sparkSession)
+    meant = meant_calls(known, reduce(DataFrame.unionByName, named).where(whole)).checkpoint()
+
+    def joined(rows: DataFrame, by: str, told: DataFrame) -> DataFrame:
+        """Rows with what is told of the call that their column ``by`` names."""
+        told = told.withColumnsRenamed({"conv_id": "_conv", "call_id": "_call", "turn": "_turn"}).hint("shuffle_hash")
+        return rows.join(told, (F.col("conv_id") == F.col("_conv")) & (F.col(by) == F.col("_call")) & F.col("turn").eqNullSafe(F.col("_turn")), "left").drop("_conv", "_call", "_turn")
+
+    answered = results.where(whole).select("conv_id", "call_id", "turn").distinct()
+    answered = joined(answered, "call_id", meant).where("node is not null").select("conv_id", "node").distinct().withColumn("linked", F.lit(True))
     schema = parameters.where("name is not null and parameter is not null").groupBy("name", "parameter").agg(F.min("type").alias("type"), F.max("required").alias("required"))
     schema = schema.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", F.coalesce("required", F.lit(False)).alias("required"))))).alias("schema"))
 
-    placed = first.join(depths(first).hint("shuffle_hash"), ["conv_id", "call_id"], "left").join(answered.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-    loose = calls.where(~whole).distinct().select("*", F.lit(None).cast("long").alias("depth"), F.lit(False).alias("linked"))
+    steps = joined(known.select("conv_id", "turn", "after", F.col("node").alias("call")), "after", meant).select("conv_id", F.col("call").alias("call_id"), F.col("node").alias("after"))
+    deep = depths(steps).withColumnRenamed("call_id", "node")
+    placed = known.join(deep.hint("shuffle_hash"), ["conv_id", "node"], "left").join(answered.hint("shuffle_hash"), ["conv_id", "node"], "left").drop("node")
+    loose = calls.where(~whole).select("*", F.lit(None).cast("long").alias("depth"), F.lit(False).alias("linked"))
     checked = placed.unionByName(loose).join(schema, "name", "left").withColumn("value", F.try_parse_json("arguments"))
     checked = checked.withColumn("map", F.try_variant_get("value", "$", "map<string,variant>"))
     call_rows = checked.select(
         "conv_id", (2 * F.col("depth")).alias("level"), "turn", "call_id", F.lit("call").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), problems(F.col("map"), F.col("schema")).alias("problems"),
         F.to_json(F.struct(F.col("value").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("call").alias("type"))).alias("json"),
     )
-    own = placed.select("conv_id", "call_id", "depth", F.lit(True).alias("linked"))
-    result_rows = results.join(own.hint("shuffle_hash"), ["conv_id", "call_id"], "left").select(
+    own = meant.join(deep.hint("shuffle_hash"), ["conv_id", "node"]).select("conv_id", "call_id", "turn", "depth", F.lit(True).alias("linked"))
+    result_rows = joined(results, "call_id", own).select(
         "conv_id", (2 * F.col("depth") + 1).alias("level"), "turn", "call_id", F.lit("result").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("result").alias("type"))).alias("json"),
     )
     rows = call_rows.unionByName(result_rows).withColumn("role", F.lit(None).cast("string"))
     if messages is None:
         return rows
-    messages = messages.select("conv_id", "turn", "role", "content", "after").distinct()
-    message_rows = messages.join(own.withColumnRenamed("call_id", "after").hint("shuffle_hash"), ["conv_id", "after"], "left").select(
+    message_rows = joined(messages, "after", own).select(
         "conv_id", F.when(F.col("linked"), 2 * F.col("depth") + 2).otherwise(0).alias("level"), "turn", F.lit(None).cast("string").alias("call_id"), F.lit("message").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct("content", "role", F.lit("message").alias("type"))).alias("json"), "role",
     )

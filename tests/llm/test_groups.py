@@ -161,3 +161,14 @@ def test_plain_messages_stand_beside_calls(spark):
     rows = frame.orderBy("conv_id", "level", "turn", "call_id").collect()
     assert [(r.level, r.turn, r.kind, r.role) for r in rows] == [(0, 0, "message", "system"), (0, 1, "message", "user"), (0, 2, "call", None), (0, 5, "message", "user"), (1, 3, "result", None), (2, 4, "message", "assistant")]
     assert rows[0].json == '{"content":"Be brief.","role":"system","type":"message"}'
+
+
+# The chat turns below are made up for the test.
+def test_reused_call_ids_mean_the_latest_call(spark):
+    calls = [(1, "c", 1, "find", '{"q":"x"}', None), (1, "c", 3, "find", '{"q":"y"}', "c"), (1, "c", 5, "find", '{"q":"z"}', None), (1, "c", 7, "find", '{"q":"w"}', "c")]
+    frame = toolcalls.linked_calls(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame([(1, "c", 2, "of x"), (1, "c", 4, "of y"), (1, "c", 8, "of w")], RESULTS), spark.createDataFrame([("find", "q", "string", True)], PARAMETERS),
+    )
+    assert [(r.turn, r.kind, r.level, r.linked) for r in frame.orderBy("turn").collect()] == [
+        (1, "call", 0, True), (2, "result", 1, True), (3, "call", 2, True), (4, "result", 3, True), (5, "call", 0, False), (7, "call", 2, True), (8, "result", 3, True),
+    ]
