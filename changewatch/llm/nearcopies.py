@@ -1,9 +1,9 @@
-"""N-gram Jaccard join: near copies by a MinHash LSH forest and exact verification.
+"""N-gram Jaccard join: near copies by MinHash bands and exact verification.
 
 Texts are sets of word runs. Each set has a signature of least hashes, dealt to
-several trees; in the sorted prefix trie of a tree, sets under one prefix are
-candidates. Prefixes are shortened from the full depth until a pair at the
-threshold meets in some tree with the target probability. Candidates that also
+several trees; sets with the same prefix in a tree are candidates. Prefixes
+have the greatest length at which a pair at the threshold meets in some tree
+with the target probability. Candidates that also
 agree in enough of their signature form groups, and inside each group all pairs
 are compared exactly.
 
