@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.llm import decontaminate, language, licenses, nearcopies, pieces, quality, search, secrets, toxicity
+from changewatch.llm import centroids, decontaminate, interactions, language, licenses, nearcopies, pieces, quality, search, secrets, shards, toxicity
 
 
 def _held_out(parts: int, remainder: int) -> Column:
@@ -79,3 +79,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document states, and the sentences that say so."""
     return licenses.find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document among 24 shards that are alike in language, source and length."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    slim = documents.select("doc_id", "lang", "source", "n_chars", (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"), F.crc32(text).alias("text_crc32"))
+    found = shards.curve_shards(slim, ["lang", "source", "n_chars"], 24, ties=["text_crc32", "doc_id"])
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector after five rounds with 40 centroids, and how tight the clusters are."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", search.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(vectors, size=64, clusters=40, rounds=5, start=first)
+    clusters = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"), F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    failed = interactions.failed_filters(documents.select("doc_id", "source", "text"))
+    known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marks = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return interactions.filter_interactions(failed.join(known, "doc_id", "left"), "source", interactions.FILTERS, marks)
