@@ -4,9 +4,9 @@ A code's state before a run is its latest non-null observed date in earlier
 runs, else its seed (the last known date of the history), because the state
 moves exactly when a non-null date differs from it.  That makes every run's
 snapshot one windowed pass over the observations, partitioned by code, with
-no loop over runs.  The writer splits a run range into jobs, writes each job's
-changes as run partitions of the native log and records finished runs, so a
-stopped backfill resumes after its last completed run.
+no loop over runs.  The writer splits a run range into jobs and commits each job's
+changes as run partitions of the native log, so a stopped backfill resumes after
+its last completed run.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from changewatch.operators.state import (
     last_known,
     legacy_history_import,
     replay,
-    seed_state,
 )
 from changewatch.session import shared_dir
 from changewatch.sources import history as history_io
@@ -63,16 +62,24 @@ def monitor_backfill(feed: DataFrame | None, fetches: DataFrame | None,
     return changes_of(backfill_replay(feed, fetches, legacy))
 
 
-def _runs_done_path(log_path: str) -> str:
-    return log_path.rstrip("/") + "_runs"
+def runs_to_replay(committed: dict[int, history_io.Commit], present: set[int],
+                   first_run: int | None = None, last_run: int | None = None) -> list[int]:
+    """The runs of ``present`` whose changes aren't in the log yet or may be outdated.
 
-
-def completed_runs(spark: SparkSession, log_path: str) -> DataFrame:
-    """Runs a backfill into ``log_path`` has finished (``run_id``)."""
-    path = _runs_done_path(log_path)
-    if not history_io._exists(spark, path):
-        return spark.createDataFrame([], "run_id bigint")
-    return spark.read.schema("run_id bigint, n_changes bigint").parquet(path).select("run_id")
+    A run's changes depend on all runs before it, so they are outdated when one
+    of those was written later, or is to be written now.  Only new runs are
+    limited to ``first_run`` to ``last_run``.
+    """
+    newest, pending = 0, []
+    for run in sorted(present | set(committed)):
+        if run in committed:
+            again = pending or committed[run].seq < newest
+            newest = max(newest, committed[run].seq)
+        else:
+            again = (first_run is None or run >= first_run) and (last_run is None or run <= last_run)
+        if again and run != IMPORTED_RUN_ID:
+            pending.append(run)
+    return pending
 
 
 def _in_range(df: DataFrame | None, lo: int | None, hi: int | None) -> DataFrame | None:
@@ -91,23 +98,19 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
                     runs_per_job: int | None = None) -> DataFrame:
     """Replay runs ``first_run..last_run`` into the native log at ``log_path``.
 
-    The legacy lines are imported as run 0 until their import is recorded as
-    completed.  Runs recorded so are skipped, so a stopped backfill resumes after its
-    last completed run; a half-written run is written again and keeps one copy.
-    Completed runs after a new one are replayed too, since their changes may
-    depend on it.  Each job reads only its range of
-    runs (the range filter reaches the Parquet scans) and seeds its state from
-    the log's earlier runs (the latest change per code, else the imported last
-    known date), so a run range gives the same rows as one pass over all runs.
-    ``runs_per_job`` bounds the runs replayed by one Spark job.
+    The legacy lines are imported as run 0 if the log has none.  Completed runs
+    are skipped, so a stopped backfill resumes after its last completed run; a
+    half-written run is written again and keeps one copy.  Completed runs after a
+    new one are replayed too, since their changes may depend on it, also when
+    the backfill stops in between (``runs_to_replay``).  Each job reads only its
+    range of runs (the range filter reaches the Parquet scans) and starts from the
+    log's state before it, so a run range gives the same rows as one pass over
+    all runs.  ``runs_per_job`` bounds the runs replayed by one Spark job.
     Returns the log's changes (runs >= 1) as stored.
     """
     shared_dir(spark)
-    done_runs = {r.run_id for r in completed_runs(spark, log_path).collect()}
-    if legacy is not None and IMPORTED_RUN_ID not in done_runs:
+    if legacy is not None and IMPORTED_RUN_ID not in history_io.committed_runs(spark, log_path):
         history_io.write_imported(legacy_history_import(legacy), log_path)
-        spark.createDataFrame([(IMPORTED_RUN_ID, None)], "run_id bigint, n_changes bigint") \
-            .write.mode("append").parquet(_runs_done_path(log_path))
     # Every check and event gives an observation, so the runs to replay are the
     # runs present in the logs.  The number of runs does not grow with the
     # data: the run ids come to the driver to cut the range into jobs.
@@ -115,9 +118,7 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
     for df in (feed, fetches):
         if df is not None:
             present |= {r.run_id for r in df.select("run_id").distinct().collect() if r.run_id is not None}
-    new = {r for r in present - done_runs
-           if (first_run is None or r >= first_run) and (last_run is None or r <= last_run)}
-    pending = sorted(new | {r for r in present & done_runs if new and r > min(new)})
+    pending = runs_to_replay(history_io.committed_runs(spark, log_path), present, first_run, last_run)
     step = runs_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
@@ -125,20 +126,6 @@ def backfill_to_log(spark: SparkSession, feed: DataFrame | None, fetches: DataFr
         wanted = F.col("run_id").isin(chunk)
         part = backfill_observations(*[None if df is None else _in_range(df, lo, hi).where(wanted)
                                        for df in (feed, fetches)])
-        seed = seed_state(history_io.read_log(spark, log_path, before_run=lo)).select(
-            "drug_code", F.col("state_date").alias("pm_update_date_old"))
-        changes = changes_of(replay(part, seed))
-        if again := [r for r in chunk if r in done_runs]:
-            # A replayed run may have no changes any more; its earlier rows go.
-            left = {r.run_id for r in changes.select("run_id").distinct().collect()}
-            for run in set(again) - left:
-                history_io.write_run(changes.limit(0), log_path, run)
-        history_io.write_runs(changes, log_path)
-        written = (history_io.read_log(spark, log_path, from_run=lo)
-                   .where(F.col("run_id") <= hi)
-                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_changes")))
-        done = (spark.createDataFrame([(r,) for r in chunk], "run_id bigint")
-                .join(written, "run_id", "left")
-                .select("run_id", F.coalesce("n_changes", F.lit(0)).cast("bigint").alias("n_changes")))
-        done.write.mode("append").parquet(_runs_done_path(log_path))
+        changes = changes_of(replay(part, history_io.known_before(spark, log_path, lo)))
+        history_io.write_runs(changes, log_path, chunk)
     return history_io.read_log(spark, log_path, from_run=1)

@@ -4,7 +4,8 @@ The cycle is one lazy plan: the observations and the last-known state are
 each reduced to one row per code and meet in a single equi-join on the code.
 Writing happens at the edges: the snapshot folder is replaced, and the run's
 changed rows go into the run's own partition of the native history log, so a
-rerun of the same run leaves one copy.
+rerun of the same run leaves one copy.  The last known dates come from a stored
+state and the few runs after it, not from the whole log.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from changewatch.operators.state import (
     changed_rows,
     flag_changes,
     legacy_history_import,
-    seed_state,
 )
 from changewatch.operators.watch import watchlist_ingest
 from changewatch.sources import history as history_io
@@ -127,14 +127,13 @@ def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: in
                legacy: DataFrame | None, report_path: str | None = None) -> CycleResult:
     if legacy is not None:
         history_io.write_imported(legacy_history_import(legacy), log_path)
-    known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
-        "drug_code", F.col("state_date").alias("pm_update_date_old"))
+    known = history_io.known_before(spark, log_path, run_id)
     snapshot_io.snapshot_sink(snapshot_of(known), snapshot_path)
     # The changes are derived from the written snapshot, never from a plan that
     # reads the partition being replaced.
     written = snapshot_io.snapshot_scan(spark, snapshot_path)
     history_io.write_run(changed_rows(written), log_path, run_id)
-    changes = history_io.read_log(spark, log_path, from_run=run_id).where(F.col("run_id") == run_id)
+    changes = history_io.read_log(spark, log_path, from_run=run_id, before_run=run_id + 1)
     summary, errors = run_summary(written), error_rows(written)
     if report_path is not None:
         summary = write_run_report(summary, f"{report_path}/summary", run_id)

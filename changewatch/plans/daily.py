@@ -42,7 +42,7 @@ def run_daily(spark: SparkSession, watchlist: DataFrame, fetches: DataFrame, run
               out: str, run_id: int, legacy: DataFrame | None = None) -> DailyResult:
     """Run the cycle of ``run_id`` and refresh the digest and CSV exports below ``out``."""
     out = out.rstrip("/")
-    if legacy is not None and history_io._exists(spark, f"{out}/history/run_id={IMPORTED_RUN_ID}"):
+    if legacy is not None and IMPORTED_RUN_ID in history_io.committed_runs(spark, f"{out}/history"):
         legacy = None
     result = cycle.run_fetch_log_cycle(watchlist, fetches, runs, f"{out}/history",
                                        f"{out}/snapshot", run_id, legacy=legacy,

@@ -41,7 +41,6 @@ from changewatch.operators.state import (
     history_bad_rows as _history_bad_rows,
     last_known as _last_known,
     legacy_history_import as _legacy_history_import,
-    seed_state,
     state_as_of_date as _state_as_of_date,
 )
 from changewatch.operators.watch import alerts_by_file
@@ -255,7 +254,7 @@ def legacy_history_import(spark: SparkSession, folder: str) -> DataFrame:
     typed = _legacy_history_import(legacy)
     history_io.write_imported(typed, f"{base}/history")
     _history_bad_rows(legacy).write.mode("overwrite").parquet(f"{base}/history_quarantine")
-    log = history_io.read_log(spark, f"{base}/history").where(F.col("run_id") == 0)
+    log = history_io.read_log(spark, f"{base}/history", before_run=1)
     return log.select("line_no", "drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id")
 
 
@@ -320,8 +319,7 @@ def history_sink(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "history_sink")
     log_path = f"{base}/history"
     history_io.write_imported(_legacy_typed(spark, folder), log_path)
-    known = seed_state(history_io.read_log(spark, log_path, before_run=run_id)).select(
-        "drug_code", F.col("state_date").alias("pm_update_date_old"))
+    known = history_io.known_before(spark, log_path, run_id)
     snap = cycle.fetch_log_cycle(_t(spark, folder, "watchlist"), fetches,
                                  _t(spark, folder, "monitor_runs"), known, run=run_id)
     snapshot_io.snapshot_sink(snap, f"{base}/snapshot")

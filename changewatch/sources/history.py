@@ -3,21 +3,32 @@
 The legacy log is a text file (or a table of text columns) with one line per
 change a past run saw.  The native log is Parquet partitioned by ``run_id``:
 run 0 holds the imported legacy lines and every later run writes only its own
-partition, so old rows are never rewritten and retrying a run replaces exactly
-that run's rows (dynamic partition overwrite).
+partition, so old rows are never rewritten.
+
+Each write puts its rows into a new ``commit`` folder inside the partitions and
+is then recorded, in one small file, in the table ``<log>_commits``.  Readers take each
+run's latest recorded commit.  A write that stops before its record changes
+nothing for them, so a run's old rows stay readable until the new ones are complete.
+The folders of replaced commits are left for the owner of the log to delete.
+
+``<log>_state`` holds versions of the state: one row for each code, as of some run.
+A cycle reads the latest version that still holds and only the runs after it.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.functions import coerce_date, normalize_code
 from changewatch.operators.reduce import with_position
-from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import
+from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import, seed_state
 from changewatch.sources.snapshot import CSV_OPTIONS
-from changewatch.sources.tables import path_exists, replace_partition, replace_partitions
+from changewatch.sources.tables import path_exists
 
 # Columns of the native log besides the ``run_id`` partition.  Imported lines
 # carry ``line_no``; replayed changes also keep the state they replaced and the
@@ -28,6 +39,10 @@ _LOG_TYPES = {"drug_code": "string", "pm_update_date": "date", "detected_on": "d
               "dpd_url": "string", "line_no": "bigint", "pm_update_date_old": "date",
               "fetch_status": "string"}
 
+#: A new state version is stored when more than this many runs are newer than the last one.
+RUNS_SINCE_STATE = 8
+
+_RECORD_SCHEMA = "seq bigint, kind string, run_id bigint, commit string"
 
 #: Begins the names of the sub-folders that runs add to a history CSV folder.
 _CSV_RUN = "run-"
@@ -128,45 +143,120 @@ def _log_frame(df: DataFrame, run_id: int | None) -> DataFrame:
     return out
 
 
+class Commit(NamedTuple):
+    """A finished write: of ``run_id``'s rows, or of the state after that run."""
+
+    seq: int
+    kind: str
+    run_id: int
+    commit: str
+
+
+def _records(spark: SparkSession, log_path: str) -> list[Commit]:
+    """All finished writes, oldest first.  There is one for each run written, whatever the size of the data."""
+    path = f"{log_path.rstrip('/')}_commits"
+    if not _exists(spark, path):
+        return []
+    return sorted(Commit(*row) for row in spark.read.schema(_RECORD_SCHEMA).parquet(path).collect())
+
+
+def _record(spark: SparkSession, log_path: str, kind: str, runs: list[int], commit: str) -> None:
+    # One file, which appears whole or not at all.
+    seq = max((r.seq for r in _records(spark, log_path)), default=0) + 1
+    rows = spark.createDataFrame([(seq, kind, run, commit) for run in runs], _RECORD_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{log_path.rstrip('/')}_commits")
+
+
+def committed_runs(spark: SparkSession, log_path: str) -> dict[int, Commit]:
+    """The latest finished write of each run in the log; run 0 is the import."""
+    return {r.run_id: r for r in _records(spark, log_path) if r.kind == "run"}
+
+
 def write_imported(typed_legacy: DataFrame, log_path: str) -> None:
-    """Write imported legacy lines as the log's run 0 partition, replacing it.
+    """Write imported legacy lines as the log's run 0, replacing it.
 
     The import grows with the number of codes, so every task writes its own
     part files instead of gathering the partition in one task.
     """
-    write_runs(_log_frame(typed_legacy, IMPORTED_RUN_ID), log_path, cluster=False)
+    write_runs(typed_legacy.withColumn("run_id", F.lit(IMPORTED_RUN_ID)), log_path, [IMPORTED_RUN_ID], cluster=False)
 
 
 def write_run(changes: DataFrame, log_path: str, run_id: int) -> None:
-    """Write one run's changed rows as partition ``run_id``, replacing only it.
-
-    A run without changes gets an empty partition.
-    """
-    replace_partition(_log_frame(changes, run_id).select(*LOG_COLUMNS), log_path, "run_id", run_id)
+    """Write one run's changed rows as its partition, replacing its earlier ones."""
+    write_runs(_log_frame(changes, run_id), log_path, [run_id])
 
 
-def write_runs(rows: DataFrame, log_path: str, cluster: bool = True) -> None:
-    """Write rows carrying ``run_id`` into their run partitions.
+def write_runs(rows: DataFrame, log_path: str, runs: list[int], cluster: bool = True) -> None:
+    """Write the rows of ``runs`` into their partitions in one commit.
 
-    Only the partitions present in ``rows`` are replaced, so a retried run
-    leaves one copy of its rows and other runs stay untouched.
+    All of ``runs`` get new rows, or none if ``rows`` has none for them; other
+    runs stay as they are.  After a stop all of them still have their old rows.
     """
-    replace_partitions(_log_frame(rows, None).select(*LOG_COLUMNS, "run_id"), log_path, "run_id",
-                       cluster=cluster)
+    commit = f"c-{uuid.uuid4().hex}"
+    out = _log_frame(rows, None).withColumn("commit", F.lit(commit))
+    (out.hint("rebalance", "run_id") if cluster else out).write.mode("append").partitionBy("run_id", "commit").parquet(log_path)
+    _record(rows.sparkSession, log_path, "run", runs, commit)
+
+
+def _read_commits(spark: SparkSession, path: str, commits: list[Commit]) -> DataFrame:
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.HISTORY.fields)
+    if not commits:
+        return spark.createDataFrame([], schemas.HISTORY)
+    rows = spark.read.schema(f"{columns}, commit string").parquet(path)
+    # Only partition columns are compared, so no other folder is read.
+    wanted = F.concat_ws("/", "run_id", "commit").isin([f"{c.run_id}/{c.commit}" for c in commits])
+    return rows.where(wanted).select(*LOG_COLUMNS, "run_id")
 
 
 def read_log(spark: SparkSession, log_path: str, before_run: int | None = None,
              from_run: int | None = None) -> DataFrame:
-    """The native log, optionally only runs before ``before_run`` (partition pruning)."""
-    if not _exists(spark, log_path):
-        return spark.createDataFrame([], schemas.HISTORY)
-    log = spark.read.schema(schemas.HISTORY).parquet(log_path)
-    if before_run is not None:
-        log = log.where(F.col("run_id") < before_run)
-    if from_run is not None:
-        log = log.where(F.col("run_id") >= from_run)
-    return log.select("drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id", "line_no",
-                      "pm_update_date_old", "fetch_status")
+    """The native log, optionally only runs before ``before_run`` and from ``from_run`` on (partition pruning)."""
+    commits = [c for run, c in committed_runs(spark, log_path).items()
+               if (before_run is None or run < before_run) and (from_run is None or run >= from_run)]
+    return _read_commits(spark, log_path, commits).select(
+        "drug_code", "pm_update_date", "detected_on", "dpd_url", "run_id", "line_no", "pm_update_date_old", "fetch_status")
+
+
+def known_before(spark: SparkSession, log_path: str, run_id: int) -> DataFrame:
+    """Each code's last known date before ``run_id``: ``drug_code, pm_update_date_old``.
+
+    Reads the latest state version that holds and the runs between it and
+    ``run_id``.  A version holds as long as no run that it covers was written
+    again.  When many runs are newer, a new version is stored first.
+    """
+    base, later = _state_parts(spark, log_path, run_id)
+    if len(later) > RUNS_SINCE_STATE:
+        upto = max(c.run_id for c in later)
+        commit = f"c-{uuid.uuid4().hex}"
+        state = _state_rows(spark, log_path, base, later).select("*", F.lit(upto).alias("run_id"), F.lit(commit).alias("commit"))
+        state.write.mode("append").partitionBy("run_id", "commit").parquet(f"{log_path.rstrip('/')}_state")
+        _record(spark, log_path, "state", [upto], commit)
+        base, later = _state_parts(spark, log_path, run_id)
+    return _state_rows(spark, log_path, base, later).select("drug_code", F.col("state_date").alias("pm_update_date_old"))
+
+
+def _state_parts(spark: SparkSession, log_path: str, run_id: int) -> tuple[Commit | None, list[Commit]]:
+    """The state version to start from, if any, and the runs to add to it."""
+    records = _records(spark, log_path)
+    runs = {r.run_id: r for r in records if r.kind == "run" and r.run_id < run_id}
+    holds = [v for v in records if v.kind == "state" and v.run_id < run_id
+             and all(r.seq < v.seq for r in runs.values() if r.run_id <= v.run_id)]
+    base = max(holds, key=lambda v: (v.run_id, v.seq), default=None)
+    return base, [r for r in runs.values() if base is None or r.run_id > base.run_id]
+
+
+def _state_rows(spark: SparkSession, log_path: str, base: Commit | None, later: list[Commit]) -> DataFrame:
+    """``seed_state`` over a state version and later runs of the log."""
+    lines = _read_commits(spark, log_path, later).select("drug_code", "pm_update_date", "detected_on", "line_no", "run_id")
+    if base is not None:
+        columns = "drug_code string, state_date date, state_run_id bigint, state_detected_on date, run_id bigint, commit string"
+        state = spark.read.schema(columns).parquet(f"{log_path.rstrip('/')}_state").where(
+            (F.col("run_id") == base.run_id) & (F.col("commit") == base.commit))
+        # A code that no run has changed yet counts as one imported line.
+        lines = lines.unionByName(state.select(
+            "drug_code", F.col("state_date").alias("pm_update_date"), F.col("state_detected_on").alias("detected_on"),
+            F.lit(None).cast("bigint").alias("line_no"), F.coalesce("state_run_id", F.lit(IMPORTED_RUN_ID)).alias("run_id")))
+    return seed_state(lines)
 
 
 def export_history_csv(rows: DataFrame, path: str) -> DataFrame:

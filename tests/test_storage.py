@@ -1,6 +1,7 @@
 """Sources and sinks: round trips, retries and resumed backfills."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -140,8 +141,6 @@ def test_state_table_merge_is_idempotent(spark, scratch):
 
 
 def test_history_export_reads_back_in_order(spark, scratch, data_dir):
-    import glob
-
     from changewatch.operators.reduce import with_position
     from changewatch.operators.state import legacy_history_import
 
@@ -221,3 +220,78 @@ def test_exported_history_can_be_imported_in_order(spark, scratch):
     history_io.export_history_csv(rows.repartitionByRange(5, "pos").sortWithinPartitions("pos"), f"{scratch}/history_csv")
     found = history_io.history_scan(spark, f"{scratch}/history_csv").orderBy("line_no").collect()
     assert [(r.line_no, r.drug_code) for r in found] == [(k, f"{k:03d}") for k in range(1, 200)]
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stop_after(monkeypatch, writes):
+    """Make the given number of writes work and the next one fail halfway: files are there, their commit isn't."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    left, plain = [writes], DataFrameWriter.parquet
+
+    def write(self, path, *args, **kwargs):
+        if left[0] == 0:
+            if "_commits" not in path:
+                plain(self, path, *args, **kwargs)
+            raise Stopped
+        left[0] -= 1
+        plain(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+
+def test_backfill_may_stop_at_any_write(spark, scratch, monkeypatch):
+    # Made-up events; the first run arrives after the others are in the log.
+    late = [(1, "a", "2024-01-01"), (1, "b", "2024-05-05")]
+    rest = [(2, "a", "2024-01-01"), (2, "b", "2024-05-05"), (3, "a", "2024-02-02"), (3, "b", None), (4, "b", "2024-05-06")]
+    line = spark.createDataFrame([(1, "b", "2024-04-04", "2024-04-05", "u")], schemas.LEGACY_HISTORY)
+    found = lambda out: sorted((r.run_id, r.drug_code, r.pm_update_date_old) for r in out.collect())
+    wanted = found(backfill.monitor_backfill(_feed(spark, *late, *rest), None, line))
+    assert (1, "a", None) in wanted and (2, "a", None) not in wanted
+    for writes in range(6):
+        log = f"{scratch}/log{writes}"
+        backfill.backfill_to_log(spark, _feed(spark, *rest), None, line, log, runs_per_job=2)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            _stop_after(patch, writes)
+            backfill.backfill_to_log(spark, _feed(spark, *late, *rest), None, line, log, runs_per_job=1)
+        assert found(backfill.backfill_to_log(spark, _feed(spark, *late, *rest), None, line, log)) == wanted
+
+
+def test_old_rows_stay_until_the_new_ones_are_complete(spark, scratch, monkeypatch):
+    change = spark.createDataFrame([("a", D(2024, 1, 1), D(2025, 1, 1), "u")], "drug_code string, pm_update_date date, detected_on date, dpd_url string")
+    history_io.write_run(change, f"{scratch}/log", 5)
+    for writes in range(2):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            _stop_after(patch, writes)
+            history_io.write_run(change.withColumn("drug_code", F.lit("b")), f"{scratch}/log", 5)
+        assert [r.drug_code for r in history_io.read_log(spark, f"{scratch}/log").collect()] == ["a"]
+    history_io.write_run(change.limit(0), f"{scratch}/log", 5)
+    assert history_io.read_log(spark, f"{scratch}/log").count() == 0 and 5 in history_io.committed_runs(spark, f"{scratch}/log")
+
+
+def test_a_cycle_reads_one_state_and_the_runs_after_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history_io, "RUNS_SINCE_STATE", 2)
+    log = f"{scratch}/log"
+    line = spark.createDataFrame([(1, "a", "2020-01-01", None, "u"), (2, "z", "2020-02-02", "2021-01-01", "u")], schemas.LEGACY_HISTORY)
+    dates = {run: f"2024-01-{run % 3 + 1:02d}" for run in range(1, 9)}
+    feed = _feed(spark, *[(run, "a", day) for run, day in dates.items()])
+    for run in dates:
+        result = cycle.run_feed_cycle(feed, log, f"{scratch}/snap", run, legacy=line if run == 1 else None)
+        assert [str(r.pm_update_date_old) for r in result.snapshot.collect()] == [dates.get(run - 1, "2020-01-01")]
+    known = history_io.known_before(spark, log, 9)
+    assert sorted((r.drug_code, str(r.pm_update_date_old)) for r in known.collect()) == [("a", dates[8]), ("z", "2020-02-02")]
+    base, later = history_io._state_parts(spark, log, 9)
+    assert base.run_id >= 6 and len(later) <= 2
+    for file in glob.glob(f"{log}/run_id=*/commit=*/*.parquet"):
+        if int(file.split("run_id=")[1].split("/")[0]) <= base.run_id:
+            with open(file, "wb") as old:  # reading it would fail now
+                old.write(b"unreadable")
+    for file in glob.glob(f"{log}/**/.*.crc", recursive=True):
+        os.remove(file)
+    assert history_io.known_before(spark, log, 9).count() == 2
+    # When an older run is written again, state versions that cover it no longer hold.
+    history_io.write_run(spark.createDataFrame([], schemas.HISTORY), log, 2)
+    assert history_io._state_parts(spark, log, 9)[0] is None or history_io._state_parts(spark, log, 9)[0].run_id < 2
