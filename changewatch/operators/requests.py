@@ -76,8 +76,12 @@ def resolve_attempts(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES)
     change a minimum, so the log needs no separate de-duplication here.
     The check's keys come from its first request.
     """
-    feats = request_features(fetches, max_retries)
-    resolved = feats.groupBy("check_id").agg(
+    return resolve_features(request_features(fetches, max_retries))
+
+
+def resolve_features(features: DataFrame) -> DataFrame:
+    """``resolve_attempts`` from the values that ``request_features`` gives for each request."""
+    resolved = features.groupBy("check_id").agg(
         F.min(F.struct("attempt", "fetch_id", "run_id", "drug_code", "checked_on", "url")).alias("_first"),
         F.min(F.when(F.col("decides"),
                      F.struct("attempt", "fetch_id", "status", "date_text", "rule"))).alias("_d"),

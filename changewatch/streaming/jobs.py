@@ -31,7 +31,7 @@ def fetch_log_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = monitor.start_request_store(spark, table_path(folder, "page_fetches"),
                                         f"{base}/requests", f"{base}/checkpoint_requests")
     store.awaitTermination()
-    q = monitor.start_request_changes(spark, f"{base}/requests", f"{base}/seed",
-                                      f"{base}/changes", f"{base}/checkpoint_changes")
+    q = monitor.start_changes(spark, f"{base}/requests/reduced", f"{base}/seed",
+                              f"{base}/changes", f"{base}/checkpoint_changes")
     q.awaitTermination()
     return monitor.resolve_change_log(spark, f"{base}/changes")

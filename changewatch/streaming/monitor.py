@@ -1,10 +1,11 @@
 """Streaming monitors: the check feed or the request log in, a change log out.
 
-Both streams end in the same keyed state (``state.update_code_state``),
-grouped by the trimmed code, with no timeout: a code's state is never
-expired, since forgetting it would announce the product again as a first
-sighting.  The output is an append-only change log of ``add``/``remove`` rows
-written by the exactly-once file sink; ``resolve_change_log`` turns it into
+Both streams have two stages.  The first reduces each batch to one observation
+per code and run and stores them.  The second folds them into keyed state
+(``state.CodeState``), grouped by the trimmed code, with no timeout: a code's
+state is never expired, since forgetting it would announce the product again as
+a first sighting.  The output is an append-only change log of ``add``/``remove``
+rows written by the exactly-once file sink; ``resolve_change_log`` turns it into
 the current change list.  Stopping and restarting from the checkpoint folder
 neither repeats nor loses a change.
 """
@@ -17,19 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewatch import schemas
-from changewatch.functions import normalize_code, strict_date
+from changewatch.functions import normalize_code
+from changewatch.operators.observe import dedup_observations, reduce_observations
 from changewatch.operators.reduce import first_by
-from changewatch.sources import history as history_io
-from changewatch.sources.tables import replace_partitions
-from changewatch.operators.requests import request_features
+from changewatch.operators.requests import observation_project, request_features, resolve_features
 from changewatch.operators.state import last_known, legacy_history_import
+from changewatch.sources.tables import path_exists, replace_partitions
 from changewatch.streaming import state as _state_module
-from changewatch.streaming.state import INPUT_SCHEMA, OUTPUT_SCHEMA, STATE_SCHEMA, update_code_state
+from changewatch.streaming.state import INPUT_SCHEMA, OUTPUT_SCHEMA, CodeState
 
-# The state function is shipped to Python workers by value, so executors need
-# only PySpark and pandas, not this package.
+# The state functions are shipped to Python workers by value, so executors need
+# only PySpark, not this package.
 cloudpickle.register_pickle_by_value(_state_module)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None):
     """A Parquet file stream over a folder of files, or over one file."""
@@ -53,83 +57,67 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def write_seed(legacy: DataFrame, path: str) -> None:
     """Write each code's last known date, the streams' starting state."""
-    (last_known(legacy_history_import(legacy))
-     .select("drug_code", F.col("pm_update_date_old").alias("seed_date"))
-     .write.mode("overwrite").parquet(path))
-
-
-def _stateful(rows: DataFrame, seed: DataFrame) -> DataFrame:
-    joined = rows.join(seed, "drug_code", "left").select(*INPUT_SCHEMA.fieldNames())
-    return joined.groupBy("drug_code").applyInPandasWithState(
-        update_code_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-
-
-def feed_rows(feed: DataFrame) -> DataFrame:
-    """Feed events as state input: each event is a decided single-request check."""
-    return feed.select(
-        normalize_code("drug_code").alias("drug_code"), "run_id",
-        F.col("event_id").alias("check_id"), F.lit(1).alias("attempt"),
-        F.col("event_id").alias("fetch_id"), F.lit(True).alias("decides"),
-        F.col("fetch_status").alias("status"),
-        strict_date("pm_update_date").alias("pm_date"), "dpd_url", "checked_on")
-
-
-def request_rows(fetches: DataFrame) -> DataFrame:
-    """Requests as state input: rules evaluated, page bodies dropped."""
-    f = request_features(fetches)
-    dated = F.col("status").isin("OK", "OK_FALLBACK")
-    return f.select(
-        normalize_code("drug_code").alias("drug_code"), "run_id", "check_id", "attempt",
-        "fetch_id", "decides", "status",
-        F.when(dated, strict_date("date_text")).alias("pm_date"),
-        F.col("url").alias("dpd_url"), "checked_on")
-
-
-def reduce_feed_batch(rows: DataFrame) -> DataFrame:
-    """One best event per code and run within a batch of feed rows.
-
-    The same order as the batch reduction (a null date first, then the later
-    date, the smaller status, the smaller event id), as a partial aggregate:
-    the hot code's many events are folded on each partition before the
-    shuffle.  The best of a union is the best of the parts' bests, so the
-    state can merge batch results in any order.
-    """
-    d = F.col("pm_date")
-    order = [d.isNotNull(), -F.unix_date(d), F.col("status"), F.col("check_id")]
-    return first_by(rows, ["drug_code", "run_id"], order, list(INPUT_SCHEMA.fieldNames()[:-1]))
+    (last_known(legacy_history_import(legacy)).where("drug_code is not null")
+     .select("drug_code", "pm_update_date_old").write.mode("overwrite").parquet(path))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch_id")
 
 
+def _observed(rows: DataFrame, source_id: str, version: int) -> DataFrame:
+    """Observations, one per code and run, as input of the state."""
+    return rows.select("drug_code", "run_id", F.lit(version).cast("bigint").alias("version"), F.col(source_id).alias("source_id"),
+                       "fetch_status", "pm_update_date", "dpd_url", "checked_on")
+
+
+def _started(writer, spark: SparkSession, available_now: bool) -> StreamingQuery:
+    # Map state needs the RocksDB store.  A query keeps the settings it starts with.
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def start_changes(spark: SparkSession, reduced_path: str, seed_path: str, out_path: str,
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Second stage: fold the stored observations into per-code state.
+
+    The seed is read in the first batch of the stream only.
+    """
+    if not path_exists(spark, reduced_path):
+        # Nothing arrived yet: an empty table gives the stream its folder.
+        _write_batch(spark.createDataFrame([], INPUT_SCHEMA), reduced_path, -1)
+    stream = spark.readStream.schema(INPUT_SCHEMA).parquet(reduced_path)
+    seed = spark.read.schema("drug_code string, pm_update_date_old date").parquet(seed_path)
+    out = stream.groupBy("drug_code").transformWithState(
+        CodeState(), OUTPUT_SCHEMA, "append", "none", initialState=seed.groupBy("drug_code"))
+    writer = (out.writeStream.format("parquet").option("path", out_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _started(writer, spark, available_now)
+
+
 def start_feed_reduce(spark: SparkSession, feed_path: str, reduced_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """First stage of the feed stream: store each batch reduced per code and run.
 
-    A retried batch replaces its own ``batch_id`` partition; should the next
-    stage read a batch twice, the state's minimum makes the copy harmless.
+    The reduction is the batch job's, a partial aggregate: the hot code's many
+    events are folded on each partition before the shuffle.  The best of a
+    union is the best of the parts' bests, so the state can take batches in any
+    order.  A retried batch replaces its own ``batch_id`` partition; should the
+    next stage read a batch twice, the copy changes nothing.
     """
-    stream = _file_stream(spark, schemas.CHECK_FEED, feed_path, max_files_per_trigger)
-    writer = (feed_rows(stream).writeStream
-              .foreachBatch(lambda batch, batch_id: _write_batch(
-                  reduce_feed_batch(batch), reduced_path, batch_id))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        events = dedup_observations(batch.where("drug_code is not null"))
+        _write_batch(_observed(events, "event_id", 0), reduced_path, batch_id)
 
-def start_feed_changes(spark: SparkSession, reduced_path: str, seed_path: str, out_path: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Second stage: fold the reduced feed rows into per-code state."""
-    schema = feed_rows(spark.createDataFrame([], schemas.CHECK_FEED)).schema
-    stream = spark.readStream.schema(schema).parquet(reduced_path)
-    out = _stateful(stream, spark.read.parquet(seed_path))
-    writer = (out.writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    stream = _file_stream(spark, schemas.CHECK_FEED, feed_path, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _started(writer, spark, available_now)
 
 
 def start_feed_stream(spark: SparkSession, feed_path: str, seed_path: str, out_path: str,
@@ -141,56 +129,12 @@ def start_feed_stream(spark: SparkSession, feed_path: str, seed_path: str, out_p
     and the per-code state.  With ``available_now`` the second starts when the
     first has read everything; otherwise both run side by side.
     """
-    reduced = f"{checkpoint.rstrip('/')}/reduced"
-    first = start_feed_reduce(spark, feed_path, reduced, f"{checkpoint.rstrip('/')}/ck_reduce",
+    base = checkpoint.rstrip("/")
+    first = start_feed_reduce(spark, feed_path, f"{base}/reduced", f"{base}/ck_reduce",
                               max_files_per_trigger, available_now)
     if available_now:
         first.awaitTermination()
-    if not _exists_path(spark, reduced):
-        # Nothing arrived yet: an empty table gives the second stage its folder.
-        _write_batch(feed_rows(spark.createDataFrame([], schemas.CHECK_FEED)), reduced, -1)
-    second = start_feed_changes(spark, reduced, seed_path, out_path,
-                                f"{checkpoint.rstrip('/')}/ck_state", available_now)
-    return [first, second]
-
-
-def _exists_path(spark: SparkSession, path: str) -> bool:
-    return history_io._exists(spark, path)
-
-
-def reduce_request_batch(rows: DataFrame) -> DataFrame:
-    """Shrink one batch of compact requests before the per-code state sees it.
-
-    Per check (a handful of requests): the first request and the first deciding
-    request.  A check whose attempt 1 and deciding request are both in the
-    batch is complete; complete checks are reduced to one best row per code
-    and run with a partial aggregate, so a hot code's many checks fold before
-    the shuffle.  Other checks (continued from an earlier batch, or still
-    without a decision) pass as their first and deciding requests, which is
-    all the state needs to finish them later.
-    """
-    names = [c for c in INPUT_SCHEMA.fieldNames() if c != "seed_date"]
-    req = F.struct(*[F.col(c) for c in ("attempt", "fetch_id", *[n for n in names
-                                                                 if n not in ("attempt", "fetch_id")])])
-    per_check = rows.groupBy("check_id").agg(
-        F.min(req).alias("first"),
-        F.min(F.when(F.col("decides"), req)).alias("dec"))
-    complete = (F.col("first.attempt") == 1) & F.col("dec").isNotNull()
-    dated = F.col("dec.status").isin("OK", "OK_FALLBACK")
-    done = per_check.where(complete).select(
-        F.col("first.drug_code").alias("drug_code"), F.col("first.run_id").alias("run_id"),
-        "check_id", F.lit(1).alias("attempt"), F.col("first.fetch_id").alias("fetch_id"),
-        F.lit(True).alias("decides"), F.col("dec.status").alias("status"),
-        F.when(dated, F.col("dec.pm_date")).alias("pm_date"),
-        F.col("first.dpd_url").alias("dpd_url"), F.col("first.checked_on").alias("checked_on"))
-    d = F.col("pm_date")
-    best = first_by(done, ["drug_code", "run_id"],
-                    [d.isNotNull(), -F.unix_date(d), F.col("status"), F.col("check_id")], names)
-    open_checks = per_check.where(~complete)
-    firsts = open_checks.select(*[F.col(f"first.{n}").alias(n) for n in names])
-    deciders = open_checks.where(F.col("dec").isNotNull()).select(
-        *[F.col(f"dec.{n}").alias(n) for n in names])
-    return best.select(*names).unionByName(firsts).unionByName(deciders)
+    return [first, start_changes(spark, f"{base}/reduced", seed_path, out_path, f"{base}/ck_state", available_now)]
 
 
 def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
@@ -199,47 +143,31 @@ def start_request_store(spark: SparkSession, fetches_path: str, store_path: str,
     """First stage of the request-log stream.
 
     Each batch's requests are stored first, compact (rules applied, page
-    bodies dropped), below ``<store_path>/requests``.  Each check with a request in
-    the batch is then read back whole, with its requests of earlier batches, so
-    a late copy or an early answer can't undo a decision; the checks are reduced
-    (``reduce_request_batch``) and written below ``<store_path>/reduced`` for the
-    stateful stage.  A retried batch replaces its own ``batch_id`` partitions.
+    bodies dropped), below ``<store_path>/requests``, by run.  Every code and run
+    with a request in the batch is then resolved anew from all its stored
+    requests, and its observation is written below ``<store_path>/reduced``, where
+    it replaces the one of earlier batches.  So neither the order of requests nor
+    how they are cut into batches changes the result, and a batch reads only the
+    runs that it has requests of.  A retried batch replaces its own partitions.
     """
-    requests_path, reduced_path = f"{store_path}/requests", f"{store_path}/reduced"
-    rows = request_rows(_file_stream(spark, schemas.PAGE_FETCHES, fetches_path,
-                                     max_files_per_trigger))
+    requests_path = f"{store_path}/requests"
+    stream = _file_stream(spark, schemas.PAGE_FETCHES, fetches_path, max_files_per_trigger)
+    compact = request_features(stream.where("drug_code is not null")).withColumn("code", normalize_code("drug_code"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in compact.schema.fields)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, requests_path, batch_id)
-        if not _exists_path(spark, requests_path):
-            return
-        stored = spark.read.parquet(requests_path).where(F.col("batch_id") <= batch_id)
-        own = stored.where(F.col("batch_id") == batch_id)
-        # A check belongs to one run, so only the batch's runs are read again.
-        first, last = own.agg(F.min("run_id"), F.max("run_id")).first()
-        whole = (stored.where(F.col("run_id").between(first, last))
-                 .join(own.select("check_id").distinct(), "check_id", "left_semi").drop("batch_id"))
-        _write_batch(reduce_request_batch(whole), reduced_path, batch_id)
-
-    writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    if not _exists_path(spark, reduced_path):
-        _write_batch(request_rows(spark.createDataFrame([], schemas.PAGE_FETCHES)), reduced_path, -1)
-    return query
-
-
-def start_request_changes(spark: SparkSession, store_path: str, seed_path: str, out_path: str,
-                          checkpoint: str) -> StreamingQuery:
-    """Second stage: fold the reduced request rows into per-code state."""
-    schema = request_rows(spark.createDataFrame([], schemas.PAGE_FETCHES)).schema
-    stream = spark.readStream.schema(schema).parquet(f"{store_path}/reduced")
-    out = _stateful(stream, spark.read.parquet(seed_path))
-    return (out.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("run_id", "batch_id").parquet(requests_path))
+        stored = spark.read.schema(f"{columns}, batch_id bigint").parquet(requests_path)
+        own = stored.where(F.col("batch_id") == batch_id).select("run_id", "code").distinct()
+        runs = [r.run_id for r in own.select("run_id").distinct().collect()]
+        whole = stored.where(F.col("run_id").isin(runs) & (F.col("batch_id") <= batch_id)).join(own, ["run_id", "code"], "left_semi")
+        checks = reduce_observations(observation_project(resolve_features(whole)), "check_id")
+        _write_batch(_observed(checks, "check_id", batch_id), f"{store_path}/reduced", batch_id)
+
+    writer = compact.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _started(writer, spark, available_now)
 
 
 def resolve_change_log(spark: SparkSession, out_path: str) -> DataFrame:

@@ -1,186 +1,94 @@
 """Per-code state of the streaming monitor.
 
-The state of one code is small: the best observation of each run it was
-seen in (one per run), the rows of checks still without a deciding request,
-the seed date from the history, and the changes already emitted.  Arriving
-rows, already folded by batch, are reduced one Arrow chunk at a time; the code's change
-list is then recomputed over its runs and only the difference with what was
-emitted before goes out, as ``add`` or ``remove`` rows with a per-code
-sequence number.  A late event therefore lands in its own run's place, and
-the latest row per ``(drug_code, run_id)`` in the change log is the truth.
+The state of one code is a list of its observations, at least one for each run
+that it was seen in, and the last known date from before the first run, which is
+read once, when the stream starts.  A code's changes follow from those alone, so
+each batch only adds observations of the runs that it touches, and gives out the
+changes that differ now as ``add`` or ``remove`` rows with a per-code sequence
+number.  A late event
+therefore lands in its own run's place, and the latest row per
+``(drug_code, run_id)`` in the change log is the truth.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from collections.abc import Iterator
-
-import pandas as pd
-
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-# Rows entering the state function: one request (or one feed event, which is
-# a check with a single deciding request).
-INPUT_SCHEMA = StructType([
-    StructField("drug_code", StringType()),
-    StructField("run_id", LongType()),
-    StructField("check_id", LongType()),
-    StructField("attempt", IntegerType()),
-    StructField("fetch_id", LongType()),
-    StructField("decides", BooleanType()),
-    StructField("status", StringType()),
-    StructField("pm_date", DateType()),
-    StructField("dpd_url", StringType()),
-    StructField("checked_on", DateType()),
-    StructField("seed_date", DateType()),
-])
-
-OUTPUT_SCHEMA = StructType([
-    StructField("drug_code", StringType()),
-    StructField("run_id", LongType()),
-    StructField("pm_update_date", DateType()),
-    StructField("pm_update_date_old", DateType()),
-    StructField("detected_on", DateType()),
-    StructField("dpd_url", StringType()),
-    StructField("fetch_status", StringType()),
-    StructField("op", StringType()),
-    StructField("seq", LongType()),
-])
-
-STATE_SCHEMA = StructType([StructField("blob", StringType())])
-
-_OUT_COLS = [f.name for f in OUTPUT_SCHEMA.fields]
-_ROW_COLS = ["run_id", "check_id", "attempt", "fetch_id", "decides", "status", "pm_date",
-             "dpd_url", "checked_on"]
-
-
-def _iso(d) -> str | None:
-    if d is None or (not isinstance(d, str) and pd.isna(d)):
-        return None
-    if isinstance(d, str):
-        return d
-    return (d.date() if isinstance(d, pd.Timestamp) else d).isoformat()
-
-
-def _day(s: str | None) -> dt.date | None:
-    return None if s is None else dt.date.fromisoformat(s)
-
-
-def _obs_key(o: dict) -> tuple:
-    # Null date first, then the later date, then the smaller status text, then
-    # the smaller check id: the same order as the batch reduction.
-    d = o["pm_date"]
-    return (d is not None, -(dt.date.fromisoformat(d).toordinal()) if d else 0, o["status"],
-            o["check_id"])
-
-
-def _resolve_records(recs: list[dict]) -> tuple[list[dict], list[dict]]:
-    """Reduce request rows to one best decided observation per run, and the rows
-    of checks that have no deciding request yet."""
-    by_check: dict[int, list[dict]] = {}
-    for r in recs:
-        by_check.setdefault(int(r["check_id"]), []).append(r)
-    best: dict[int, dict] = {}
-    open_recs: list[dict] = []
-    for cid, rs in by_check.items():
-        rs.sort(key=lambda r: (r["attempt"], r["fetch_id"]))
-        dec = next((r for r in rs if r["decides"]), None)
-        if dec is None:
-            open_recs.extend(rs)
-            continue
-        first = rs[0]
-        o = {"run_id": int(first["run_id"]), "check_id": cid, "status": dec["status"],
-             "pm_date": _iso(dec["pm_date"]) if dec["status"] in ("OK", "OK_FALLBACK") else None,
-             "dpd_url": first["dpd_url"], "checked_on": _iso(first["checked_on"])}
-        cur = best.get(o["run_id"])
-        if cur is None or _obs_key(o) < _obs_key(cur):
-            best[o["run_id"]] = o
-    return list(best.values()), open_recs
-
-
-def _open_observations(open_recs: list[dict]) -> list[dict]:
-    """Checks without a deciding request count as FAILED with no date."""
-    first: dict[int, dict] = {}
-    for r in sorted(open_recs, key=lambda r: (r["check_id"], r["attempt"], r["fetch_id"])):
-        first.setdefault(int(r["check_id"]), r)
-    return [{"run_id": int(f["run_id"]), "check_id": cid, "status": "FAILED", "pm_date": None,
-             "dpd_url": f["dpd_url"], "checked_on": _iso(f["checked_on"])}
-            for cid, f in first.items()]
-
-
-def _changes(best: dict[int, dict], seed: str | None) -> dict[int, dict]:
-    state = seed
-    out = {}
-    for run in sorted(best):
-        o = best[run]
-        d = o["pm_date"]
-        if d is not None and d != state:
-            out[run] = {"pm_update_date": d, "pm_update_date_old": state,
-                        "detected_on": o["checked_on"], "dpd_url": o["dpd_url"],
-                        "fetch_status": o["status"]}
-            state = d
-    return out
-
-
-def _record(r: dict) -> dict:
-    return {"run_id": int(r["run_id"]), "check_id": int(r["check_id"]), "attempt": int(r["attempt"]),
-            "fetch_id": int(r["fetch_id"]), "decides": bool(r["decides"]), "status": r["status"],
-            "pm_date": _iso(r["pm_date"]), "dpd_url": r["dpd_url"],
-            "checked_on": _iso(r["checked_on"])}
-
-
-def update_code_state(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function: fold a code's new rows into its state."""
-    code = key[0]
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
-        st = {"seed": None, "seeded": False, "best": {}, "open": [], "emitted": {}, "seq": 0}
-    best = {int(k): v for k, v in st["best"].items()}
-    open_recs: list[dict] = st["open"]
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        if not st["seeded"]:
-            st["seed"] = _iso(chunk["seed_date"].iloc[0])
-            st["seeded"] = True
-        recs = open_recs + [_record(r) for r in chunk[_ROW_COLS].to_dict("records")]
-        decided, open_recs = _resolve_records(recs)
-        for o in decided:
-            cur = best.get(o["run_id"])
-            if cur is None or _obs_key(o) < _obs_key(cur):
-                best[o["run_id"]] = o
-    effective = dict(best)
-    for o in _open_observations(open_recs):
-        cur = effective.get(o["run_id"])
-        if cur is None or _obs_key(o) < _obs_key(cur):
-            effective[o["run_id"]] = o
-    now = _changes(effective, st["seed"])
-    before = {int(k): v for k, v in st["emitted"].items()}
-    out = []
-    seq = st["seq"]
-    for run in sorted(set(now) | set(before)):
-        if now.get(run) == before.get(run):
-            continue
-        seq += 1
-        row = now.get(run) or before[run]
-        out.append({"drug_code": code, "run_id": run,
-                    "pm_update_date": _day(row["pm_update_date"]),
-                    "pm_update_date_old": _day(row["pm_update_date_old"]),
-                    "detected_on": _day(row["detected_on"]), "dpd_url": row["dpd_url"],
-                    "fetch_status": row["fetch_status"],
-                    "op": "add" if run in now else "remove", "seq": seq})
-    st.update({"best": {str(k): v for k, v in best.items()}, "open": open_recs,
-               "emitted": {str(k): v for k, v in now.items()}, "seq": seq})
-    state.update((json.dumps(st),))
-    if out:
-        yield pd.DataFrame(out, columns=_OUT_COLS)
+from typing import Any
+
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+#: An observation of a code in a run, as far as its batch knows.  One of a greater
+#: ``version`` replaces the one before it; of two with the same, the first by the
+#: monitor's order counts.
+OBSERVATION = ("version bigint, source_id bigint, fetch_status string, pm_update_date date, "
+               "dpd_url string, checked_on date")
+INPUT_SCHEMA = f"drug_code string, run_id bigint, {OBSERVATION}"
+OUTPUT_SCHEMA = ("drug_code string, run_id bigint, pm_update_date date, pm_update_date_old date, "
+                 "detected_on date, dpd_url string, fetch_status string, op string, seq bigint")
+
+_OUT = Row(*[column.split()[0] for column in OUTPUT_SCHEMA.split(", ")])
+VERSION, SOURCE, STATUS, DATE, URL, DAY = range(6)
+
+
+def _order(seen: tuple) -> tuple:
+    # The greatest version first; then a null date, the later date, the smaller
+    # status text and the smaller id, as in the batch reduction.
+    date = seen[DATE]
+    return -seen[VERSION], date is not None, -date.toordinal() if date else 0, seen[STATUS], seen[SOURCE]
+
+
+def _keep_first(runs: dict[int, tuple], row: tuple) -> bool:
+    """Put an observation, behind its run, into ``runs`` unless a better one is there."""
+    run, *seen = row
+    if run in runs and _order(seen) >= _order(runs[run]):
+        return False
+    runs[run] = tuple(seen)
+    return True
+
+
+def changes(runs: dict[int, tuple], known: Any) -> dict[int, tuple]:
+    """By run, the date, the date before it, and the day, link and status of each change."""
+    found = {}
+    for run in sorted(runs):
+        seen = runs[run]
+        if seen[DATE] is not None and seen[DATE] != known:
+            found[run] = (seen[DATE], known, seen[DAY], seen[URL], seen[STATUS])
+            known = seen[DATE]
+    return found
+
+
+class CodeState(StatefulProcessor):
+    """Folds a code's new observations into its state and gives out what changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getListState("seen", f"run_id bigint, {OBSERVATION}")
+        self.known = handle.getValueState("known", "pm_update_date date")
+        self.last_seq = handle.getValueState("last_seq", "seq bigint")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: Any) -> None:
+        self.known.update((initialState["pm_update_date_old"],))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        known = self.known.get()[0] if self.known.exists() else None
+        runs: dict[int, tuple] = {}
+        stored = [_keep_first(runs, tuple(row)) for row in self.seen.get()]
+        before = changes(runs, known)
+        new = [(row["run_id"], row["version"], row["source_id"], row["fetch_status"], row["pm_update_date"], row["dpd_url"], row["checked_on"])
+               for row in rows]
+        touched = {row[0] for row in new if _keep_first(runs, row)}
+        if len(stored) > 2 * len(runs):  # replaced observations are in the majority
+            self.seen.put([(run, *seen) for run, seen in runs.items()])
+        elif touched:
+            self.seen.appendList([(run, *runs[run]) for run in touched])
+        now = changes(runs, known)
+        differ = [run for run in sorted(now.keys() | before.keys()) if now.get(run) != before.get(run)]
+        if differ:
+            seq = self.last_seq.get()[0] if self.last_seq.exists() else 0
+            self.last_seq.update((seq + len(differ),))
+            for seq, run in enumerate(differ, seq + 1):
+                op = "add" if run in now else "remove"
+                yield _OUT(key[0], run, *(now.get(run) or before[run]), op, seq)
+
+    def close(self) -> None:
+        pass

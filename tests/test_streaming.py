@@ -1,7 +1,9 @@
 """Streams over files that arrive in batches, with a stop and a restart."""
 
+import glob
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -58,7 +60,7 @@ def test_request_stream_restart_equals_replay(spark, data_dir, scratch):
     _split(fetches, "fetch_id", 5, src, 0, 2)
     for _ in range(2):
         monitor.start_request_store(spark, src, store, f"{scratch}/ck1", 1).awaitTermination()
-        monitor.start_request_changes(spark, store, seed, out, f"{scratch}/ck2").awaitTermination()
+        monitor.start_changes(spark, f"{store}/reduced", seed, out, f"{scratch}/ck2").awaitTermination()
         _split(fetches, "fetch_id", 5, src, 2, 5)
     got = _rows(monitor.resolve_change_log(spark, out))
     pf = spark.read.parquet(f"{folder}/page_fetches.parquet")
@@ -84,32 +86,48 @@ def test_request_stream_any_batching(spark, data_dir, cuts, per_trigger):
         pq.write_table(fetches.slice(lo, hi - lo), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     monitor.write_seed(legacy, f"{base}/seed")
-    monitor.start_request_store(spark, src, f"{base}/store", f"{base}/ck1", per_trigger)
-    monitor.start_request_changes(spark, f"{base}/store", f"{base}/seed", f"{base}/out",
-                                  f"{base}/ck2").awaitTermination()
+    monitor.start_request_store(spark, src, f"{base}/store", f"{base}/ck1", per_trigger).awaitTermination()
+    monitor.start_changes(spark, f"{base}/store/reduced", f"{base}/seed", f"{base}/out",
+                          f"{base}/ck2").awaitTermination()
     got = _rows(monitor.resolve_change_log(spark, f"{base}/out"))
     want = _rows(backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"),
                                            legacy))
     assert got == want
 
 
-def test_late_copies_and_early_answers_change_nothing(spark, data_dir, scratch):
-    # The requests are real rows of the log in a made-up order of arrival.
-    folder = f"{data_dir}/sf0.001"
-    fetches = pq.read_table(f"{folder}/page_fetches.parquet").sort_by([("fetch_id", "ascending")])
-    legacy = spark.read.parquet(f"{folder}/monograph_history.parquet")
-    attempt = fetches["attempt"].to_numpy()
-    later, first = fetches.filter(attempt > 1), fetches.filter(attempt == 1)
+def _read_stream(spark, scratch, per_trigger=1):
+    monitor.start_request_store(spark, f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck1", per_trigger).awaitTermination()
+    monitor.start_changes(spark, f"{scratch}/store/reduced", f"{scratch}/seed", f"{scratch}/out", f"{scratch}/ck2").awaitTermination()
+    return _rows(monitor.resolve_change_log(spark, f"{scratch}/out"))
+
+
+def test_requests_in_any_order_give_the_batch_result(spark, data_dir, scratch):
+    # Real rows of the log in a made-up order: some checks get their last request first.
+    folder = f"{data_dir}/odd"
+    fetches = pq.read_table(f"{folder}/page_fetches.parquet")
+    order = np.random.default_rng(1).permutation(fetches.num_rows)
     os.makedirs(f"{scratch}/src")
-    for i, part in enumerate((later, first, first)):
-        pq.write_table(part, f"{scratch}/src/part-{i}.parquet")
-        os.utime(f"{scratch}/src/part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    legacy = spark.read.parquet(f"{folder}/monograph_history.parquet")
     monitor.write_seed(legacy, f"{scratch}/seed")
-    for last in (False, True):
-        monitor.start_request_store(spark, f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck1", 1)
-        monitor.start_request_changes(spark, f"{scratch}/store", f"{scratch}/seed", f"{scratch}/out",
-                                      f"{scratch}/ck2").awaitTermination()
-        if not last:  # the first attempts once more, after all decisions
-            pq.write_table(first, f"{scratch}/src/part-9.parquet")
-    want = backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"), legacy)
-    assert _rows(monitor.resolve_change_log(spark, f"{scratch}/out")) == _rows(want)
+    for half in np.array_split(order, 2):
+        for i, part in enumerate(np.array_split(half, 3)):
+            pq.write_table(fetches.take(part), f"{scratch}/src/part-{half[0]}-{i}.parquet")
+        got = _read_stream(spark, scratch, per_trigger=2)
+    assert got == _rows(backfill.monitor_backfill(None, spark.read.parquet(f"{folder}/page_fetches.parquet"), legacy))
+
+
+def test_a_late_copy_reads_only_its_own_run(spark, data_dir, scratch):
+    fetches = pq.read_table(f"{data_dir}/sf0.001/page_fetches.parquet")
+    os.makedirs(f"{scratch}/src")
+    pq.write_table(fetches, f"{scratch}/src/part-0.parquet")
+    monitor.write_seed(spark.read.parquet(f"{data_dir}/sf0.001/monograph_history.parquet"), f"{scratch}/seed")
+    before = _read_stream(spark, scratch)
+    runs = fetches["run_id"].to_numpy()
+    for file in glob.glob(f"{scratch}/store/requests/run_id=*/*/.*.crc"):
+        os.remove(file)
+    for file in glob.glob(f"{scratch}/store/requests/run_id=*/*/*.parquet"):
+        if int(file.split("run_id=")[1].split("/")[0]) not in (runs.min(), runs.max()):
+            with open(file, "wb") as other:  # reading it would fail now
+                other.write(b"unreadable")
+    pq.write_table(fetches.filter((runs == runs.min()) | (runs == runs.max())), f"{scratch}/src/part-1.parquet")
+    assert _read_stream(spark, scratch) == before
