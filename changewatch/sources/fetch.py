@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch import schemas
@@ -36,7 +36,8 @@ from changewatch.functions.status import (
     RETRY_ERROR_CLASSES,
     RETRY_HTTP_STATUSES,
 )
-from changewatch.sources.tables import replace_partitions
+from changewatch.session import shared_dir
+from changewatch.sources.tables import path_exists, replace_partitions
 
 Transport = Callable[[str], tuple[int, str]]
 
@@ -103,6 +104,10 @@ def _fetch_partitions(transport_factory: Callable[[], Transport], max_retries: i
     return run
 
 
+def host_of(url: str) -> Column:
+    return F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit(""))
+
+
 def new_checks(codes: DataFrame) -> DataFrame:
     """Checks to make, from ``run_id, run_date, url_template, drug_code``.
 
@@ -129,7 +134,7 @@ def request_checks(checks: DataFrame, transport_factory: Callable[[], Transport]
     Rows are grouped by URL host before fetching; ``fetch_id`` is derived from
     the check and the attempt.
     """
-    host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
+    host = host_of("url")
     grouped = (checks.repartition(partitions, host) if partitions
                else checks.repartition(host)).sortWithinPartitions("drug_code")
     fn = _fetch_partitions(transport_factory, max_retries, min_interval, sleep)
@@ -155,5 +160,31 @@ def fetch_to_log(log: DataFrame, path: str) -> DataFrame:
     return stored.select(*_FETCH_COLUMNS)
 
 
+def fetch_in_parts(checks: DataFrame, path: str, transport_factory: Callable[[], Transport],
+                   codes_per_part: int = 200, **pacing) -> DataFrame:
+    """Make the checks of a run that the request log at ``path`` doesn't have yet, and return the log.
+
+    ``checks`` come from ``new_checks``, ``pacing`` goes on to ``request_checks``.
+    They are made in parts of at most ``codes_per_part`` codes of each host, and
+    each part's requests are added to the log in one commit before the next part
+    starts.  A failed task, or a stop, repeats only the requests of its own part:
+    every check that is made leaves at least one request in the log.
+    """
+    spark = checks.sparkSession
+    shared_dir(spark)
+    if path_exists(spark, path):
+        made = spark.read.schema(schemas.PAGE_FETCHES).parquet(path).select("run_id", "check_id").distinct()
+        checks = checks.join(made, ["run_id", "check_id"], "left_anti")
+    # The monitor asks one host for one page at a time, so a host's codes are few
+    # enough to be numbered together.
+    turn = F.row_number().over(Window.partitionBy(host_of("url")).orderBy("run_id", "drug_code"))
+    # Kept, since the checks left to make change with every part.
+    open_checks = checks.withColumn("part", ((turn - 1) / codes_per_part).cast("int")).checkpoint()
+    for part in range((open_checks.agg(F.max("part")).first()[0] or 0) + 1 if not open_checks.isEmpty() else 0):
+        requests = request_checks(open_checks.where(F.col("part") == part).drop("part"), transport_factory, **pacing)
+        requests.write.mode("append").partitionBy("run_id").parquet(path)
+    return spark.read.schema(schemas.PAGE_FETCHES).parquet(path).select(*_FETCH_COLUMNS)
+
+
 # Python workers receive this module by value; executors need only PySpark.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,11 +3,12 @@
 import datetime as dt
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from changewatch.operators.requests import observation_project, resolve_attempts
-from changewatch.sources.fetch import fetch_check, fetch_to_log, page_fetch
+from changewatch.sources.fetch import fetch_check, fetch_in_parts, fetch_to_log, new_checks, page_fetch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,3 +73,35 @@ def test_page_fetch_resolves_like_the_log(spark, scratch):
     again = fetch_to_log(page_fetch(codes, 7, dt.date(2025, 1, 2), "https://h.example.org/dpd?code={code}",
                                     stub_factory, sleep=lambda s: None), f"{scratch}/fetches")
     assert again.count() == n
+
+
+class Counted:
+    """A transport that notes each page it is asked for and fails once, at a given page."""
+
+    def __init__(self, notes, fails_at=None):
+        self.notes, self.fails_at = notes, fails_at
+
+    def __call__(self):
+        def transport(url):
+            code = url.rsplit("=", 1)[1]
+            if code == self.fails_at:
+                raise KeyboardInterrupt  # the worker dies; it isn't an answer of the site
+            with open(self.notes, "a") as notes:
+                notes.write(f"{code}\n")
+            return 200, f"Product Monograph Date: 2024-01-{int(code) + 1:02d}"
+
+        return transport
+
+
+def test_a_stop_repeats_only_the_part_it_hit(spark, scratch):
+    codes = [f"{k:03d}" for k in range(20)]
+    rows = [(c, 7, dt.date(2025, 1, 2), "https://h.example.org/dpd?code={code}") for c in codes]
+    checks = new_checks(spark.createDataFrame(rows, "drug_code string, run_id long, run_date date, url_template string"))
+    args = {"codes_per_part": 5, "sleep": lambda s: None, "min_interval": 0}
+    with pytest.raises(Exception):
+        fetch_in_parts(checks, f"{scratch}/log", Counted(f"{scratch}/notes", "013"), **args)
+    log = fetch_in_parts(checks, f"{scratch}/log", Counted(f"{scratch}/notes"), **args)
+    assert sorted(r.drug_code for r in log.collect()) == codes
+    asked = open(f"{scratch}/notes").read().split()
+    assert set(asked) == set(codes) and {c for c in codes if asked.count(c) > 1} <= {"010", "011", "012"}
+    assert fetch_in_parts(checks, f"{scratch}/log", Counted(f"{scratch}/notes", "000"), **args).count() == 20
