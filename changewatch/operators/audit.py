@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
@@ -195,6 +195,11 @@ def run_request_budget(fetches: DataFrame) -> DataFrame:
         F.col("n_checks") * DELAY_PER_CODE_SECONDS + pauses + F.col("backoff_seconds"))
 
 
+def request_host(url: str = "url") -> Column:
+    """The host that a URL names, in small letters, without user and port."""
+    return F.lower(F.regexp_extract(url, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+
+
 def host_request_budget(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Per run and host: requests, back-off, and whether the site was asked too fast.
 
@@ -205,7 +210,7 @@ def host_request_budget(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """
     def requests(log: DataFrame, name: str) -> DataFrame:
         return log.select("fetch_id", F.lit(name).alias("log"), "check_id", "run_id", "attempt", "requested_at",
-                          F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1)).alias("host"),
+                          request_host().alias("host"),
                           backoff_seconds("attempt", "http_status", "error_class").alias("backoff")).dropDuplicates(["fetch_id"])
 
     backoff = F.when(F.col("attempt").between(1, DEFAULT_MAX_RETRIES), F.col("backoff")).otherwise(0)

@@ -14,14 +14,14 @@ def feed_dedup(feed: DataFrame) -> DataFrame:
     return drop_copies(feed, "event_id")
 
 
-def feed_observations(feed: DataFrame) -> DataFrame:
-    """Feed events as observations: trimmed code, strictly parsed date."""
+def feed_observations(feed: DataFrame, *more: str) -> DataFrame:
+    """Feed events as observations: trimmed code, strictly parsed date, and columns ``more`` as they are."""
     return feed.select(
         "event_id", "run_id",
         normalize_code("drug_code").alias("drug_code"),
         "dpd_url",
         strict_date("pm_update_date").alias("pm_update_date"),
-        "fetch_status", "checked_on",
+        "fetch_status", "checked_on", *more,
     )
 
 

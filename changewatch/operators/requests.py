@@ -10,7 +10,7 @@ of requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions import normalize_code, strict_date
@@ -30,14 +30,16 @@ def fetch_log_dedup(fetches: DataFrame) -> DataFrame:
     return drop_copies(fetches, "fetch_id")
 
 
-def request_features(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+def request_features(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
+                     **more: Column) -> DataFrame:
     """Per request: the rule values a check's resolution needs, without the body.
 
     Columns: the request keys, ``retryable``, ``decides`` (a regular request that
     is not retryable, or the last-resort request), ``status`` (the status form
     the request gives if it decides), ``date_text``, ``rule`` (which labelled
     rule found the date) and ``backoff``.  The three labelled rules run one
-    after another and only while no earlier rule matched.
+    after another and only while no earlier rule matched.  ``more`` names further
+    values to work out for each request while its page is at hand.
     """
     attempt = F.col("attempt")
     regular = (attempt >= 1) & (attempt <= max_retries)
@@ -64,6 +66,7 @@ def request_features(fetches: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES)
         F.when(F.col("_regular"), F.col("_rule")).alias("rule"),
         F.when(F.col("_regular") & retryable,
                backoff_seconds("attempt", "http_status", "error_class")).otherwise(0).alias("backoff"),
+        *[value.alias(name) for name, value in more.items()],
     )
 
 
@@ -95,6 +98,7 @@ def resolve_features(features: DataFrame) -> DataFrame:
         F.col("_first.url").alias("url"),
         F.coalesce(F.col("_d.status"), F.lit("FAILED")).alias("fetch_status"),
         F.col("_d.attempt").alias("deciding_attempt"),
+        F.col("_d.fetch_id").alias("deciding_fetch_id"),
         F.when(F.col("_d.status").isin("OK", "OK_FALLBACK"), F.col("_d.date_text")).alias("date_text"),
         F.when(F.col("_d.status") == "OK", F.col("_d.rule")).alias("rule"),
         "n_requests",

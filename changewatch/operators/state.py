@@ -126,6 +126,35 @@ def history_append(history: DataFrame, changes: DataFrame) -> DataFrame:
     return history.unionByName(changes, allowMissingColumns=True)
 
 
+#: Lines of a history file that are looked at together when detection days are filled in.
+LINES_PER_BLOCK = 100_000
+
+
+def fill_detection_days(lines: DataFrame) -> DataFrame:
+    """Give each line without ``detected_on`` that of the nearest earlier line, in order of ``pos``.
+
+    Before the first line that has one, its day is taken; if no line has one, all
+    stay null.  Lines are looked at in blocks, and only each block's last day is
+    passed on, so a long file needs no single task.
+    """
+    blocks = lines.withColumn("_block", F.floor(F.col("pos") / LINES_PER_BLOCK))
+    in_block = Window.partitionBy("_block").orderBy("pos")
+    last = blocks.groupBy("_block").agg(F.max_by("detected_on", F.when(F.col("detected_on").isNotNull(), F.col("pos"))).alias("_last"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    passed_on = last.select("_block", F.last("_last", ignorenulls=True).over(before).alias("_before"))
+    first = lines.where("detected_on is not null").select(F.min_by("detected_on", "pos")).scalar()
+    here = F.last("detected_on", ignorenulls=True).over(in_block)
+    filled = blocks.withColumn("detected_on", here).join(passed_on, "_block")
+    return filled.withColumn("detected_on", F.coalesce("detected_on", "_before", first)).drop("_block", "_before")
+
+
+def without_repeats(lines: DataFrame) -> DataFrame:
+    """Drop each line whose PM date equals that of its code's line just before it, by detection day and ``pos``."""
+    order = Window.partitionBy("drug_code").orderBy("detected_on", "pos")
+    repeated = F.col("pm_update_date").eqNullSafe(F.lag("pm_update_date").over(order)) & (F.row_number().over(order) > 1)
+    return lines.withColumn("_repeated", repeated).where("not _repeated").drop("_repeated")
+
+
 def replay(observations: DataFrame, seed: DataFrame) -> DataFrame:
     """Snapshots of consecutive runs in one pass over dated observations.
 

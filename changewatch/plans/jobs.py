@@ -37,14 +37,18 @@ from changewatch.operators.requests import (
 )
 from changewatch.operators.state import (
     changed_rows as _changed_rows,
+    fill_detection_days,
     history_append as _history_append,
     history_bad_rows as _history_bad_rows,
     last_known as _last_known,
     legacy_history_import as _legacy_history_import,
     state_as_of_date as _state_as_of_date,
+    without_repeats,
 )
+from changewatch.operators.review import alert_verdicts as _alert_verdicts
+from changewatch.operators.review import site_outages as _site_outages
 from changewatch.operators.watch import alerts_by_file
-from changewatch.plans import backfill, cycle, resume
+from changewatch.plans import backfill, cycle, resume, review
 from changewatch.session import job_dir
 from changewatch.sources import history as history_io
 from changewatch.sources import snapshot as snapshot_io
@@ -633,13 +637,8 @@ def resume_aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
     return resume.completed_observations(runs, feed, log)
 
 
-def csv_history_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The history CSV after every logged run in turn, when nothing else passes between runs.
-
-    Pages are read once, for all runs; each run then meets the dates that the
-    CSV holds by then.
-    """
-    base = job_dir(spark, "csv_history_runs")
+def _run_on_csv(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """All logged runs in turn with the history CSV at ``<base>/history`` as their only state; its lines with ``pos``."""
     checks = _observation_project(_resolve_attempts(_t(spark, folder, "page_fetches")))
     write_by_run(reduce_observations(checks, "check_id"), f"{base}/checks")
     history_io.write_csv_run(_legacy_typed(spark, folder), f"{base}/history", 0, order="line_no")
@@ -649,3 +648,63 @@ def csv_history_runs(spark: SparkSession, folder: str) -> DataFrame:
                             _t(spark, folder, "monitor_runs"), f"{base}/history", f"{base}/snapshot", run)
     lines = _legacy_history_import(history_io.read_legacy_csv(spark, f"{base}/history"))
     return lines.select(F.col("line_no").alias("pos"), *schemas.HISTORY_CSV_COLUMNS)
+
+
+def csv_history_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The history CSV after every logged run in turn, when nothing else passes between runs.
+
+    Pages are read once, for all runs; each run then meets the dates that the
+    CSV holds by then.
+    """
+    return _run_on_csv(spark, folder, job_dir(spark, "csv_history_runs"))
+
+
+def csv_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The history CSV without the lines that make the daily job report unchanged products again.
+
+    Lines without a detection day get one, lines without a PM date go to a
+    quarantine table, and repeats of a code's date go.  The repaired file is
+    written beside the old one, and the daily job can go on with it.
+    """
+    base = job_dir(spark, "csv_history_repair")
+    lines = fill_detection_days(_run_on_csv(spark, folder, base))
+    write_quarantine(lines.where("pm_update_date is null"), f"{base}/quarantine")
+    without_repeats(lines.where("pm_update_date is not null")).write.parquet(f"{base}/lines")
+    kept = spark.read.parquet(f"{base}/lines")
+    history_io.write_csv_run(kept, f"{base}/repaired", 0, order="pos")
+    return kept.select("pos", "drug_code", "pm_update_date", "detected_on", "dpd_url")
+
+
+# ---------------------------------------------------------------- second looks at alerts
+
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a table of their own below a new job folder and read them back."""
+    path = f"{job_dir(spark, name)}/{name}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def alert_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What later checks say about each change of the backfill: a real update or a false alert."""
+    return _alert_verdicts(backfill.backfill_replay(*_sources(spark, folder)))
+
+
+def late_data_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that late feed events prove wrong or missing, written to a table."""
+    found = review.late_data_corrections(_t(spark, folder, "check_feed"), _t(spark, folder, "monograph_history"), _t(spark, folder, "monitor_runs"))
+    return _written(spark, found, "late_data_corrections")
+
+
+def extraction_rule_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Which alerts would vanish or appear if pages with the no-monograph notice never gave a date."""
+    return review.rule_trial(_t(spark, folder, "page_fetches"), _t(spark, folder, "monograph_history"), detect_no_monograph)
+
+
+def change_proof_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored page behind each change of the request log, written to a table that outlives the log's pages."""
+    return _written(spark, review.change_proof_pages(_t(spark, folder, "page_fetches"), _t(spark, folder, "monograph_history")), "change_proof_pages")
+
+
+def site_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When a site refused the monitor's requests for several products in a row."""
+    return _site_outages(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_fetches"))

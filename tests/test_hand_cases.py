@@ -73,6 +73,27 @@ EXPECTED = {
     "error_rows_all_runs": [(1, "E", "FAILED", day(1)), (6, "L", "REQUEST_ERR: SSLError", day(6))],
     "check_retry_cost": [(100, "B", 6, 3, 2, 14, False), (101, "E", 6, 1, 0, 0, False), (102, "C", 6, 6, 5, 60, True), (103, "I", 6, 2, 0, 0, False), (104, "J", 6, 1, 0, 0, False), (105, "L", 6, 1, 0, 0, False)],
     "attempt_log_violations": [(103, "after_decision"), (104, "attempt_gap"), (104, "both_or_neither")],
+    "status_counts_fetch_log": [(6, "OK", 2, 2, 4), (6, "OK_FALLBACK", 1, 1, 6), (6, "HTTP_404", 1, 1, 2), (6, "NOT_FOUND", 1, 1, 1), (6, "REQUEST_ERR: SSLError", 1, 1, 1)],
+    "run_duration_health": [
+        (1, day(1), "completed", 60.0, 3, 3.0), (2, day(2), "completed", 120.0, 2, 1.0), (3, day(3), "completed", 180.0, 1, 1 / 3), (4, day(4), "completed", 240.0, 5, 1.25),
+        (5, day(5), "completed", 300.0, 5, 1.0), (6, day(6), "aborted", None, 6, None),
+    ],
+    "request_latency_per_run": [(6, "2xx", 5, 1.0, 1), (6, "4xx", 6, 1.0, 1), (6, "5xx", 1, 1.0, 1), (6, "error", 2, 1.0, 1)],
+    # Six codes at 2.5 s, one extra pause of 8 s and the back-off of the retries.
+    "run_request_budget": [(6, 6, 14, 74, 1, 97.0)],
+    "stale_products": [("0", None, None, None), ("A", date("2019-12-12"), 2, (day(6) - date("2019-12-12")).days), ("b", None, None, None)],
+    # The latest run checked no A; line 4 has no detection day and so counts as the latest of C.
+    "attach_last_known": [
+        ("B", date("2022-01-01"), "OK", None), ("C", date("2018-05-06"), "OK_FALLBACK", date("2018-05-05")), ("E", None, "OK", None), ("I", None, "HTTP_404", None),
+        ("J", None, "NOT_FOUND", None), ("L", None, "REQUEST_ERR: SSLError", None),
+    ],
+    "changed_rows": [("B", date("2022-01-01"), day(6), "u")],
+    "alert_rows": [("B", date("2022-01-01"), "u")],
+    "history_append": [
+        ("A", date("2019-01-01"), date("2020-01-01"), "u", 0), ("A", date("2019-01-01"), date("2024-06-01"), "u", 0), ("B", None, date("2024-01-01"), "u", 0),
+        ("C", date("2018-05-05"), None, "u", 0), ("C", date("2017-05-05"), date("2024-12-31"), "u", 0), ("D", None, None, "u", 0),
+        ("A", date("2020-02-02"), date("2025-01-02"), "u", 0), ("B", date("2022-01-01"), day(6), "u", 6),
+    ],
     "extraction_rule_mix_per_run": [(6, "product", 1, 0), (6, "veterinary", 1, 1), (6, "fallback", 1, 0), (6, "none", 1, 1), (6, "no_page", 2, 2)],
 }
 
@@ -84,6 +105,7 @@ def folder(spark, tmp_path_factory):
         "monograph_history": ([(*row, "u") for row in HISTORY], schemas.LEGACY_HISTORY),
         "watchlist": ([(*row, None, None, None, None) for row in WATCHLIST], schemas.WATCHLIST),
         "check_feed": ([(e, run, code, "u", text, status, day(run), at) for e, run, code, text, status in FEED], schemas.CHECK_FEED),
+        "monitor_runs": ([(run, day(run), at, None if run == 6 else at + dt.timedelta(minutes=run), "schedule", "aborted" if run == 6 else "completed", "u{code}", 5) for run in range(1, 7)], schemas.MONITOR_RUNS),
         "page_fetches": ([(check * 8 + n, check, 6, code, day(6), n, at, "u", http, error, 1, body) for check, code, n, http, error, body in REQUESTS], schemas.PAGE_FETCHES),
     }
     path = str(tmp_path_factory.mktemp("tables"))
