@@ -100,8 +100,8 @@ def cluster_vectors(vectors: DataFrame, size: int, clusters: int, rounds: int, s
     if not len(first):
         members = usable.where("false").select(F.col("key").alias(key), F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance"))
         return Clusters(members, vectors.sparkSession.createDataFrame([], schema))
-    spread = usable.agg(*[F.var_pop(F.col("vector")[k].cast("double")).alias(f"v{k}") for k in range(size)]).first()
-    widest = sorted(range(size), key=lambda k: -spread[k])[:CURVE_AXES]
+    spread = usable.select(F.posexplode("vector")).groupBy("pos").agg(F.var_pop("col").alias("spread"))
+    widest = [row.pos for row in spread.orderBy(F.desc("spread"), "pos").limit(CURVE_AXES).collect()]
     axes = usable.select("key", "vector", *[F.col("vector")[k].alias(f"a{k}") for k in widest])
     placed = axes.withColumn("curve", curve_place(axes, [f"a{k}" for k in widest])).select("key", "vector", "curve")
     ordered = placed.repartitionByRange("curve", F.xxhash64("key")).sortWithinPartitions("curve").select("key", "vector").checkpoint()

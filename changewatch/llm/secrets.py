@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.automaton import determinise, minimise, stretches, symbol_classes, trace
-from changewatch.llm.texts import map_texts, slices
+from changewatch.llm.texts import characters_before, map_texts, slices
 
 
 class Rule(NamedTuple):
@@ -247,10 +247,12 @@ def find_secrets(documents: DataFrame, text: str = "text", keep: tuple[str, ...]
     def scan(column: pa.Array) -> list[pa.Array]:
         out: list[list[dict]] = [[] for _ in range(len(column))]
         for part in slices(column):
-            for text, kind, start, end in scanner.value.spans(part.data, part.bounds):
-                own = part.data[part.bounds[text] : part.bounds[text + 1]]
-                before, size = (int(np.count_nonzero((x & 0xC0) != 0x80)) for x in (own[:start], own[start:end]))
-                out[part.first + text].append({"kind": kind, "start": before, "end": before + size})
+            found = scanner.value.spans(part.data, part.bounds)
+            place = characters_before(part) if found else None
+            for text, kind, start, end in found:
+                base = part.bounds[text]
+                first, last = (int(place[base + x] - place[base]) for x in (start, end))
+                out[part.first + text].append({"kind": kind, "start": first, "end": last})
         for spans in out:
             spans.sort(key=lambda s: (s["start"], order[s["kind"]]))
         return [pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))]

@@ -80,6 +80,13 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
+def characters_before(part: Slice) -> np.ndarray:
+    """For each byte of a slice and its end, how many characters of the slice begin before it."""
+    before = np.zeros(len(part.data) + 1, np.int64)
+    np.cumsum((part.data & 0xC0) != 0x80, out=before[1:])
+    return before
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, so that any of their bits may be used alone."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -1,10 +1,13 @@
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rows import ODD, SCHEMA, prose
 
 from changewatch.llm import decontaminate, language, licenses, quality, secrets, toxicity
+from changewatch.llm.texts import slices
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -26,15 +29,43 @@ def brute_hits(text, items, size=10):
     return len(words), len(hit), sorted(found)
 
 
-def test_passages_match_a_direct_search(spark):
+@pytest.mark.parametrize("most", [None, 300])
+def test_passages_match_a_direct_search(spark, monkeypatch, most):
+    if most:  # the items need several passes
+        monkeypatch.setattr(decontaminate, "ITEM_BYTES", most)
     items = [(1, prose(1, 25)), (2, "Toka-MIRU!"), (3, None), (4, ""), (None, prose(9, 12)), (1, prose(1, 25)), (10, prose(1, 25))]
     body = prose(2, 40)
-    documents = [(1, f"{body} {prose(1, 25).upper()} {body}"), (2, prose(1, 9)), (3, f"{body}, toka miru {prose(9, 12)}"), (4, body), (4, body), (5, prose(1, 25)[5:]), *ODD]
+    documents = [(1, f"{body} {prose(1, 25).upper()} {body}"), (2, prose(1, 9)), (3, f"{body}, toka miru {prose(9, 12)}"), (4, body), (4, body), (5, prose(1, 25)[5:]), (6, f"{prose(9, 12)} {prose(1, 25)} x {prose(9, 12)} toka miru"), *ODD]
     frame = spark.createDataFrame([(*d, 7) for d in documents], SCHEMA + ", n_hit int")
     found = decontaminate.find_passages(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == sorted((k, a, b, tuple(c)) for k, text in documents for a, b, c in [brute_hits(text, items)])
 
 
+def test_spans_are_the_same_in_any_number_of_passes(spark, monkeypatch):
+    items = spark.createDataFrame([(k, prose(k, 15)) for k in range(20)], "item_id long, text string")
+    documents = spark.createDataFrame([(k, " é ".join(prose(j, 15) for j in range(k)) + " " + prose(k, 15) + " " + prose(k + 1, 15)) for k in range(8)], SCHEMA)
+    once = decontaminate.find_passages(documents, items, keep=["text", "doc_id"]).collect()
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES", 500)
+    assert sorted(map(str, decontaminate.find_passages(documents, items, keep=["text", "doc_id"]).collect())) == sorted(map(str, once))
+
+
+def test_a_common_opening_is_compared_once():
+    opening = prose(3, 14)
+    windows = decontaminate.Windows([(str(k), f"{opening} {prose(k + 100, 12)}") for k in range(5000)], 10)
+    part = next(slices(pa.array([f"{opening} . " * 800])))
+    start = time.process_time()
+    _, hit, found = windows.scan(part)
+    assert hit.all() and len(found[0]) == 5000 and time.process_time() - start < 5
+
+
+def test_many_secrets_in_one_long_text_take_seconds(spark):
+    # The credentials are made up for the test.
+    text = "é token=abcdef123 " * 200_000
+    start = time.monotonic()
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], SCHEMA)).select(F.size("secrets"), F.element_at("secrets", -1)).first()
+    assert found[0] == 200_000 and (found[1].start, found[1].end) == (len(text) - 16, len(text) - 1) and time.monotonic() - start < 60
+
+
 def test_passages_can_be_cut_out(spark):
     item = prose(1, 12)
     frame = spark.createDataFrame([(1, f"é start {item} end"), (2, "é clean")], SCHEMA)
