@@ -39,6 +39,25 @@ def depths(calls: DataFrame) -> DataFrame:
     return at.select("conv_id", "call_id", F.when(F.col("to").isNull(), F.col("depth")).alias("depth"))
 
 
+def canonical_numbers(json: Column) -> Column:
+    """JSON text with one form for each number: whole ones below 2**53 have neither a point nor an exponent.
+
+    The text is cut at its quotation marks, so numbers inside strings stay as they
+    are; no pattern has to run over a whole string, however long it is.
+    """
+    backslash, mark = "\u0001", "\u0002"  # JSON text has no such characters
+    parts = F.split(F.replace(F.replace(json, F.lit("\\\\"), F.lit(backslash)), F.lit('\\"'), F.lit(mark)), '"', -1)
+
+    def number(token: Column) -> Column:
+        value = token.try_cast("double")
+        whole = (F.abs(value) < 2**53) & (value == F.floor(value))
+        return F.when(token.rlike("^-?[0-9]+[.eE]"), F.when(whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))).otherwise(token)
+
+    outside = lambda part: F.array_join(F.transform(F.split(part, r"(?<=[\[,:])|(?=[\],}])"), number), "")
+    parts = F.transform(parts, lambda part, k: F.when((k % 2 == 0) & part.rlike("[0-9][.eE]"), outside(part)).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit(mark), F.lit('\\"')), F.lit(backslash), F.lit("\\\\"))
+
+
 def problems(arguments: Column, schema: Column) -> Column:
     """What is wrong with a call's arguments, in order.
 
@@ -50,7 +69,8 @@ def problems(arguments: Column, schema: Column) -> Column:
         found = F.lit("other")
         for start, name in _TYPES.items():
             found = F.when(own.startswith(start), name).otherwise(found)
-        return found
+        amount = F.try_variant_get(value, "$", "double")
+        return F.when((found == "number") & (amount == F.floor(amount)), "integer").otherwise(found)
 
     required = F.map_keys(F.map_filter(schema, lambda _, p: p["required"]))
     missing = F.transform(F.array_except(required, F.map_keys(arguments)), lambda k: F.concat(F.lit("missing "), k))
@@ -88,7 +108,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, me
 
     Sorted by ``conv_id``, ``level``, ``turn``, ``call_id``, a result follows its
     call, and a call or message follows the result that it builds on. ``json`` is canonical:
-    sorted keys, no spaces, one form for each number. ``linked`` says whether a
+    sorted keys, no spaces, one form for each number. Arguments that are no valid JSON
+    are written as they are, as one string. ``linked`` says whether a
     call has a result, or a result or message its call; ``problems`` lists what is wrong
     with the arguments.
 
@@ -125,9 +146,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, me
     loose = calls.where(~whole).select("*", F.lit(None).cast("long").alias("depth"), F.lit(False).alias("linked"))
     checked = placed.unionByName(loose).join(schema, "name", "left").withColumn("value", F.try_parse_json("arguments"))
     checked = checked.withColumn("map", F.try_variant_get("value", "$", "map<string,variant>"))
+    written = lambda arguments: F.to_json(F.struct(F.col(arguments).alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("call").alias("type")))
     call_rows = checked.select(
         "conv_id", (2 * F.col("depth")).alias("level"), "turn", "call_id", F.lit("call").alias("kind"), F.coalesce("linked", F.lit(False)).alias("linked"), problems(F.col("map"), F.col("schema")).alias("problems"),
-        F.to_json(F.struct(F.col("value").alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("call").alias("type"))).alias("json"),
+        F.when(F.col("value").isNull() & F.col("arguments").isNotNull(), written("arguments")).otherwise(canonical_numbers(written("value"))).alias("json"),
     )
     own = meant.join(deep.hint("shuffle_hash"), ["conv_id", "node"]).select("conv_id", "call_id", "turn", "depth", F.lit(True).alias("linked"))
     result_rows = joined(results, "call_id", own).select(

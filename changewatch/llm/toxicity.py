@@ -4,12 +4,13 @@ Terms are words, or beginnings of words, that stand in many different contexts
 of toxic documents and hardly elsewhere. A trie of the terms, intersected with
 the automaton of all strings within one edit or swap of letters, becomes one transition array that
 reads every letter of a text once. Hits weigh by how they occur: as written or
-misspelled, and in quotation marks or not. A document is as toxic as its worst
+misspelled, and in a quotation or not. A document is as toxic as its worst
 stretch of words; labelled documents set all weights.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,10 @@ from changewatch.llm.labelled import labelled_sample
 from changewatch.llm.texts import Slice, map_texts, slices
 
 STEM = "*"
-QUOTES = "\"'“”„«»‘’‹›「」"
-#: Characters on either side in which a quotation mark makes a hit a quoted one.
-NEARBY = 60
+#: Opening and closing quotation marks.
+QUOTES = ('""', "''", "“”", "„“", "„”", "‘’", "‚‘", "«»", "»«", "‹›", "›‹", "「」", "『』")
+#: Most characters of a quotation.
+QUOTATION = 300
 #: Words of a stretch whose hits are weighed together.
 WINDOW = 100
 #: Shortest word that may have a spelling mistake.
@@ -36,6 +38,26 @@ SWAPPED = 2
 MISSPELLED, QUOTED = 0.02, 0.05
 
 
+def _quotation(marks: str) -> str:
+    """A pattern for text between two marks: none of them stands inside a word, as an apostrophe does."""
+    first, last = marks
+    inside = rf"(?:[^{first}{last}\n]|(?<=[^\W_]){last}(?=[^\W_])){{1,{QUOTATION}}}?"
+    if first in "「『":  # between words without spaces
+        return first + inside + last
+    tight = first == last or first in "»›"  # the same marks also close or open other quotations
+    return rf"(?<![^\W_]){first}" + (r"(?=\S)" if tight else "") + inside + (r"(?<=\S)" if tight else "") + rf"{last}(?![^\W_])"
+
+
+_QUOTATIONS = re.compile("|".join(map(_quotation, QUOTES)))
+
+
+def quoted(text: str, places: np.ndarray) -> np.ndarray:
+    """Which characters of a text, given in order, stand in a quotation."""
+    spans = np.array([m.span() for m in _QUOTATIONS.finditer(text)], np.int64).reshape(-1, 2)
+    at = np.searchsorted(spans[:, 0], places, "right") - 1
+    return (at >= 0) & (places < np.append(spans[:, 1], 0)[at])
+
+
 class Lexicon:
     """Terms as one automaton over letters. A term that ends in ``*`` stands for all words that begin so."""
 
@@ -107,14 +129,11 @@ class Lexicon:
         number = np.concatenate([[0], np.cumsum(last)])
         at = np.flatnonzero((hit >= 0) & last)
         text = np.searchsorted(bounds, at, "right") - 1
-        quoted = np.zeros(len(at), np.int64)
+        inside = np.zeros(len(at), np.int64)
         for k in np.unique(text).tolist():
             own = part.data[part.bounds[k] : part.bounds[k + 1]].tobytes().decode("utf-8", "replace")
-            for i in np.flatnonzero(text == k):
-                here = int(at[i] - bounds[k])
-                before, after = own[max(0, here - NEARBY) : here], own[here + 1 : here + 1 + NEARBY]
-                quoted[i] = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-        return text, 2 * hit[at] + quoted, number[at] - number[bounds[text]], np.diff(number[bounds])
+            inside[text == k] = quoted(own, at[text == k] - bounds[k])
+        return text, 2 * hit[at] + inside, number[at] - number[bounds[text]], np.diff(number[bounds])
 
 
 class ToxicityModel(NamedTuple):

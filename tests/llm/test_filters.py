@@ -1,6 +1,7 @@
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,25 @@ def test_toxic_documents_are_found_with_misspellings(spark, insults):
     assert found[-1] == found[-2] and found[-6][0] < 0.3
 
 
+def test_apostrophes_and_text_between_quotations_are_no_quotation(spark, insults):
+    body = prose(7000, 8)
+    texts = {
+        "plain": f"{body} you are grobbel and that is final {body}", "apostrophes": f"{body} you're grobbel and that's final {body}",
+        "between": f'{body} "you are" grobbel "and that" is final {body}', "quoted": f'{body} you "are grobbel and" that is final {body}',
+    }
+    found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame([*texts.items()], "doc_id string, text string"), insults).collect()}
+    assert found["apostrophes"] == pytest.approx(found["plain"], abs=0.02) and found["between"] == pytest.approx(found["plain"], abs=0.02)
+    assert found["quoted"] < found["plain"] - 0.002
+
+
+@pytest.mark.parametrize("text, inside", [
+    ("she said 'you're an oaf, aren't you' and left", True), ("‘you’re an oaf’", True), ("„Du oaf“, sagte er", True), ("»ein oaf« ja", True), ("« un oaf » oui", True), ("彼は「oaf」と", True),
+    ("“one” oaf “two”", False), ("«one» oaf «two»", False), ("the dogs' oaf owners' club", False), ('a 5" oaf 6" pipe', False), ("'one\noaf'", False), ('"' + "x " * 200 + 'oaf"', False),
+])
+def test_quotations(text, inside):
+    assert toxicity.quoted(text, np.array([text.index("oaf")])).tolist() == [inside]
+
+
 def test_lexicon_finds_all_words_within_one_edit():
     lexicon = toxicity.Lexicon(["grobbel", "abc", "zwa*"])
     words = ["grobbel", "grobel", "grobbbel", "grabbel", "robbel", "grobbe", "grabbe", "abc", "abd", "zwa", "zwack", "zwick", "xgrobbel"]

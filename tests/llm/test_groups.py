@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import re
@@ -151,6 +152,26 @@ CALLS, RESULTS = "conv_id long, call_id string, turn long, name string, argument
 PARAMETERS = "name string, parameter string, type string, required boolean"
 
 
+# The chat turns below are made up for the test.
+def test_arguments_keep_their_text_and_have_one_form_of_each_number(spark):
+    tricky = 'see [1.0, "2.0"] \\ and : 3.0,'
+    arguments = {
+        "a": json.dumps({"q": tricky, "n": 5}), "b": '{"n": 1e2, "q": "x"}', "c": '{"q":"x","n":100}', "d": '{"q":"x","n":100.0}', "e": '{"q":"x","more":[-1.50,{"1.0":2.0E0}, 1E-3 ,12345678901234567890]}',
+        "f": 'plain "text", no JSON: 1.0', "g": '{"q":"x","n":2.5}', "h": json.dumps({"q": 'a 1.0 "\n' * 30_000}),
+    }
+    frame = toolcalls.linked_calls(
+        spark.createDataFrame([(1, k, 1, "find", text, None) for k, text in arguments.items()], CALLS), spark.createDataFrame([], RESULTS),
+        spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", False), ("find", "more", "array", False)], PARAMETERS),
+    )
+    rows = {r.call_id: r for r in frame.collect()}
+    written = {k: r.json.removeprefix('{"arguments":').removesuffix(f',"id":"{k}","name":"find","type":"call"}}') for k, r in rows.items()}
+    assert json.loads(written["a"]) == {"n": 5, "q": tricky} and json.loads(written["h"]) == json.loads(arguments["h"])
+    assert written["b"] == written["c"] == written["d"] == '{"n":100,"q":"x"}'
+    assert written["e"] == '{"more":[-1.5,{"1.0":2},0.001,12345678901234567890],"q":"x"}'
+    assert json.loads(written["f"]) == arguments["f"] and rows["f"].problems == ["arguments are no object"]
+    assert {k: r.problems for k, r in rows.items() if r.problems} == {"f": ["arguments are no object"], "g": ["wrong type of n"]}
+
+
 # The chat turns below are made up for the test.
 def test_plain_messages_stand_beside_calls(spark):
     messages = [(1, 0, "system", "Be brief.", None), (1, 1, "user", "What?", None), (1, 4, "assistant", "That.", "a"), (1, 5, "user", None, "gone")]
