@@ -182,27 +182,30 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     ``links``, the number of other documents at or above the threshold, copies
     included. Words are compared without regard to case of A to Z, or to signs
     between them. Null texts and texts without words are linked to nothing, and
-    so are rows with a null key. Rows that are equal count as copies.
+    so are rows with a null key. Rows that are equal count as copies, and texts
+    that share a key are compared like any others.
     """
     shared_dir(documents.sparkSession)
     length = prefix_length(threshold, recall)
     keyed = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    sketches = map_texts(keyed, "text", ["key"], _sketched(size, length), "name binary, prefixes array<bigint>, sketch binary").checkpoint()
+    # A key may have several texts, so a text is found again by both.
+    keyed = keyed.withColumn("mark", F.xxhash64("text"))
+    sketches = map_texts(keyed, "text", ["key", "mark"], _sketched(size, length), "name binary, prefixes array<bigint>, sketch binary").checkpoint()
     named = sketches.where("name is not null and key is not null")
-    sets = named.groupBy("name").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
+    sets = named.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct("key", "mark")).alias("first"))
 
     members = named.select("name", F.explode("prefixes").alias("prefix"), "sketch").dropDuplicates(["prefix", "name"])
     found = cells(members, "prefix", "name", CANDIDATES).select("cell", "name", "sketch").mapInArrow(_candidates(threshold - 0.25), "u binary, v binary")
     groups = components(found)
 
-    chosen = sets.join(groups, sets["name"] == groups["node"]).select(F.col("first").alias("key"), "name", "copies", F.col("root").alias("candidates"))
-    texts = keyed.join(chosen, "key").dropDuplicates(["name"])
+    chosen = sets.join(groups, sets["name"] == groups["node"]).select("first.*", "name", "copies", F.col("root").alias("candidates"))
+    texts = keyed.join(chosen, ["key", "mark"]).dropDuplicates(["name"])
     compared = cells(texts, "candidates", "name", COMPARED).select("cell", "name", "text", "copies", "block", "across").mapInArrow(_compared(size, threshold), "name binary, links bigint, root binary").checkpoint()
     linked = components(compared.select(F.col("name").alias("u"), F.col("root").alias("v")))
     links = compared.groupBy("name").agg(F.sum("links").alias("links"))
 
     classes = sets.join(links, "name", "left").join(linked.withColumnRenamed("node", "name"), "name", "left")
-    classes = classes.select("name", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("root", "name").alias("root")).checkpoint()
+    classes = classes.select("name", F.col("first.key").alias("first"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("root", "name").alias("root")).checkpoint()
     leaders = classes.groupBy("root").agg(F.min("first").alias("group"))
     classes = classes.join(leaders, "root").select("name", "group", "links")
     rows = sketches.select("key", F.when(F.col("key").isNotNull(), F.col("name")).alias("name")).join(classes, "name", "left")

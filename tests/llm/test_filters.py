@@ -244,6 +244,13 @@ HEADERS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."),
     ("BSD-2-Clause", BSD),
     ("BSD-3-Clause", BSD + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint main() {}"),
+    ("GPL-2.0-only", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ("LGPL-2.1-or-later", GPL.replace("GNU General", "GNU Lesser General").format(";", ";", "either\nversion 2.1 of the License, or (at your option) any later version.")),
+    ("AGPL-3.0-or-later", GPL.replace("GNU General", "GNU Affero General").format(":", ",", "either version 3 of the License, or\n(at your option) any later version.")),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n   1. Definitions."),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
 ]
 

@@ -56,6 +56,12 @@ def test_repeated_rows_and_null_keys_stay(spark):
     assert nearcopies.near_copies(frame.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_key_keep_their_links(spark):
+    rows = [(1, prose(1, 60)), (1, prose(2, 60)), (2, edited(prose(1, 60), 1, 1)), (3, edited(prose(2, 60), 2, 1)), (1, prose(4, 60)), (4, edited(prose(4, 60), 3, 1))]
+    found = nearcopies.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1)] * 3 + [(2, 1, 1), (3, 1, 1), (4, 1, 1)]
+
+
 def test_components_of_chains_and_stars(spark):
     chain, star = [(k, k + 1) for k in range(40)], [(100, k) for k in range(60, 90)]
     found = dict(components(spark.createDataFrame([*chain, *star, (500, 500), *chain[:3]], "u long, v long")).collect())
