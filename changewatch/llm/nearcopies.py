@@ -1,11 +1,13 @@
-"""N-gram Jaccard join: near copies by MinHash bands and exact verification.
+"""N-gram Jaccard join: near copies by a MinHash LSH forest and exact verification.
 
 Texts are sets of word runs. Each set has a signature of least hashes, dealt to
-several trees; sets with the same prefix in a tree are candidates. Prefixes
-have the greatest length at which a pair at the threshold meets in some tree
-with the target probability. Candidates that also
-agree in enough of their signature form groups, and inside each group all pairs
-are compared exactly.
+several trees. Sorted signatures are the tries of the forest: sets with a common
+prefix lie side by side. From full depth, the prefix that sets must share is made
+shorter one step at a time. Sets that meet are linked if enough of their whole
+signatures agree, and sets linked at a greater depth aren't compared again. The
+last step is the one at which a pair at the threshold meets in some tree with the
+target probability. Inside each group of linked sets all pairs are then compared
+exactly.
 
 Equal sets are one class throughout, so exact copies cost nothing. No pair
 leaves a task: tasks return one row for each member, with its number of links.
@@ -32,7 +34,7 @@ _VOCABULARY = 2048
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """The longest prefix under which a pair at the threshold meets in a tree with probability ``recall``."""
+    """How far prefixes are shortened: to the longest under which a pair at the threshold meets in a tree with probability ``recall``."""
     for length in range(DEPTH, 1, -1):
         if 1 - (1 - threshold**length) ** TREES >= recall:
             return length
@@ -88,38 +90,79 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 def _sketched(size: int, length: int):
     def sketch(column: pa.Array) -> list[pa.Array]:
-        names, prefixes, bytes_ = [], [], []
+        names, prefixes, ways, bytes_ = [], [], [], []
         for part in slices(column):
             hashes, starts = shingles(part, size)
             names += set_names(hashes, starts)
-            signed = signatures(hashes, starts, TREES * length)
+            whole = signatures(hashes, starts, TREES * DEPTH)
+            signed, deeper = whole[:, : TREES * length], whole[:, TREES * length :].reshape(len(whole), -1, TREES)
             value = np.tile(np.arange(1, TREES + 1, dtype=np.uint64), (len(signed), 1))
             for k in range(length):
                 value = mix(value * np.uint64(0x9E3779B97F4A7C15) + signed[:, k::length])
             prefixes += list(value.view(np.int64))
+            way = np.zeros((len(whole), TREES), np.int64)
+            for k in range(DEPTH - length):  # a byte of each value tells branches apart well enough
+                way = way << 8 | (deeper[:, k] & 255)
+            ways += list(way)
             bytes_ += [row.tobytes() for row in signed.astype(np.uint8)]
-        return [pa.array(names, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bytes_, pa.binary())]
+        return [pa.array(names, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(ways, pa.list_(pa.int64())), pa.array(bytes_, pa.binary())]
 
     return sketch
 
 
-def _candidates(agreeing: float):
+def climb(sketch: np.ndarray, way: np.ndarray, least: float, steps: int) -> np.ndarray:
+    """Link sets that meet in one branch of a tree; returns the first set that each one is linked to over any steps.
+
+    ``way`` sorts the sets by the ``steps`` values below the branch. Prefixes are
+    shortened value by value up to the whole branch. Any two sets meet once, and
+    are linked if at least ``least`` bytes of their sketches agree, unless they are
+    linked already.
+    """
+    root = np.arange(len(way))
+    met = np.arange(len(way) + 1)
+    for step in range(steps + 1):
+        prefix = way >> (8 * step) if step < steps else np.zeros(len(way), np.int64)
+        edges = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1], [True]]))
+        for a, b in zip(edges.tolist(), edges[1:].tolist()):
+            own = root[a:b]
+            if (own == own[0]).all():
+                continue
+            near = own[:, None] == own
+            inner = met[np.searchsorted(met, a) : np.searchsorted(met, b)] - a
+            for first, last in zip(inner.tolist(), inner[1:].tolist()):
+                for i in range(first, last, 64):
+                    rows = slice(i, min(i + 64, last))
+                    others = last + np.flatnonzero((own[last:] != own[first]) | (own[first:last] != own[first]).any())
+                    agree = (sketch[a:b][rows, None] == sketch[a:b][others]).sum(axis=2, dtype=np.uint16) >= least
+                    near[rows, others] |= agree
+                    near[others, rows] |= agree.T
+            root[a:b] = a + linked_parts(near)
+        met = edges
+        if (root == root[0]).all():
+            break
+    return root
+
+
+def _candidates(agreeing: float, steps: int):
     """Of each cell, a link from every set to the first of those that it may be near to."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, edges in whole_cells(batches):
             if not batch.num_rows:
                 continue
-            sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            way = batch["way"].to_numpy()
+            order = np.lexsort((way, np.repeat(np.arange(len(edges) - 1), np.diff(edges))))
+            sketch, way = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)[order], way[order]
             root = np.arange(batch.num_rows)
             least = agreeing * sketch.shape[1]
             for a, b in zip(edges.tolist(), edges[1:].tolist()):
-                own = sketch[a:b]
-                near = np.concatenate([(own[i : i + 64, None] == own).sum(axis=2, dtype=np.uint16) >= least for i in range(0, b - a, 64)])
-                root[a:b] = a + linked_parts(near)
+                if b - a == 2:
+                    root[b - 1] -= (sketch[a] == sketch[a + 1]).sum() >= least
+                elif b - a > 2:
+                    root[a:b] = a + climb(sketch[a:b], way[a:b], least, steps)
             linked = np.flatnonzero(root != np.arange(len(root)))
             names = batch["name"]
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(linked)), names.take(pa.array(root[linked]))], names=["u", "v"])
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(order[linked])), names.take(pa.array(order[root[linked]]))], names=["u", "v"])
 
     return link
 
@@ -190,12 +233,13 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     keyed = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     # A key may have several texts, so a text is found again by both.
     keyed = keyed.withColumn("mark", F.xxhash64("text"))
-    sketches = map_texts(keyed, "text", ["key", "mark"], _sketched(size, length), "name binary, prefixes array<bigint>, sketch binary").checkpoint()
+    sketches = map_texts(keyed, "text", ["key", "mark"], _sketched(size, length), "name binary, prefixes array<bigint>, ways array<bigint>, sketch binary").checkpoint()
     named = sketches.where("name is not null and key is not null")
     sets = named.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct("key", "mark")).alias("first"))
 
-    members = named.select("name", F.explode("prefixes").alias("prefix"), "sketch").dropDuplicates(["prefix", "name"])
-    found = cells(members, "prefix", "name", CANDIDATES).select("cell", "name", "sketch").mapInArrow(_candidates(threshold - 0.25), "u binary, v binary")
+    branches = F.explode(F.arrays_zip(F.col("prefixes").alias("prefix"), F.col("ways").alias("way")))
+    members = named.select("name", branches.alias("b"), "sketch").select("name", "b.*", "sketch").dropDuplicates(["prefix", "name"])
+    found = cells(members, "prefix", "name", CANDIDATES).select("cell", "name", "way", "sketch").mapInArrow(_candidates(threshold - 0.25, DEPTH - length), "u binary, v binary")
     groups = components(found)
 
     chosen = sets.join(groups, sets["name"] == groups["node"]).select("first.*", "name", "copies", F.col("root").alias("candidates"))

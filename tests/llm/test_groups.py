@@ -11,7 +11,7 @@ from rows import ODD, SCHEMA, prose
 from sentencepiece import sentencepiece_model_pb2 as formats
 
 from changewatch.llm import nearcopies, pieces, search, toolcalls
-from changewatch.llm.groups import components
+from changewatch.llm.groups import components, linked_parts
 from changewatch.llm.texts import slices
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -56,6 +56,27 @@ def test_repeated_rows_and_null_keys_stay(spark):
     assert nearcopies.near_copies(frame.limit(0)).count() == 0
 
 
+def test_climbing_a_tree_links_the_same_sets_as_all_pairs():
+    pick = np.random.default_rng(8)
+    for count, kinds in ((3, 2), (40, 5), (200, 12)):
+        base = pick.integers(0, 256, (kinds, 64), np.uint8)
+        sketch = base[pick.integers(0, kinds, count)]
+        sketch = np.where(pick.random(sketch.shape) < 0.25, pick.integers(0, 256, sketch.shape, np.uint8), sketch)
+        way = np.sort(pick.integers(0, 2, (count, 3)) @ np.array([1 << 16, 1 << 8, 1]))
+        near = (sketch[:, None] == sketch).sum(axis=2) >= 36
+        assert nearcopies.climb(sketch, way, 36, 3).tolist() == linked_parts(near).tolist()
+
+
+def test_measured_recall_of_pairs_at_the_threshold(spark):
+    rows = []
+    for k in range(400):  # one word in the middle of 60 differs: 51 of 61 runs are shared
+        words = prose(k, 60).split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:30], "other", *words[31:]]))]
+    wanted = sum(r[1] for r in brute_groups(rows[:200]).values())
+    found = nearcopies.near_copies(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 200").agg(F.sum("links")).first()[0]
+    assert wanted > 150 and found >= 0.99 * wanted
+
+
 def test_texts_that_share_a_key_keep_their_links(spark):
     rows = [(1, prose(1, 60)), (1, prose(2, 60)), (2, edited(prose(1, 60), 1, 1)), (3, edited(prose(2, 60), 2, 1)), (1, prose(4, 60)), (4, edited(prose(4, 60), 3, 1))]
     found = nearcopies.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
