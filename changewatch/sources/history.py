@@ -9,7 +9,7 @@ Each write puts its rows into a new ``commit`` folder inside the partitions and
 is then recorded, in one small file, in the table ``<log>_commits``.  Readers take each
 run's latest recorded commit.  A write that stops before its record changes
 nothing for them, so a run's old rows stay readable until the new ones are complete.
-The folders of replaced commits are left for the owner of the log to delete.
+Once they are, the old ones are emptied, so the log can also be read as a plain table.
 
 ``<log>_state`` holds versions of the state: one row for each code, as of some run.
 A cycle reads the latest version that still holds and only the runs after it.
@@ -192,17 +192,33 @@ def write_runs(rows: DataFrame, log_path: str, runs: list[int], cluster: bool =
     All of ``runs`` get new rows, or none if ``rows`` has none for them; other
     runs stay as they are.  After a stop all of them still have their old rows.
     """
+    spark, log_path = rows.sparkSession, log_path.rstrip("/")
+    written_before = [run for run in runs if _exists(spark, f"{log_path}/run_id={run}")]
     commit = f"c-{uuid.uuid4().hex}"
     out = _log_frame(rows, None).withColumn("commit", F.lit(commit))
     (out.hint("rebalance", "run_id") if cluster else out).write.mode("append").partitionBy("run_id", "commit").parquet(log_path)
-    _record(rows.sparkSession, log_path, "run", runs, commit)
+    _record(spark, log_path, "run", runs, commit)
+    if written_before:
+        _empty_others(spark, log_path, written_before, commit)
+
+
+def _empty_others(spark: SparkSession, log_path: str, runs: list[int], commit: str) -> None:
+    """Empty all other commits of ``runs``: replaced ones, and what stopped writes left."""
+    rows = spark.read.schema(_stored_columns()).parquet(log_path)
+    others = rows.where(F.col("run_id").isin(runs) & (F.col("commit") != commit)).select("run_id", "commit").distinct()
+    nothing = spark.createDataFrame([], schemas.HISTORY).select(*LOG_COLUMNS).coalesce(1)
+    for run, other in others.collect():
+        nothing.write.mode("overwrite").parquet(f"{log_path}/run_id={run}/commit={other}")
+
+
+def _stored_columns() -> str:
+    return ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schemas.HISTORY.fields), "commit string"])
 
 
 def _read_commits(spark: SparkSession, path: str, commits: list[Commit]) -> DataFrame:
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.HISTORY.fields)
     if not commits:
         return spark.createDataFrame([], schemas.HISTORY)
-    rows = spark.read.schema(f"{columns}, commit string").parquet(path)
+    rows = spark.read.schema(_stored_columns()).parquet(path)
     # Only partition columns are compared, so no other folder is read.
     wanted = F.concat_ws("/", "run_id", "commit").isin([f"{c.run_id}/{c.commit}" for c in commits])
     return rows.where(wanted).select(*LOG_COLUMNS, "run_id")

@@ -268,6 +268,9 @@ def test_old_rows_stay_until_the_new_ones_are_complete(spark, scratch, monkeypat
             _stop_after(patch, writes)
             history_io.write_run(change.withColumn("drug_code", F.lit("b")), f"{scratch}/log", 5)
         assert [r.drug_code for r in history_io.read_log(spark, f"{scratch}/log").collect()] == ["a"]
+    history_io.write_run(change.withColumn("drug_code", F.lit("c")), f"{scratch}/log", 5)
+    # Replaced rows, and those of the stopped writes, are gone for plain readers too.
+    assert [r.drug_code for r in spark.read.parquet(f"{scratch}/log").collect()] == ["c"]
     history_io.write_run(change.limit(0), f"{scratch}/log", 5)
     assert history_io.read_log(spark, f"{scratch}/log").count() == 0 and 5 in history_io.committed_runs(spark, f"{scratch}/log")
 
@@ -285,13 +288,20 @@ def test_a_cycle_reads_one_state_and_the_runs_after_it(spark, scratch, monkeypat
     assert sorted((r.drug_code, str(r.pm_update_date_old)) for r in known.collect()) == [("a", dates[8]), ("z", "2020-02-02")]
     base, later = history_io._state_parts(spark, log, 9)
     assert base.run_id >= 6 and len(later) <= 2
+    stored = {}
     for file in glob.glob(f"{log}/run_id=*/commit=*/*.parquet"):
         if int(file.split("run_id=")[1].split("/")[0]) <= base.run_id:
-            with open(file, "wb") as old:  # reading it would fail now
-                old.write(b"unreadable")
+            with open(file, "rb+") as old:
+                stored[file] = old.read()
+                old.seek(0)
+                old.truncate()
+                old.write(b"unreadable")  # reading it would fail now
     for file in glob.glob(f"{log}/**/.*.crc", recursive=True):
         os.remove(file)
     assert history_io.known_before(spark, log, 9).count() == 2
+    for file, content in stored.items():
+        with open(file, "wb") as old:
+            old.write(content)
     # When an older run is written again, state versions that cover it no longer hold.
     history_io.write_run(spark.createDataFrame([], schemas.HISTORY), log, 2)
     assert history_io._state_parts(spark, log, 9)[0] is None or history_io._state_parts(spark, log, 9)[0].run_id < 2
