@@ -100,14 +100,33 @@ def seed_state(history: DataFrame) -> DataFrame:
     )
 
 
-def attach_last_known(observations: DataFrame, known: DataFrame) -> DataFrame:
+def attach_last_known(observations: DataFrame, known: DataFrame, newer: DataFrame | None = None) -> DataFrame:
     """Left join on the code adding ``pm_update_date_old``; one row per observation.
 
+    ``newer`` has dates that replace those of ``known``, null ones too.  The two are joined one after
+    the other, so a ``known`` that is stored bucketed by code isn't shuffled.
+
     No broadcast hint: both sides grow with the number of codes, and AQE
     turns the join into a broadcast at run time only when the measured side
     is small.
     """
-    return observations.join(known.select("drug_code", "pm_update_date_old"), "drug_code", "left")
+    joined = observations.join(known.select("drug_code", "pm_update_date_old"), "drug_code", "left")
+    if newer is None:
+        return joined
+    joined = joined.join(newer.select("drug_code", F.struct("pm_update_date_old").alias("_newer")), "drug_code", "left")
+    return joined.withColumn("pm_update_date_old", _newer_date()).drop("_newer")
+
+
+def replace_known(known: DataFrame, newer: DataFrame | None = None) -> DataFrame:
+    """Last known dates with those of ``newer`` in place of older ones, and its further codes."""
+    if newer is None:
+        return known
+    newer = newer.select("drug_code", F.struct("pm_update_date_old").alias("_newer"))
+    return known.join(newer, "drug_code", "full").select("drug_code", _newer_date().alias("pm_update_date_old"))
+
+
+def _newer_date() -> Column:
+    return F.when(F.col("_newer").isNotNull(), F.col("_newer.pm_update_date_old")).otherwise(F.col("pm_update_date_old"))
 
 
 def flag_changes(joined: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changewatch import schemas
 from changewatch.functions import build_url, is_error_status
-from changewatch.operators.observe import dedup_observations, reduce_observations
+from changewatch.operators.observe import feed_observations, reduce_observations
 from changewatch.operators.requests import observation_project, resolve_attempts
 from changewatch.operators.state import (
     attach_last_known,
@@ -40,15 +40,16 @@ def snapshot_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def feed_cycle(feed: DataFrame, known: DataFrame, run: Column | int | None = None) -> DataFrame:
+def feed_cycle(feed: DataFrame, known: DataFrame, run: Column | int | None = None,
+               newer: DataFrame | None = None) -> DataFrame:
     """Snapshot of one feed run (default: the greatest ``run_id``).
 
     The run filter is applied to the scan, then the run's events are reduced
     to one observation per code and joined to ``known`` (``last_known``).
     """
     r = latest_run(feed) if run is None else (F.lit(run) if isinstance(run, int) else run)
-    obs = dedup_observations(feed.where(F.col("run_id") == r))
-    return snapshot_columns(flag_changes(attach_last_known(obs, known)))
+    obs = reduce_observations(feed_observations(feed.where(F.col("run_id") == r)), "event_id", keys=("drug_code",))
+    return snapshot_columns(flag_changes(attach_last_known(obs, known, newer)))
 
 
 def run_checks(fetches: DataFrame, run: Column) -> DataFrame:
@@ -59,7 +60,8 @@ def run_checks(fetches: DataFrame, run: Column) -> DataFrame:
 
 
 def fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
-                    known: DataFrame, run: Column | int | None = None) -> DataFrame:
+                    known: DataFrame, run: Column | int | None = None,
+                    newer: DataFrame | None = None) -> DataFrame:
     """Snapshot of one run of the request log over the watched codes.
 
     Every distinct watched code gets a row; a code without a check in the run
@@ -67,11 +69,11 @@ def fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFrame,
     on the watchlist are not reported.  ``checked_on`` is the run's date.
     """
     r = latest_run(fetches) if run is None else (F.lit(run) if isinstance(run, int) else run)
-    return watched_snapshot(watchlist, run_checks(fetches, r), runs, known, r)
+    return watched_snapshot(watchlist, run_checks(fetches, r), runs, known, r, newer)
 
 
 def watched_snapshot(watchlist: DataFrame, obs: DataFrame, runs: DataFrame, known: DataFrame,
-                     run: Column) -> DataFrame:
+                     run: Column, newer: DataFrame | None = None) -> DataFrame:
     """The snapshot of ``run`` over the watched codes, from its observations, one per code."""
     this_run = runs.where(F.col("run_id") == run)
     run_date = this_run.select(F.max("run_date")).scalar()
@@ -84,7 +86,7 @@ def watched_snapshot(watchlist: DataFrame, obs: DataFrame, runs: DataFrame, know
         F.coalesce(F.col("fetch_status"), F.lit("FAILED")).alias("fetch_status"),
         run_date.alias("checked_on"),
     )
-    return snapshot_columns(flag_changes(attach_last_known(snap, known)))
+    return snapshot_columns(flag_changes(attach_last_known(snap, known, newer)))
 
 
 def run_summary(snapshot: DataFrame) -> DataFrame:
@@ -127,8 +129,8 @@ def _run_cycle(spark, snapshot_of, log_path: str, snapshot_path: str, run_id: in
                legacy: DataFrame | None, report_path: str | None = None) -> CycleResult:
     if legacy is not None:
         history_io.write_imported(legacy_history_import(legacy), log_path)
-    known = history_io.known_before(spark, log_path, run_id)
-    snapshot_io.snapshot_sink(snapshot_of(known), snapshot_path)
+    known, newer = history_io.known_and_newer(spark, log_path, run_id)
+    snapshot_io.snapshot_sink(snapshot_of(known, newer), snapshot_path)
     # The changes are derived from the written snapshot, never from a plan that
     # reads the partition being replaced.
     written = snapshot_io.snapshot_scan(spark, snapshot_path)
@@ -157,14 +159,14 @@ def run_fetch_log_cycle(watchlist: DataFrame, fetches: DataFrame, runs: DataFram
     partitions of ``<report_path>/summary`` and ``<report_path>/errors``.
     """
     return _run_cycle(fetches.sparkSession,
-                      lambda known: fetch_log_cycle(watchlist, fetches, runs, known, run=run_id),
+                      lambda known, newer: fetch_log_cycle(watchlist, fetches, runs, known, run_id, newer),
                       log_path, snapshot_path, run_id, legacy, report_path)
 
 
 def run_feed_cycle(feed: DataFrame, log_path: str, snapshot_path: str, run_id: int,
                    legacy: DataFrame | None = None, report_path: str | None = None) -> CycleResult:
     """Run one complete cycle for run ``run_id`` of the check feed, as above."""
-    return _run_cycle(feed.sparkSession, lambda known: feed_cycle(feed, known, run=run_id),
+    return _run_cycle(feed.sparkSession, lambda known, newer: feed_cycle(feed, known, run_id, newer),
                       log_path, snapshot_path, run_id, legacy, report_path)
 
 

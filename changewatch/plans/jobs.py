@@ -323,9 +323,9 @@ def history_sink(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "history_sink")
     log_path = f"{base}/history"
     history_io.write_imported(_legacy_typed(spark, folder), log_path)
-    known = history_io.known_before(spark, log_path, run_id)
+    known, newer = history_io.known_and_newer(spark, log_path, run_id)
     snap = cycle.fetch_log_cycle(_t(spark, folder, "watchlist"), fetches,
-                                 _t(spark, folder, "monitor_runs"), known, run=run_id)
+                                 _t(spark, folder, "monitor_runs"), known, run_id, newer)
     snapshot_io.snapshot_sink(snap, f"{base}/snapshot")
     written = snapshot_io.snapshot_scan(spark, f"{base}/snapshot")
     history_io.write_run(_changed_rows(written), log_path, run_id)

@@ -13,6 +13,7 @@ Once they are, the old ones are emptied, so the log can also be read as a plain
 
 ``<log>_state`` holds versions of the state: one row for each code, as of some run.
 A cycle reads the latest version that still holds and only the runs after it.
+Versions are bucketed by code, so a cycle joins them without a shuffle of theirs.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from changewatch import schemas
 from changewatch.functions import coerce_date, normalize_code
 from changewatch.operators.reduce import with_position
-from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import, seed_state
+from changewatch.operators.state import IMPORTED_RUN_ID, legacy_history_import, replace_known, seed_state
 from changewatch.sources.snapshot import CSV_OPTIONS
-from changewatch.sources.tables import path_exists
+from changewatch.sources.tables import path_exists, read_bucketed, write_bucketed
 
 # Columns of the native log besides the ``run_id`` partition.  Imported lines
 # carry ``line_no``; replayed changes also keep the state they replaced and the
@@ -42,7 +43,7 @@ _LOG_TYPES = {"drug_code": "string", "pm_update_date": "date", "detected_on": "d
 #: A new state version is stored when more than this many runs are newer than the last one.
 RUNS_SINCE_STATE = 8
 
-_RECORD_SCHEMA = "seq bigint, kind string, run_id bigint, commit string"
+_RECORD_SCHEMA = "seq bigint, kind string, run_id bigint, commit string, buckets int"
 
 #: Begins the names of the sub-folders that runs add to a history CSV folder.
 _CSV_RUN = "run-"
@@ -150,6 +151,7 @@ class Commit(NamedTuple):
     kind: str
     run_id: int
     commit: str
+    buckets: int | None  # of a state version
 
 
 def _records(spark: SparkSession, log_path: str) -> list[Commit]:
@@ -160,10 +162,10 @@ def _records(spark: SparkSession, log_path: str) -> list[Commit]:
     return sorted(Commit(*row) for row in spark.read.schema(_RECORD_SCHEMA).parquet(path).collect())
 
 
-def _record(spark: SparkSession, log_path: str, kind: str, runs: list[int], commit: str) -> None:
+def _record(spark: SparkSession, log_path: str, kind: str, runs: list[int], commit: str, buckets: int | None = None) -> None:
     # One file, which appears whole or not at all.
     seq = max((r.seq for r in _records(spark, log_path)), default=0) + 1
-    rows = spark.createDataFrame([(seq, kind, run, commit) for run in runs], _RECORD_SCHEMA)
+    rows = spark.createDataFrame([(seq, kind, run, commit, buckets) for run in runs], _RECORD_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(f"{log_path.rstrip('/')}_commits")
 
 
@@ -234,45 +236,50 @@ def read_log(spark: SparkSession, log_path: str, before_run: int | None = None,
 
 
 def known_before(spark: SparkSession, log_path: str, run_id: int) -> DataFrame:
-    """Each code's last known date before ``run_id``: ``drug_code, pm_update_date_old``.
+    """Each code's last known date before ``run_id``: ``drug_code, pm_update_date_old``."""
+    return replace_known(*known_and_newer(spark, log_path, run_id))
+
+
+def known_and_newer(spark: SparkSession, log_path: str, run_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """The last known dates as of a stored state, and those of later runs before ``run_id``, which replace them.
 
     Reads the latest state version that holds and the runs between it and
     ``run_id``.  A version holds as long as no run that it covers was written
-    again.  When many runs are newer, a new version is stored first.
+    again.  When many runs are newer, a new version is stored first.  Without a
+    version the first table has all dates and there is no second one.
     """
     base, later = _state_parts(spark, log_path, run_id)
     if len(later) > RUNS_SINCE_STATE:
-        upto = max(c.run_id for c in later)
-        commit = f"c-{uuid.uuid4().hex}"
-        state = _state_rows(spark, log_path, base, later).select("*", F.lit(upto).alias("run_id"), F.lit(commit).alias("commit"))
-        state.write.mode("append").partitionBy("run_id", "commit").parquet(f"{log_path.rstrip('/')}_state")
-        _record(spark, log_path, "state", [upto], commit)
+        upto, commit = max(c.run_id for c in later), f"c-{uuid.uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_bucketed(replace_known(*_known(spark, log_path, base, later)), _state_path(log_path, commit), "drug_code", buckets)
+        _record(spark, log_path, "state", [upto], commit, buckets)
         base, later = _state_parts(spark, log_path, run_id)
-    return _state_rows(spark, log_path, base, later).select("drug_code", F.col("state_date").alias("pm_update_date_old"))
+    return _known(spark, log_path, base, later)
+
+
+def _state_path(log_path: str, commit: str) -> str:
+    return f"{log_path.rstrip('/')}_state/{commit}"
 
 
 def _state_parts(spark: SparkSession, log_path: str, run_id: int) -> tuple[Commit | None, list[Commit]]:
     """The state version to start from, if any, and the runs to add to it."""
     records = _records(spark, log_path)
     runs = {r.run_id: r for r in records if r.kind == "run" and r.run_id < run_id}
-    holds = [v for v in records if v.kind == "state" and v.run_id < run_id
+    holds = [v for v in records if v.kind == "state" and v.buckets and v.run_id < run_id
              and all(r.seq < v.seq for r in runs.values() if r.run_id <= v.run_id)]
     base = max(holds, key=lambda v: (v.run_id, v.seq), default=None)
     return base, [r for r in runs.values() if base is None or r.run_id > base.run_id]
 
 
-def _state_rows(spark: SparkSession, log_path: str, base: Commit | None, later: list[Commit]) -> DataFrame:
-    """``seed_state`` over a state version and later runs of the log."""
-    lines = _read_commits(spark, log_path, later).select("drug_code", "pm_update_date", "detected_on", "line_no", "run_id")
-    if base is not None:
-        columns = "drug_code string, state_date date, state_run_id bigint, state_detected_on date, run_id bigint, commit string"
-        state = spark.read.schema(columns).parquet(f"{log_path.rstrip('/')}_state").where(
-            (F.col("run_id") == base.run_id) & (F.col("commit") == base.commit))
-        # A code that no run has changed yet counts as one imported line.
-        lines = lines.unionByName(state.select(
-            "drug_code", F.col("state_date").alias("pm_update_date"), F.col("state_detected_on").alias("detected_on"),
-            F.lit(None).cast("bigint").alias("line_no"), F.coalesce("state_run_id", F.lit(IMPORTED_RUN_ID)).alias("run_id")))
-    return seed_state(lines)
+def _known(spark: SparkSession, log_path: str, base: Commit | None, later: list[Commit]) -> tuple[DataFrame, DataFrame | None]:
+    """The dates of a state version, and those of later runs of the log."""
+    lines = _read_commits(spark, log_path, later)
+    newer = seed_state(lines).select("drug_code", F.col("state_date").alias("pm_update_date_old"))
+    if base is None:
+        return newer, None
+    state = read_bucketed(spark, _state_path(log_path, base.commit), "drug_code string, pm_update_date_old date", "drug_code", base.buckets)
+    return state, newer if later else None
 
 
 def export_history_csv(rows: DataFrame, path: str) -> DataFrame:

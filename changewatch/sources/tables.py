@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +77,31 @@ def write_by_run(df: DataFrame, path: str) -> None:
     """
     replace_partitions(df, path, "run_id")
 
+
+
+def write_bucketed(df: DataFrame, path: str, column: str, buckets: int) -> None:
+    """Write ``df`` as a new Parquet table at ``path``, bucketed by ``column``, with one file for each bucket."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, column).write.bucketBy(buckets, column)
+     .option("path", _absolute(df.sparkSession, path)).saveAsTable(name))
+    df.sparkSession.sql(f"DROP TABLE {name}")  # the catalog's entry only, the files stay
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: str, column: str, buckets: int) -> DataFrame:
+    """Read a table of ``write_bucketed``; joins and groups on ``column`` need no shuffle of it.
+
+    Only tables of the catalog have buckets, so the folder has an entry there until
+    the reader is made.  ``columns`` is the table's schema as DDL text.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    place = _absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{place}'")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def _absolute(spark: SparkSession, path: str) -> str:
+    # The catalog would look for a relative path in its warehouse.
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()

@@ -305,3 +305,32 @@ def test_a_cycle_reads_one_state_and_the_runs_after_it(spark, scratch, monkeypat
     # When an older run is written again, state versions that cover it no longer hold.
     history_io.write_run(spark.createDataFrame([], schemas.HISTORY), log, 2)
     assert history_io._state_parts(spark, log, 9)[0] is None or history_io._state_parts(spark, log, 9)[0].run_id < 2
+
+
+def test_a_stored_state_is_joined_without_a_shuffle(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history_io, "RUNS_SINCE_STATE", 1)
+    log = f"{scratch}/it's a log"
+    change = lambda code, day: spark.createDataFrame([(code, day)], "drug_code string, pm_update_date string").withColumn("pm_update_date", F.to_date("pm_update_date"))
+    for run, (code, day) in enumerate([("a", "2020-01-01"), ("b", "2020-01-02"), ("c", "2020-01-03")], 1):
+        history_io.write_run(change(code, day), log, run)
+    history_io.known_and_newer(spark, log, 4)
+    history_io.write_run(change("b", "2024-01-01"), log, 4)
+    known, newer = history_io.known_and_newer(spark, log, 5)
+    assert (known.count(), newer.count()) == (3, 1) and not spark.catalog.listTables()
+    monkeypatch.setattr(history_io, "RUNS_SINCE_STATE", 0)  # the next version builds on the first one
+    again = history_io.known_and_newer(spark, log, 5)
+    assert again[1] is None and sorted(again[0].collect()) == sorted(history_io.known_before(spark, log, 5).collect())
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        feed = _feed(spark, (5, "a", "2020-01-01"), (5, "b", "2024-01-01"), (5, "d", "2024-01-01"))
+        snapshot = cycle.feed_cycle(feed, known, 5, newer)
+        plan = snapshot._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+        # One shuffle for the events and one for the few newer runs.
+        assert plan.count("Exchange hashpartitioning(drug_code") == 2
+        rows = {r.drug_code: (str(r.pm_update_date_old), r.has_changed) for r in snapshot.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == {"a": ("2020-01-01", 0), "b": ("2024-01-01", 0), "d": ("None", 1)}
