@@ -25,7 +25,8 @@ SPACE = "▁".encode()
 #: Stands between chunks while they are encoded; as a control character it is in no piece.
 BETWEEN = b"\x01"
 _RUN = 1 << 12
-_KNOWN = 400_000
+#: Bytes that remembered chunks may take, and what each takes beside its text and ids.
+_KNOWN, _ENTRY = 64 << 20, 160
 
 
 def character_map(compiled: bytes) -> dict[bytes, bytes]:
@@ -88,6 +89,7 @@ class Encoder:
         self.joint[joined[:-1], joined[1:]] = True
         self.joint[:, 0x80:0xC0] = True
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.words_apart = not any(SPACE in p.lstrip(SPACE) for p in plain)
 
     def normalise(self, data: np.ndarray, bounds: np.ndarray) -> Normalised:
@@ -197,11 +199,13 @@ class Encoder:
 
     def _distinct(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the chunks in turn, and where each chunk's ids start. Chunks seen before are remembered."""
-        if len(self.known) > _KNOWN:
+        if self.held > _KNOWN:
             self.known.clear()
+            self.held = 0
         new = [chunk for chunk in chunks if chunk not in self.known]
         if new:
             size = np.array([len(chunk.encode()) for chunk in new]) + len(BETWEEN)
+            self.held += 2 * int(size.sum()) + _ENTRY * len(new)
             group = np.cumsum(size) // _RUN
             edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(new)]
             texts = [BETWEEN.decode().join([*new[a:b], ""]) for a, b in zip(edges, edges[1:])]

@@ -144,6 +144,15 @@ def test_encoding_equals_the_library(model, rules):
         assert ends == [[p.end for p in library.encode(t, return_type="proto").pieces] for t in TEXTS]
 
 
+def test_long_chunks_are_forgotten_in_time(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_KNOWN", 20_000)
+    own, library = pieces.Encoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    for k in range(8):
+        texts = [f"{k}{'abcdefg' * 1000} and {k}"]
+        assert encoded(own, texts)[0] == library.encode(texts)
+        assert sum(map(len, own.known)) < 30_000
+
+
 def test_encoded_texts_decode_to_themselves(spark, model):
     rows = [*enumerate(TEXTS), *ODD]
     found = pieces.encode_texts(spark.createDataFrame(rows, SCHEMA), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
