@@ -104,8 +104,8 @@ def _stream(spark, args) -> dict:
     if args.source == "fetches":
         monitor.start_request_store(spark, args.feed, f"{ck}/store", f"{ck}/ck_store",
                                     args.max_files_per_trigger).awaitTermination()
-        monitor.start_request_changes(spark, f"{ck}/store", seed, args.out,
-                                      f"{ck}/ck_state").awaitTermination()
+        monitor.start_changes(spark, f"{ck}/store/reduced", seed, args.out,
+                              f"{ck}/ck_state").awaitTermination()
     else:
         for q in monitor.start_feed_stream(spark, args.feed, seed, args.out, args.checkpoint,
                                            args.max_files_per_trigger,
