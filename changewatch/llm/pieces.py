@@ -229,15 +229,15 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode_texts(documents: DataFrame, model_path: str, text: str = "text", keep: tuple[str, ...] | list[str] = ("doc_id",), decode: bool = True) -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str, text: str = "text", keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
     """Encode every whole text, and decode the ids again.
 
     Returns the columns ``keep``, ``ids`` (without ids for begin and end),
     ``ends`` (the byte of the UTF-8 text at which each piece ends; the next one
     starts there; spaces that the model drops go with a neighbouring piece) and
-    ``decoded``, which is left out without ``decode``. The model file is read on
-    the driver and shipped. Null and empty texts have no pieces; repeated rows
-    are each encoded.
+    ``decoded``, the text that the ids stand for. The model file is read on the
+    driver and shipped. Null and empty texts have no pieces; repeated rows are
+    each encoded.
     """
     with open(model_path, "rb") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -250,10 +250,10 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text", keep
             own_start = np.repeat(part.bounds[:-1], np.diff(starts))
             ids.append(found)
             ends.append((end - own_start).astype(np.int32))
-            texts += own.decode(found, starts) if decode else []
+            texts += own.decode(found, starts)
             edges.append(starts[1:] + edges[-1][-1])
         offsets = pa.array(np.concatenate(edges), pa.int32())
         flat = lambda parts: pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *parts]), pa.int32()))
-        return [flat(ids), flat(ends), *([pa.array(texts, pa.string())] if decode else [])]
+        return [flat(ids), flat(ends), pa.array(texts, pa.string())]
 
-    return map_texts(documents, text, [*keep], run, "ids array<int>, ends array<int>" + ", decoded string" * decode)
+    return map_texts(documents, text, [*keep], run, "ids array<int>, ends array<int>, decoded string")

@@ -1,7 +1,8 @@
 """Prepare a document collection for language-model training.
 
 Poor documents go, one document of each group of near copies stays, documents
-with benchmark passages go, secrets are blacked out, and the rest is encoded.
+with benchmark passages go, secrets are blacked out, and the rest is encoded
+and decoded again.
 Each stage reads what the one before wrote. A stage takes the session, the
 documents and the folder of the other tables.
 """
@@ -56,8 +57,8 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The subword ids of each document, and where each piece ends in its text."""
-    return pieces.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decode=False)
+    """The subword ids of each document, where each piece ends in its text, and the text that the ids decode to."""
+    return pieces.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -35,3 +35,10 @@ def test_stages_keep_odd_rows_and_unrelated_texts_with_one_id(spark, tmp_path):
             assert found.columns == documents.columns
             assert size is None or found.count() == size
     assert corpus_pipeline.encode(spark, documents, "").count() == len(rows)
+
+
+def test_encoded_documents_come_with_the_text_that_their_ids_stand_for(spark):
+    rows = [(1, prose(1, 90)), (2, "naïve 漢字 🙂\n\n\tx  y "), (3, ""), (4, None)]
+    found = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert found.columns == ["doc_id", "ids", "ends", "decoded"]
+    assert {r.doc_id: r.decoded for r in found.collect()} == {k: text or "" for k, text in rows}
